@@ -57,13 +57,16 @@ def running(
     inclusive: bool = True,
     block_width: int | None = None,
     block_origin: int | None = None,
+    tiebreak: Sequence[str] = (),
 ) -> DataFrame:
     """Add running aggregates over ``order`` (per ``keys`` if given) to ``df``.
 
     ``aggs`` maps an output column to ``(kind, column)`` with kind ``sum``, ``max`` or
     ``min``. ``inclusive`` decides whether a row's own value counts (``False`` gives "over
     earlier rows only"). Rows whose key is null are treated as their own key group.
-    ``order`` must be an integer column, unique within a key for a deterministic result.
+    ``order`` must be an integer column; rows with equal ``order`` are ordered by the
+    ``tiebreak`` columns, and (order, tiebreak) must be unique within a key for a
+    deterministic result. Equal order values always share a block.
     """
     if block_width is None:
         block_width, origin = choose_block_width(df, order)
@@ -75,7 +78,7 @@ def running(
     blocked = blocked.withColumns(value_cols)
 
     frame_end = Window.currentRow if inclusive else -1
-    in_block = Window.partitionBy(*keys, _BLOCK).orderBy(order).rowsBetween(Window.unboundedPreceding, frame_end)
+    in_block = Window.partitionBy(*keys, _BLOCK).orderBy(order, *tiebreak).rowsBetween(Window.unboundedPreceding, frame_end)
     reducers = {"sum": F.sum, "max": F.max, "min": F.min}
     within = blocked.withColumns({
         f"__w_{name}": reducers[kind](F.col(f"__v_{name}")).over(in_block)

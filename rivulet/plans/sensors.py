@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.render import labelled_line, sensor_text
-from rivulet.operators import lateness, readings, transforms, windows
+from rivulet.operators import lateness, models, readings, sketches, transforms, windows
+from rivulet.operators.joins import interval_join_with_late, neighbour_levels, window_join
 from rivulet.sources.tables import read_table
 
 HOT_SENSOR = "sensor_1"
@@ -156,3 +157,40 @@ def arrival_window_aggregate_report(spark: SparkSession, folder: str) -> DataFra
 
 def format_window_report(spark: SparkSession, folder: str) -> DataFrame:
     return windows.event_window_report(_readings(spark, folder))
+
+
+def window_join_readings_adjustments(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings paired with valve adjustments of the same sensor in the same 10 s window."""
+    adjustments = read_table(spark, folder, "adjustments")
+    return window_join(_readings(spark, folder), adjustments)
+
+
+def interval_join_with_late_sides(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings paired with adjustments within 2 s either way; late rows are set aside."""
+    adjustments = read_table(spark, folder, "adjustments")
+    return interval_join_with_late(_readings(spark, folder), adjustments).pairs
+
+
+def adjustment_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """For each valve adjustment, the level just before and the first level after it."""
+    adjustments = read_table(spark, folder, "adjustments")
+    return neighbour_levels(adjustments, _readings(spark, folder))
+
+
+def approx_distinct_sensors_per_hour(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.distinct_per_hour(_readings(spark, folder))
+
+
+def approx_level_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.daily_quantiles(_readings(spark, folder))
+
+
+def level_anomaly_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable reading scored against its sensor's learned level profile for that hour."""
+    df = _readings(spark, folder)
+    return models.score_levels(df, models.fit_level_model(df))
+
+
+def sensor_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Sensors grouped by the shape of their hourly water-level profile (k-means, k = 4)."""
+    return models.cluster_profiles(models.hourly_profiles(_readings(spark, folder)), k=4)

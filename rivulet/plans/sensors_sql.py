@@ -195,3 +195,35 @@ SELECT to_timestamp(ws) AS window_start,
        || ' rows ===> [' || string_agg({_SENSOR_TEXT}, ', ' ORDER BY seq) || ']' AS line
 FROM w GROUP BY ws
 """
+
+WINDOW_JOIN_READINGS_ADJUSTMENTS_SQL = """
+SELECT r.id, to_timestamp(r.ts - ((r.ts % 10) + 10) % 10) AS window_start, r.seq AS left_seq, r.ts AS left_ts, r.vc,
+       a.seq AS right_seq, a.ts AS right_ts, a.v
+FROM readings r JOIN adjustments a
+  ON r.id = a.id AND r.ts - ((r.ts % 10) + 10) % 10 = a.ts - ((a.ts % 10) + 10) % 10
+WHERE r.ts IS NOT NULL AND a.ts IS NOT NULL
+"""
+
+INTERVAL_JOIN_WITH_LATE_SIDES_SQL = """
+WITH u AS (
+  SELECT 0 AS side, seq, id, ts, vc, NULL::INTEGER AS v, arrival FROM readings WHERE ts IS NOT NULL
+  UNION ALL SELECT 1, seq, id, ts, NULL::INTEGER, v, arrival FROM adjustments WHERE ts IS NOT NULL),
+m AS (
+  SELECT *, max(CASE WHEN side = 0 THEN ts END) OVER w AS lmax, max(CASE WHEN side = 1 THEN ts END) OVER w AS rmax
+  FROM u WINDOW w AS (ORDER BY arrival, side, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+k AS (SELECT * FROM m WHERE NOT (lmax IS NOT NULL AND rmax IS NOT NULL AND ts < least(lmax - 3, rmax - 3)))
+SELECT l.id, l.seq AS left_seq, l.ts AS left_ts, l.vc, r.seq AS right_seq, r.ts AS right_ts, r.v
+FROM k l JOIN k r ON l.side = 0 AND r.side = 1 AND l.id = r.id AND r.ts BETWEEN l.ts - 2 AND l.ts + 2
+"""
+
+ADJUSTMENT_EFFECT_SQL = """
+WITH r AS (SELECT * FROM readings WHERE id IS NOT NULL AND ts IS NOT NULL AND vc IS NOT NULL),
+a AS (SELECT * FROM adjustments WHERE id IS NOT NULL),
+x AS (
+  SELECT a.seq, a.id, a.ts, a.v,
+         (SELECT vc FROM r WHERE r.id = a.id AND r.ts <= a.ts ORDER BY r.ts DESC, r.seq LIMIT 1) AS before_vc,
+         (SELECT vc FROM r WHERE r.id = a.id AND r.ts > a.ts AND r.ts <= a.ts + 600 ORDER BY r.ts, r.seq LIMIT 1)
+           AS after_vc
+  FROM a)
+SELECT seq, id, ts, v, before_vc, after_vc, after_vc::BIGINT - before_vc::BIGINT AS change FROM x
+"""
