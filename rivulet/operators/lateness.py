@@ -52,15 +52,24 @@ def with_watermark(df: DataFrame, ts: str = "ts", delay_seconds: int = 0, order:
 
 
 def with_prior_max(df: DataFrame, ts: str = "ts", order: str = "seq", name: str = "prior_max",
-                   block_width: int | None = None) -> DataFrame:
-    """Add the greatest non-null ``ts`` of rows strictly earlier in ``order``."""
-    return running(df, order, {name: ("max", F.col(ts))}, inclusive=False, block_width=block_width)
+                   block_width: int | None = None, seed: int | None = None) -> DataFrame:
+    """Add the greatest non-null ``ts`` of rows strictly earlier in ``order``.
+
+    ``seed`` is the greatest time of rows before this input (an earlier micro-batch).
+    """
+    out = running(df, order, {name: ("max", F.col(ts))}, inclusive=False, block_width=block_width)
+    if seed is not None:
+        out = out.withColumn(name, F.greatest(F.col(name), F.lit(seed)))
+    return out
 
 
 def classify(df: DataFrame, size: int = 10, delay: int = 3, lateness: int = 3, ts: str = "ts",
-             order: str = "seq", block_width: int | None = None) -> DataFrame:
-    """Add ``window_start`` (epoch seconds), ``window_end`` and ``class`` to every row."""
-    out = with_prior_max(df, ts, order, "__m", block_width)
+             order: str = "seq", block_width: int | None = None, seed: int | None = None) -> DataFrame:
+    """Add ``window_start`` (epoch seconds), ``window_end`` and ``class`` to every row.
+
+    ``seed`` carries the greatest time seen before this input, for incremental use.
+    """
+    out = with_prior_max(df, ts, order, "__m", block_width, seed)
     start = window_start_of(ts, size)
     end = start + size
     m = F.col("__m")
