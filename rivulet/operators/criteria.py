@@ -115,3 +115,11 @@ def select_where(df: DataFrame, groups: Sequence[Sequence[Column]], distinct: bo
 def count_where(df: DataFrame, groups: Sequence[Sequence[Column]]) -> DataFrame:
     """One row ``n``: the number of rows matching the criteria."""
     return select_where(df, groups).agg(F.count(F.lit(1)).alias("n"))
+
+
+def ordered(df: DataFrame, *keys: tuple[str, bool]) -> DataFrame:
+    """Sort by ``(column, descending)`` pairs, never by SQL text.
+
+    Nulls come first in ascending order and last in descending order, as in MySQL.
+    """
+    return df.orderBy(*[F.col(c).desc_nulls_last() if desc else F.col(c).asc_nulls_first() for c, desc in keys])

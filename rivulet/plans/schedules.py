@@ -148,3 +148,14 @@ def unbounded_keyed_join(spark: SparkSession, folder: str) -> DataFrame:
     accounts = read_table(spark, folder, "accounts").select("uid", "username")
     items = _items(spark, folder).filter(F.col("uid").isNotNull())
     return accounts.join(items, "uid", "inner").select("uid", "username", "sid", "title", "completed")
+
+
+def schedule_change_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes the feed rejects: unknown op, update or delete without a key, insert of a present key."""
+    return changefeed.apply_changes(_items(spark, folder), _changes(spark, folder)).rejects
+
+
+def schedule_change_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """Per op, how many rows the change feed changed (accepted inserts, updates and deletes of present rows)."""
+    applied = changefeed.apply_changes(_items(spark, folder), _changes(spark, folder))
+    return changefeed.affected_per_op(applied.events)

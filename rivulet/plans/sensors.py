@@ -194,3 +194,9 @@ def level_anomaly_model(spark: SparkSession, folder: str) -> DataFrame:
 def sensor_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Sensors grouped by the shape of their hourly water-level profile (k-means, k = 4)."""
     return models.cluster_profiles(models.hourly_profiles(_readings(spark, folder)), k=4)
+
+
+def clean_readings_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarantine of :func:`clean_readings`: rejected readings with seq and reason."""
+    _, rejects = readings.clean_readings(_readings(spark, folder))
+    return rejects
