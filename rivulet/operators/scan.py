@@ -5,8 +5,9 @@
 at scale. :func:`running` instead cuts the integer order column into contiguous blocks:
 
 1. within each (key, block) it runs the window, so a task sorts at most one block;
-2. it reduces each (key, block) to one summary row and takes the prefix of those
-   summaries over earlier blocks (a table with one row per key and block);
+2. it reduces each (key, block) to one summary row (aggregated partially in every task
+   before its small shuffle) and takes the prefix of those summaries over earlier blocks
+   (a table with one row per key and block);
 3. it joins that carry back on (key, block) and combines it with the in-block value.
 
 Because the order column is unique per key, a block of width ``w`` holds at most ``w``
@@ -23,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _BLOCK = "__block"
+_KEY = "__key"
 _MAX_BLOCK_WIDTH = 1 << 22
 _MIN_BLOCK_WIDTH = 1 << 10
 
@@ -73,28 +75,33 @@ def running(
     else:
         origin = 0 if block_origin is None else block_origin
     keys = list(keys)
+    # One struct column carries the key: it partitions the window and joins the carry with
+    # plain equality (null fields compare equal inside a struct), so the big side keeps the
+    # window's partitioning instead of being shuffled again for a null-safe join.
+    part = [_KEY, _BLOCK] if keys else [_BLOCK]
     blocked = df.withColumn(_BLOCK, block_of(order, block_width, origin))
+    if keys:
+        blocked = blocked.withColumn(_KEY, F.struct(*[F.col(k) for k in keys]))
     value_cols = {f"__v_{name}": expr for name, (_, expr) in aggs.items()}
     blocked = blocked.withColumns(value_cols)
 
     frame_end = Window.currentRow if inclusive else -1
-    in_block = Window.partitionBy(*keys, _BLOCK).orderBy(order, *tiebreak).rowsBetween(Window.unboundedPreceding, frame_end)
+    in_block = Window.partitionBy(*part).orderBy(order, *tiebreak).rowsBetween(Window.unboundedPreceding, frame_end)
     reducers = {"sum": F.sum, "max": F.max, "min": F.min}
     within = blocked.withColumns({
         f"__w_{name}": reducers[kind](F.col(f"__v_{name}")).over(in_block)
         for name, (kind, _) in aggs.items()
     })
 
-    summary = blocked.groupBy(*keys, _BLOCK).agg(*[
+    summary = blocked.groupBy(*part).agg(*[
         reducers[kind](F.col(f"__v_{name}")).alias(f"__t_{name}") for name, (kind, _) in aggs.items()
     ])
-    earlier = Window.partitionBy(*keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(*keys, _BLOCK, *[
+    earlier = Window.partitionBy(*part[:-1]).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(*part, *[
         reducers[kind](F.col(f"__t_{name}")).over(earlier).alias(f"__c_{name}")
         for name, (kind, _) in aggs.items()
     ])
-    join_cond = [within[k].eqNullSafe(carry[k]) for k in keys] + [within[_BLOCK] == carry[_BLOCK]]
-    joined = within.join(carry, join_cond, "left").select(within["*"], *[carry[f"__c_{n}"] for n in aggs])
+    joined = within.join(carry, part, "left")
 
     outputs = {}
     for name, (kind, _) in aggs.items():
@@ -106,5 +113,5 @@ def running(
             outputs[name] = F.greatest(w, c)
         else:
             outputs[name] = F.least(w, c)
-    drop = [_BLOCK] + [f"__{p}_{n}" for n in aggs for p in ("v", "w", "c")]
+    drop = [_BLOCK, _KEY] + [f"__{p}_{n}" for n in aggs for p in ("v", "w", "c")]
     return joined.withColumns(outputs).drop(*drop)
