@@ -227,3 +227,47 @@ def test_hourly_file_sink_exactly_once(spark, small, tmp_path):
     table = spark.createDataFrame(pdf, TABLE_SCHEMAS["readings"]).select(sensor_text().alias("value"))
     assert sorted(r.value for r in back.collect()) == sorted(r.value for r in table.collect())
     assert all(len(r.bucket) == 13 for r in back.select("bucket").distinct().collect())
+
+
+def test_late_windows_stream_equals_table(spark, small, tmp_path):
+    from rivulet.streaming import windows as swin
+
+    pdf = read_table(spark, small, "readings").toPandas()
+    feed = Feeder(spark, pdf, str(tmp_path / "feed"), 5, TABLE_SCHEMAS["readings"])
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    feed.release(2)
+    _run(swin.start(spark, feed.stream(), out, ck))
+    feed.release(3)
+    _run(swin.start(spark, feed.stream(), out, ck))
+    got = sorted(tuple(r) for r in swin.final_emissions(spark, out).collect())
+    table = spark.createDataFrame(pdf, TABLE_SCHEMAS["readings"])
+    emissions, late = lateness.window_emissions(table)
+    assert got == sorted(tuple(r) for r in emissions.collect())
+    assert {r.seq for r in spark.read.parquet(f"{out}/late").collect()} == {r.seq for r in late.collect()}
+
+
+def test_interval_join_stream_equals_table(spark, data_root, tmp_path):
+    from rivulet.operators.joins import interval_join_with_late
+
+    folder = os.path.join(data_root, "sf0.01")
+    left, right = read_table(spark, folder, "readings"), read_table(spark, folder, "adjustments")
+    merged = sjoins.merge_sides(left, right).toPandas().sort_values(["arrival", "side", "seq"])
+    merged["seq_order"] = range(len(merged))
+    feed = Feeder(spark, merged.assign(seq_key=merged["seq"]).rename(columns={"seq": "orig"})
+                  .rename(columns={"seq_order": "seq"}), str(tmp_path / "feed"), 4,
+                  "side int, orig long, id string, ts long, vc int, v int, arrival timestamp, seq long, seq_key long")
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+
+    def stream():
+        return feed.stream().select("side", F.col("orig").alias("seq"), "id", "ts", "vc", "v", "arrival")
+
+    feed.release(2)
+    _run(sjoins.start_interval_join(spark, stream(), out, ck))
+    feed.release(2)
+    _run(sjoins.start_interval_join(spark, stream(), out, ck))
+    table = interval_join_with_late(left, right)
+    got = sorted((r.left_seq, r.right_seq) for r in spark.read.parquet(f"{out}/pairs").collect())
+    assert got == sorted((r.left_seq, r.right_seq) for r in table.pairs.collect())
+    late = spark.read.parquet(f"{out}/late")
+    assert {r.seq for r in late.filter("side = 0").collect()} == {r.seq for r in table.late_left.collect()}
+    assert {r.seq for r in late.filter("side = 1").collect()} == {r.seq for r in table.late_right.collect()}
