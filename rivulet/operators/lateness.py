@@ -122,11 +122,12 @@ def window_emissions(df: DataFrame, size: int = 10, delay: int = 3, lateness: in
     on_time = (classed.filter(F.col("class") == ON_TIME).groupBy("window_start")
                .agg(F.count(F.lit(1)).alias("n0"), F.sum("__v").alias("s0"), F.count("__v").alias("c0")))
     refires = classed.filter(F.col("class") == REFIRE)
-    # Re-firing rows of one window are few (they need M within `lateness` of the window end),
-    # so a window per event-time window is small.
-    w = Window.partitionBy("window_start").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    refires = refires.select("window_start", F.row_number().over(Window.partitionBy("window_start").orderBy("seq")).alias("firing"),
-                             F.sum("__v").over(w).alias("s1"), F.count("__v").over(w).alias("c1"))
+    # Number each window's re-firing rows and sum them in seq order; a blocked keyed scan,
+    # so even a window with a great many re-firing rows is spread over tasks.
+    refires = running(refires, "seq", {"firing": ("sum", F.lit(1).cast("long")), "s1": ("sum", F.col("__v")),
+                                       "c1": ("sum", F.col("__v").isNotNull().cast("long"))},
+                      keys=["window_start"], inclusive=True, block_width=block_width)
+    refires = refires.select("window_start", "firing", "s1", "c1")
     re = refires.join(on_time, "window_start", "left")
     re = re.select("window_start", F.col("firing").cast("int").alias("firing"),
                    (F.coalesce(F.col("n0"), F.lit(0)) + F.col("firing")).alias("row_count"),

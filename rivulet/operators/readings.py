@@ -52,12 +52,13 @@ def clean_readings(df: DataFrame) -> tuple[DataFrame, DataFrame]:
 def dedupe_readings(df: DataFrame) -> DataFrame:
     """Keep the first arrival (lowest seq) of each distinct (id, ts, vc, gateway_id).
 
-    A ``groupBy`` with ``min(struct(seq, arrival))`` aggregates partially on the map side,
-    so re-deliveries are collapsed before they are shuffled; nulls group together.
+    A ``groupBy`` with ``min(seq)`` and ``min_by(arrival, seq)`` (fixed-width buffers, so a
+    hash aggregate) collapses re-deliveries on the map side before they are shuffled;
+    nulls group together.
     """
     keys = ["id", "ts", "vc", "gateway_id"]
-    first = df.groupBy(*keys).agg(F.min(F.struct("seq", "arrival")).alias("first"))
-    return first.select("first.seq", *keys, "first.arrival")
+    first = df.groupBy(*keys).agg(F.min("seq").alias("seq"), F.min_by("arrival", "seq").alias("arrival"))
+    return first.select("seq", *keys, "arrival")
 
 
 def hourly_stats(df: DataFrame) -> DataFrame:

@@ -39,4 +39,5 @@ def write_hourly_text(lines: DataFrame, path: str, checkpoint: str, max_records_
 
 def read_hourly_text(spark: SparkSession, path: str) -> DataFrame:
     """Read back committed lines with their ``bucket`` directory as a string."""
-    return spark.read.schema("value string, bucket string").option("lineSep", "\n").text(path)
+    back = spark.read.schema("value string, bucket string").option("lineSep", "\n").text(path)
+    return back.select("bucket", "value")

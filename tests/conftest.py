@@ -17,7 +17,6 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="rivulet-tests-")
     session = build_session(master="local[4]", shuffle_partitions=8)
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", scratch)
         session.sparkContext.setCheckpointDir(scratch)
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -271,3 +271,31 @@ def test_interval_join_stream_equals_table(spark, data_root, tmp_path):
     late = spark.read.parquet(f"{out}/late")
     assert {r.seq for r in late.filter("side = 0").collect()} == {r.seq for r in table.late_left.collect()}
     assert {r.seq for r in late.filter("side = 1").collect()} == {r.seq for r in table.late_right.collect()}
+
+
+def test_login_stream_and_closed_failure_windows(spark, tmp_path):
+    import datetime as dt
+    import hashlib
+    import json
+
+    acc = spark.createDataFrame([(1, "admin", hashlib.md5(b"secret").hexdigest())], "uid long, username string, user_pwd string")
+    t = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    # made-up password guesses against the admin account, then one later request to move time on
+    rows = [(i, t + dt.timedelta(minutes=i), "login", None, json.dumps({"username": "admin", "userPwd": f"g{i}"}))
+            for i in range(6)]
+    rows.append((99, t + dt.timedelta(hours=2), "login", None, json.dumps({"username": "admin", "userPwd": "secret"})))
+    pdf = pd.DataFrame(rows, columns=["seq", "received", "action", "username_param", "body"])
+    feed = Feeder(spark, pdf, str(tmp_path / "feed"), 2, TABLE_SCHEMAS["requests"])
+    feed.release(2)
+    out, ck = str(tmp_path / "answers"), str(tmp_path / "ck")
+    q = sacc.login_answers(feed.stream(), acc).writeStream.format("parquet").option("checkpointLocation", ck) \
+        .trigger(availableNow=True).start(out)
+    _run(q)
+    codes = sorted((r.seq, r.code) for r in spark.read.parquet(out).collect())
+    assert codes == [(i, 503) for i in range(6)] + [(99, 200)]
+    bursts_out, bursts_ck = str(tmp_path / "bursts"), str(tmp_path / "bck")
+    q = sacc.failed_login_windows(feed.stream(), acc).writeStream.outputMode("append").format("parquet") \
+        .option("checkpointLocation", bursts_ck).trigger(availableNow=True).start(bursts_out)
+    _run(q)
+    got = [(r.username, r.failures) for r in spark.read.parquet(bursts_out).collect()]
+    assert got == [("admin", 6)]
