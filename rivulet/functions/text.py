@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters U+0000 to U+0020: what a Java String.trim() removes at both ends.
-CONTROL_AND_SPACE = "\\x00-\\x20"
+CONTROL_AND_SPACE = "".join(chr(c) for c in range(0x21))
 # The above plus the no-break space U+00A0, used when normalising sensor ids.
-CONTROL_SPACE_NBSP = "\\x00-\\x20\\xA0"
+CONTROL_SPACE_NBSP = CONTROL_AND_SPACE + "\u00a0"
 
 
 def _col(c) -> Column:
@@ -41,8 +41,11 @@ def code_points(line) -> Column:
 
 
 def strip_chars(c, chars: str = CONTROL_AND_SPACE) -> Column:
-    """Remove leading and trailing characters of the regex class ``chars``; null stays null."""
-    return F.regexp_replace(_col(c), f"^[{chars}]+|[{chars}]+$", "")
+    """Remove leading and trailing characters found in ``chars``; null stays null.
+
+    ``trim`` with a character set scans the ends only, with no regular expression.
+    """
+    return F.trim(_col(c), F.lit(chars))
 
 
 def hour_of(ts) -> Column:
