@@ -10,8 +10,11 @@ at scale. :func:`running` instead cuts the integer order column into contiguous
    (a table with one row per key and block);
 3. it joins that carry back on (key, block) and combines it with the in-block value.
 
-Because the order column is unique per key, a block of width ``w`` holds at most ``w``
-rows of a key, whatever the skew. Only associative aggregates are supported: ``sum``,
+Without keys, the block width comes from the order column's span. With keys, one
+partially aggregated count per key finds the hot keys (more than ``HOT_ROWS`` rows); only
+those are cut into blocks, every other key is one block, so millions of small keys do not
+multiply into millions of tiny blocks. Because the order column is unique per key, a
+block of width ``w`` holds at most ``w`` rows of a key, whatever the skew. Only associative aggregates are supported: ``sum``,
 ``max`` and ``min`` (``max`` of a struct whose first field is the order gives "the latest
 value so far").
 """
@@ -25,8 +28,15 @@ from pyspark.sql import functions as F
 
 _BLOCK = "__block"
 _KEY = "__key"
+_HOT = "__hot"
 _MAX_BLOCK_WIDTH = 1 << 22
 _MIN_BLOCK_WIDTH = 1 << 10
+# A key with more rows than this is split into blocks of this many order values; smaller
+# keys are scanned whole (one task sorts at most this many rows of a cold key).
+HOT_ROWS = 1 << 20
+# At most this many hot keys are split (the hottest first); the table of hot keys is
+# broadcast, so this bounds its size. A key beyond the cap is still correct, only unsplit.
+MAX_HOT_KEYS = 100_000
 
 
 def choose_block_width(df: DataFrame, order: str, target_blocks: int | None = None) -> tuple[int, int]:
@@ -60,6 +70,7 @@ def running(
     block_width: int | None = None,
     block_origin: int | None = None,
     tiebreak: Sequence[str] = (),
+    hot_rows: int = HOT_ROWS,
 ) -> DataFrame:
     """Add running aggregates over ``order`` (per ``keys`` if given) to ``df``.
 
@@ -68,20 +79,32 @@ def running(
     earlier rows only"). Rows whose key is null are treated as their own key group.
     ``order`` must be an integer column; rows with equal ``order`` are ordered by the
     ``tiebreak`` columns, and (order, tiebreak) must be unique within a key for a
-    deterministic result. Equal order values always share a block.
+    deterministic result. Equal order values always share a block. With keys, ``hot_rows``
+    is the row count above which a key is split (``block_width`` defaults to it; a given
+    ``block_width`` below it lowers the threshold to the width).
     """
-    if block_width is None:
+    keys = list(keys)
+    if keys:
+        # An explicit width also lowers the threshold, so keys longer than a block are split.
+        hot_rows = hot_rows if block_width is None else min(hot_rows, block_width)
+        block_width = block_width or hot_rows or 1
+        origin = 0 if block_origin is None else block_origin
+    elif block_width is None:
         block_width, origin = choose_block_width(df, order)
     else:
         origin = 0 if block_origin is None else block_origin
-    keys = list(keys)
     # One struct column carries the key: it partitions the window and joins the carry with
     # plain equality (null fields compare equal inside a struct), so the big side keeps the
     # window's partitioning instead of being shuffled again for a null-safe join.
     part = [_KEY, _BLOCK] if keys else [_BLOCK]
     blocked = df.withColumn(_BLOCK, block_of(order, block_width, origin))
     if keys:
-        blocked = blocked.withColumn(_KEY, F.struct(*[F.col(k) for k in keys]))
+        counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+        hot = (counts.filter(F.col("__n") > hot_rows).orderBy(F.col("__n").desc()).limit(MAX_HOT_KEYS)
+               .select(*keys, F.lit(True).alias(_HOT)))
+        blocked = blocked.join(F.broadcast(hot), keys, "left")
+        blocked = blocked.withColumn(_BLOCK, F.when(F.col(_HOT), F.col(_BLOCK)).otherwise(F.lit(0)).cast("long"))
+        blocked = blocked.drop(_HOT).withColumn(_KEY, F.struct(*[F.col(k) for k in keys]))
     value_cols = {f"__v_{name}": expr for name, (_, expr) in aggs.items()}
     blocked = blocked.withColumns(value_cols)
 

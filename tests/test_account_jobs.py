@@ -158,3 +158,21 @@ def test_failed_login_bursts_needs_five_in_one_window(spark):
     requests = spark.createDataFrame(rows, "seq long, received timestamp, action string, username_param string, body string")
     got = [(r.username, r.failures) for r in A.failed_login_bursts(requests, accounts).collect()]
     assert got == [("admin", 5)]
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_outcomes_per_hour_match_model(spark, data_root, folder_name):
+    folder = _folder(data_root, folder_name)
+    req = read_table(spark, folder, "requests").toPandas()
+    acc = read_table(spark, folder, "accounts").toPandas()
+    logins = req[req.action == "login"]
+    answers = model(logins, acc, service=False)
+    expected = {}
+    for r in logins.itertuples():
+        hour = pd.Timestamp(r.received).tz_convert("UTC").floor("h").tz_localize(None)
+        code = answers[r.seq][1] if r.seq in answers else None
+        expected[(hour, code)] = expected.get((hour, code), 0) + 1
+    got = {(pd.Timestamp(r.hour).tz_localize(None) if pd.Timestamp(r.hour).tzinfo is None else
+            pd.Timestamp(r.hour).tz_convert("UTC").tz_localize(None), r.code): r.n
+           for r in jobs.login_outcomes_per_hour(spark, folder).collect()}
+    assert got == expected

@@ -3,6 +3,7 @@
 import random
 
 import pandas as pd
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -35,16 +36,16 @@ def test_global_running_max_and_sum_match_window(spark):
         pd.testing.assert_series_equal(got["sm"], exp["sm"], check_dtype=False)
 
 
-def test_keyed_running_sum_matches_window_with_null_key(spark):
+@pytest.mark.parametrize("width,hot_rows", [(3, 0), (50, 0), (7, 100), (None, 1 << 20)])
+def test_keyed_running_sum_matches_window_with_null_key(spark, width, hot_rows):
     df = _frame(spark)
-    for width in (3, 50):
-        got = running(df, "seq", {"sm": ("sum", F.col("v")), "last": ("max", F.struct("seq", "v"))},
-                      keys=["k"], block_width=width).orderBy("seq").toPandas()
-        w = Window.partitionBy("k").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-        exp = df.select("seq", F.sum("v").over(w).alias("sm"),
-                        F.max(F.struct("seq", "v")).over(w).alias("last")).orderBy("seq").toPandas()
-        pd.testing.assert_series_equal(got["sm"], exp["sm"], check_dtype=False)
-        assert [tuple(x) for x in got["last"]] == [tuple(x) for x in exp["last"]]
+    got = running(df, "seq", {"sm": ("sum", F.col("v")), "last": ("max", F.struct("seq", "v"))},
+                  keys=["k"], block_width=width, hot_rows=hot_rows).orderBy("seq").toPandas()
+    w = Window.partitionBy("k").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    exp = df.select("seq", F.sum("v").over(w).alias("sm"),
+                    F.max(F.struct("seq", "v")).over(w).alias("last")).orderBy("seq").toPandas()
+    pd.testing.assert_series_equal(got["sm"], exp["sm"], check_dtype=False)
+    assert [tuple(x) for x in got["last"]] == [tuple(x) for x in exp["last"]]
 
 
 def test_automatic_width(spark):
