@@ -37,14 +37,17 @@ def criteria_compare(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def criteria_in_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Items whose state is 0 or 2 and whose owner is not 1, 2 or 3."""
     return C.select_where(_items(spark, folder), [[C.in_list("completed", [0, 2]), C.not_in_list("uid", [1, 2, 3])]])
 
 
 def criteria_between(spark: SparkSession, folder: str) -> DataFrame:
+    """Items with keys 1000..1999 whose owner is outside 1..10."""
     return C.select_where(_items(spark, folder), [[C.between("sid", 1000, 1999), C.not_between("uid", 1, 10)]])
 
 
 def criteria_like(spark: SparkSession, folder: str) -> DataFrame:
+    """Items whose title contains 'pump' but not '(urgent)'."""
     return C.select_where(_items(spark, folder), [[C.like("title", "%pump%"), C.not_like("title", "%(urgent)%")]])
 
 
@@ -55,10 +58,12 @@ def lookup_schedules_by_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def count_matching_schedules(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of open items (completed = 0)."""
     return C.count_where(_items(spark, folder), [[C.eq("completed", 0)]])
 
 
 def select_distinct_schedules(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct (owner, state) pairs."""
     return C.select_where(_items(spark, folder), [], distinct=True, columns=["uid", "completed"])
 
 
@@ -69,22 +74,26 @@ def order_schedules(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def insert_schedules(spark: SparkSession, folder: str) -> DataFrame:
+    """The next table after inserting the feed's insert rows (missing keys numbered, conflicts rejected)."""
     rows = _changes(spark, folder).filter(F.col("op") == changefeed.INSERT)
     return mutations.insert_rows(_items(spark, folder), rows, key="sid").table
 
 
 def insert_schedules_selective(spark: SparkSession, folder: str) -> DataFrame:
+    """The next table after the feed's selective inserts (null fields take defaults)."""
     # No column defaults are known, so a null field stays null; the key is numbered.
     rows = _changes(spark, folder).filter(F.col("op") == changefeed.INSERT_SELECTIVE)
     return mutations.insert_rows(_items(spark, folder), rows, key="sid", defaults={}).table
 
 
 def update_schedules_by_key(spark: SparkSession, folder: str) -> DataFrame:
+    """The next table after full updates by key (latest change wins, nulls included)."""
     ch = mutations.updates_for(_changes(spark, folder), changefeed.UPDATE, "sid", ITEM_COLUMNS[1:])
     return mutations.update_by_key(_items(spark, folder), ch, key="sid").table
 
 
 def update_schedules_by_key_selective(spark: SparkSession, folder: str) -> DataFrame:
+    """The next table after selective updates by key (latest non-null value per column)."""
     ch = mutations.updates_for(_changes(spark, folder), changefeed.UPDATE_SELECTIVE, "sid", ITEM_COLUMNS[1:])
     return mutations.update_by_key(_items(spark, folder), ch, key="sid", selective=True).table
 
@@ -104,24 +113,29 @@ def update_schedules_where_selective(spark: SparkSession, folder: str) -> DataFr
 
 
 def delete_schedules_by_key(spark: SparkSession, folder: str) -> DataFrame:
+    """The table without the items named by the feed's deletes."""
     keys = _changes(spark, folder).filter(F.col("op") == changefeed.DELETE)
     return mutations.delete_by_key(_items(spark, folder), keys, "sid").table
 
 
 def delete_schedules_where(spark: SparkSession, folder: str) -> DataFrame:
+    """The table without the done items (rows where the criteria are null stay)."""
     return mutations.delete_where(_items(spark, folder), C.where([[C.eq("completed", 1)]])).table
 
 
 def apply_schedule_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The next snapshot after replaying the whole change feed in seq order."""
     applied = changefeed.apply_changes(_items(spark, folder), _changes(spark, folder))
     return applied.snapshot
 
 
 def schedule_snapshots_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Size, done items and rejects of the table after each UTC day of the change feed."""
     return changefeed.daily_report(_items(spark, folder), _changes(spark, folder))
 
 
 def trim_string_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Items with titles stripped of leading and trailing control characters and spaces."""
     return trim_columns(_items(spark, folder))
 
 

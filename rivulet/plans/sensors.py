@@ -75,87 +75,106 @@ def dedupe_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_sensor_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per exact sensor id and UTC hour of event time: rows, levels and min/max/mean/total level."""
     return readings.hourly_stats(_readings(spark, folder))
 
 
 def sensor_fault_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor and UTC day: rows, fault codes (-1) and missing levels, where there are any."""
     return readings.fault_report(_readings(spark, folder))
 
 
 def reading_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches of more than ten minutes between consecutive distinct event times of a sensor."""
     return readings.reading_gaps(_readings(spark, folder))
 
 
 def keyed_running_sum(spark: SparkSession, folder: str) -> DataFrame:
+    """Per reading: its sensor's running level total and the time of the sensor's first reading."""
     return readings.keyed_running_sum(_readings(spark, folder))
 
 
 def watermark_monotonic(spark: SparkSession, folder: str) -> DataFrame:
+    """Event time in ms and the watermark after each reading, tolerating no disorder."""
     df = lateness.with_watermark(_readings(spark, folder).select("seq", "ts"), delay_seconds=0)
     return df.select("seq", "event_ms", "watermark_ms")
 
 
 def watermark_bounded(spark: SparkSession, folder: str) -> DataFrame:
+    """Event time in ms and the watermark after each reading, tolerating 3 s of disorder."""
     df = lateness.with_watermark(_readings(spark, folder).select("seq", "ts"), delay_seconds=3)
     return df.select("seq", "event_ms", "watermark_ms")
 
 
 def classify_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """Each reading labelled on time, re-firing or late against its 10 s window (3 s delay, 3 s lateness)."""
     df = lateness.classify(_readings(spark, folder).select("seq", "ts"))
     return df.select("seq", lateness.as_timestamp(F.col("window_start")).alias("window_start"), "class")
 
 
 def window_event_time(spark: SparkSession, folder: str) -> DataFrame:
+    """10 s event-time windows emitted once under a 3 s watermark; later rows are dropped."""
     return lateness.event_time_windows(_readings(spark, folder).select("seq", "ts", "vc"))
 
 
 def window_late_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings arriving after their 10 s window closed (3 s delay plus 3 s allowed lateness)."""
     df = lateness.late_rows(_readings(spark, folder).select("seq", "id", "ts", "vc"))
     return df.select("seq", "id", "ts", "vc", "window_start")
 
 
 def late_data_event_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every emission of 10 s windows under 3 s delay and 3 s allowed lateness."""
     emissions, _ = lateness.window_emissions(_readings(spark, folder).select("seq", "id", "ts", "vc"))
     return emissions
 
 
 def late_data_side_output(spark: SparkSession, folder: str) -> DataFrame:
+    """The late-row side output of :func:`late_data_event_windows`."""
     _, late = lateness.window_emissions(_readings(spark, folder).select("seq", "id", "ts", "vc"))
     return late
 
 
 def keyed_event_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Even-time readings keyed by time parity, counted in 10 s windows under a zero-delay watermark."""
     df = _readings(spark, folder).select("seq", "ts")
     even = (F.col("ts") % 2) == 0
     return lateness.keyed_event_windows(df, key=(F.col("ts") % 2).cast("long"), keep=even)
 
 
 def late_rate_per_gateway(spark: SparkSession, folder: str) -> DataFrame:
+    """Per gateway and UTC hour of arrival: rows, re-firing rows and late rows."""
     return lateness.late_rate_by_source(_readings(spark, folder).select("seq", "ts", "gateway_id", "arrival"))
 
 
 def gateway_watermark_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per gateway: last arrival, watermark, idleness and the joint watermark of active gateways."""
     gateways = read_table(spark, folder, "gateways")
     return lateness.source_watermarks(_readings(spark, folder).select("gateway_id", "arrival", "ts"), gateways)
 
 
 def arrival_window_reduce(spark: SparkSession, folder: str) -> DataFrame:
+    """Each 10 s arrival window folded to one reading: first id, latest arrival, summed level."""
     return windows.window_reduce(_readings(spark, folder))
 
 
 def arrival_window_sum_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Summed level of each 10 s arrival window, as decimal text."""
     return windows.window_sum_text(_readings(spark, folder))
 
 
 def arrival_window_contents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each 10 s arrival window whole: bounds, row count and every reading in seq order."""
     return windows.window_contents(_readings(spark, folder))
 
 
 def arrival_window_aggregate_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Incremental count and sum per 10 s arrival window, finished with a report line."""
     return windows.window_aggregate_report(_readings(spark, folder))
 
 
 def format_window_report(spark: SparkSession, folder: str) -> DataFrame:
+    """One report line per 10 s event-time window: bounds, count and readings."""
     return windows.event_window_report(_readings(spark, folder))
 
 
@@ -178,10 +197,12 @@ def adjustment_effect(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_sensors_per_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct sensors per UTC hour of event time (HyperLogLog++, 1% error)."""
     return sketches.distinct_per_hour(_readings(spark, folder))
 
 
 def approx_level_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 95th percentile of each sensor's daily level."""
     return sketches.daily_quantiles(_readings(spark, folder))
 
 

@@ -227,3 +227,19 @@ x AS (
   FROM a)
 SELECT seq, id, ts, v, before_vc, after_vc, after_vc::BIGINT - before_vc::BIGINT AS change FROM x
 """
+
+KEY_BY_SENSOR_SQL = "SELECT seq, id, ts, vc, gateway_id, arrival, id AS key FROM readings"
+
+LATE_DATA_SIDE_OUTPUT_SQL = _CLASSED.format(where="WHERE ts IS NOT NULL") + """
+SELECT seq, id, ts, vc FROM c WHERE class = 'late'
+"""
+
+CLEAN_READINGS_REJECTS_SQL = """
+WITH t AS (
+  SELECT *, lower(regexp_replace(id, '^[\\x00-\\x20\\x{A0}]+|[\\x00-\\x20\\x{A0}]+$', '', 'g')) AS clean_id
+  FROM readings)
+SELECT seq, CASE WHEN id IS NULL THEN 'null id' WHEN ts IS NULL THEN 'null ts' WHEN vc IS NULL THEN 'null vc'
+                 WHEN vc < 0 THEN 'negative vc' ELSE 'empty id' END AS reason,
+       id, ts, vc, gateway_id, arrival
+FROM t WHERE id IS NULL OR ts IS NULL OR vc IS NULL OR vc < 0 OR clean_id = ''
+"""

@@ -28,8 +28,10 @@ def word_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The hundred most frequent non-empty tokens with their counts."""
     return textfeed.top_words(_lines(spark, folder), k=100)
 
 
 def heavy_hitter_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens making up at least a thousandth of all non-empty tokens."""
     return textfeed.heavy_hitters(_lines(spark, folder), share=0.001)

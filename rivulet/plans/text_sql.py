@@ -29,3 +29,6 @@ HEAVY_HITTER_WORDS_SQL = _TOKENS + """
 , c AS (SELECT token AS word, count(*) AS count FROM t WHERE token <> '' GROUP BY 1)
 SELECT word, count FROM c WHERE count >= (SELECT sum(count) FROM c)::DOUBLE * 0.001
 """
+
+# Text files written from the non-null lines read back as the same multiset of lines.
+READ_TEXT_SOURCE_SQL = "SELECT value FROM text_lines WHERE value IS NOT NULL"
