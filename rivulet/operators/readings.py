@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.functions.text import (CONTROL_SPACE_NBSP, day_of_epoch_seconds, hour_of_epoch_seconds,
+from rivulet.functions.text import (CONTROL_SPACE_NBSP, day_of_epoch_seconds, hour_of, hour_of_epoch_seconds,
                                     strip_chars)
 from rivulet.operators.scan import running
 
@@ -110,3 +110,33 @@ def keyed_running_sum(df: DataFrame, block_width: int | None = None) -> DataFram
         "first": ("min", F.struct("seq", "ts")),
     }, keys=["id"], inclusive=True, block_width=block_width)
     return out.select("seq", "id", F.col("first.ts").alias("ts"), F.col("vc_total").alias("vc"))
+
+
+def delivery_delay(df: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """Per gateway and UTC hour of arrival: rows and the delay from event time to arrival.
+
+    The delay is arrival minus event time in seconds; quantiles are approximate (rank
+    error 1/``accuracy``), built as mergeable per-task summaries.
+    """
+    timed = df.filter(F.col("ts").isNotNull())
+    delay = (F.unix_seconds(F.col("arrival")) - F.col("ts")).alias("delay")
+    agg = timed.select("gateway_id", hour_of("arrival").alias("hour"), delay).groupBy("gateway_id", "hour").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.percentile_approx("delay", [0.5, 0.95], accuracy).alias("q"),
+        F.max("delay").alias("max_delay"))
+    return agg.select("gateway_id", "hour", "rows", F.col("q")[0].alias("p50_delay"), F.col("q")[1].alias("p95_delay"),
+                      "max_delay")
+
+
+def level_trend(df: DataFrame, max_level: int = 1_000_000_000) -> DataFrame:
+    """Per sensor and UTC day: healthy readings and the least-squares slope of level per hour.
+
+    Healthy means 0 <= vc < ``max_level`` (faults and overflowed counters left out). The
+    slope is null with fewer than two distinct times.
+    """
+    healthy = df.filter(F.col("id").isNotNull() & F.col("ts").isNotNull() & (F.col("vc") >= 0)
+                        & (F.col("vc") < max_level))
+    agg = healthy.groupBy("id", day_of_epoch_seconds("ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.regr_slope(F.col("vc").cast("double"), F.col("ts").cast("double")).alias("slope"))
+    return agg.select("id", "day", "n", (F.col("slope") * 3600).alias("slope_per_hour"))

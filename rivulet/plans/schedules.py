@@ -173,3 +173,14 @@ def schedule_change_effects(spark: SparkSession, folder: str) -> DataFrame:
     """Per op, how many rows the change feed changed (accepted inserts, updates and deletes of present rows)."""
     applied = changefeed.apply_changes(_items(spark, folder), _changes(spark, folder))
     return changefeed.affected_per_op(applied.events)
+
+
+def schedule_changes_per_item(spark: SparkSession, folder: str) -> DataFrame:
+    """Per task item named by the change feed: changes of each op (exact names) and the last change time."""
+    ch = _changes(spark, folder).filter(F.col("sid").isNotNull())
+    return ch.groupBy("sid").agg(
+        F.count(F.when(F.col("op").isin(changefeed.INSERT, changefeed.INSERT_SELECTIVE), 1)).alias("inserts"),
+        F.count(F.when(F.col("op").isin(changefeed.UPDATE, changefeed.UPDATE_SELECTIVE), 1)).alias("updates"),
+        F.count(F.when(F.col("op") == changefeed.DELETE, 1)).alias("deletes"),
+        F.count(F.when(~F.col("op").isin(*changefeed.OPS) | F.col("op").isNull(), 1)).alias("unknown"),
+        F.max("changed_at").alias("last_changed"))

@@ -106,3 +106,14 @@ FROM accounts a LEFT JOIN schedules s ON s.uid = a.uid GROUP BY a.uid, a.usernam
 UNBOUNDED_KEYED_JOIN_SQL = """
 SELECT a.uid, a.username, s.sid, s.title, s.completed FROM accounts a JOIN schedules s ON s.uid = a.uid
 """
+
+SCHEDULE_CHANGES_PER_ITEM_SQL = """
+SELECT sid,
+       count(*) FILTER (WHERE op IN ('insert', 'insert_selective')) AS inserts,
+       count(*) FILTER (WHERE op IN ('update', 'update_selective')) AS updates,
+       count(*) FILTER (WHERE op = 'delete') AS deletes,
+       count(*) FILTER (WHERE op IS NULL OR op NOT IN ('insert', 'insert_selective', 'update', 'update_selective',
+                                                      'delete')) AS unknown,
+       max(changed_at) AS last_changed
+FROM schedule_changes WHERE sid IS NOT NULL GROUP BY sid
+"""

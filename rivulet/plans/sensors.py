@@ -221,3 +221,13 @@ def clean_readings_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """The quarantine of :func:`clean_readings`: rejected readings with seq and reason."""
     _, rejects = readings.clean_readings(_readings(spark, folder))
     return rejects
+
+
+def gateway_delivery_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Per gateway and hour of arrival: median, 95th percentile and maximum delivery delay in seconds."""
+    return readings.delivery_delay(_readings(spark, folder))
+
+
+def sensor_level_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor and day: the least-squares slope of its healthy level, in level units per hour."""
+    return readings.level_trend(_readings(spark, folder))

@@ -78,6 +78,11 @@ def model(requests: pd.DataFrame, accounts: pd.DataFrame, service: bool):
     return answers
 
 
+def _naive_utc(value) -> pd.Timestamp:
+    ts = pd.Timestamp(value)
+    return ts if ts.tzinfo is None else ts.tz_convert("UTC").tz_localize(None)
+
+
 def _folder(data_root, name):
     return f"{data_root}/{name}"
 
@@ -169,10 +174,8 @@ def test_outcomes_per_hour_match_model(spark, data_root, folder_name):
     answers = model(logins, acc, service=False)
     expected = {}
     for r in logins.itertuples():
-        hour = pd.Timestamp(r.received).tz_convert("UTC").floor("h").tz_localize(None)
+        hour = _naive_utc(r.received).floor("h")
         code = answers[r.seq][1] if r.seq in answers else None
         expected[(hour, code)] = expected.get((hour, code), 0) + 1
-    got = {(pd.Timestamp(r.hour).tz_localize(None) if pd.Timestamp(r.hour).tzinfo is None else
-            pd.Timestamp(r.hour).tz_convert("UTC").tz_localize(None), r.code): r.n
-           for r in jobs.login_outcomes_per_hour(spark, folder).collect()}
+    got = {(_naive_utc(r.hour), r.code): r.n for r in jobs.login_outcomes_per_hour(spark, folder).collect()}
     assert got == expected

@@ -13,7 +13,7 @@ JOBS = [
     "order_schedules", "insert_schedules", "insert_schedules_selective", "update_schedules_by_key",
     "update_schedules_by_key_selective", "update_schedules_where", "update_schedules_where_selective",
     "delete_schedules_by_key", "delete_schedules_where", "trim_string_columns", "orphan_schedules",
-    "schedule_completion_by_user", "unbounded_keyed_join",
+    "schedule_completion_by_user", "unbounded_keyed_join", "schedule_changes_per_item",
 ]
 
 

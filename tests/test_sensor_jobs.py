@@ -12,7 +12,7 @@ JOBS = [
     "watermark_bounded", "classify_lateness", "window_event_time", "window_late_rows", "late_data_event_windows",
     "keyed_event_windows", "late_rate_per_gateway", "gateway_watermark_report", "arrival_window_reduce",
     "arrival_window_sum_text", "arrival_window_contents", "arrival_window_aggregate_report", "format_window_report",
-    "key_by_sensor", "late_data_side_output", "clean_readings_rejects",
+    "key_by_sensor", "late_data_side_output", "clean_readings_rejects", "sensor_level_trend",
 ]
 
 

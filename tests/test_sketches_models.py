@@ -73,3 +73,21 @@ def test_profile_clusters_group_by_shape(spark):
     clusters = {r.id: r.cluster for r in models.cluster_profiles(models.hourly_profiles(df), k=2).collect()}
     # s_a and s_b share a rising daily shape at different levels; s_c falls.
     assert clusters["s_a"] == clusters["s_b"] != clusters["s_c"]
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_delivery_delay_quantiles_within_rank_error(spark, data_root, folder_name):
+    folder = f"{data_root}/{folder_name}"
+    got = {(r.gateway_id, r.hour.replace(tzinfo=None)): (r.rows, r.p50_delay, r.max_delay)
+           for r in sensors.gateway_delivery_delay(spark, folder).collect()}
+    groups = duck(folder, """
+        SELECT gateway_id, make_timestamp(epoch_us(arrival) // 3600000000 * 3600000000) AS hour,
+               list(epoch_us(arrival) // 1000000 - ts ORDER BY epoch_us(arrival) // 1000000 - ts) AS d
+        FROM readings WHERE ts IS NOT NULL GROUP BY 1, 2""")
+    assert len(got) == len(groups)
+    for row in groups.itertuples():
+        d = list(row.d)
+        n, p50, mx = got[(row.gateway_id, row.hour.to_pydatetime())]
+        assert n == len(d) and mx == d[-1]
+        pos = [i for i, x in enumerate(d) if x == p50]
+        assert pos and min(abs(i - 0.5 * n) for i in pos) <= math.ceil(0.001 * n) + 1
