@@ -92,10 +92,11 @@ def apply_changes(table: DataFrame, changes: DataFrame, key: str = "sid", seq: s
     start = table.select(key).withColumn("__initial", F.lit(True))
     events = events.join(start, key, "left").withColumn("__initial", F.coalesce(F.col("__initial"), F.lit(False)))
     is_presence = F.col("op").isin(INSERT, INSERT_SELECTIVE, DELETE)
-    scanned = running(events, seq, {"__last": ("max", F.when(is_presence, F.struct(F.col(seq), F.col("op").isin(INSERT, INSERT_SELECTIVE).alias("p"))))},
+    scanned = running(events, seq, {"__last": ("last", F.col("op").isin(INSERT, INSERT_SELECTIVE),
+                                               F.when(is_presence, F.col(seq)))},
                       keys=[key], inclusive=False, block_width=block_width)
-    present_before = F.coalesce(F.col("__last.p"), F.col("__initial"))
-    events = scanned.withColumn("present_before", present_before).drop("__last")
+    present_before = F.when(F.col("__last_at").isNotNull(), F.col("__last")).otherwise(F.col("__initial"))
+    events = scanned.withColumn("present_before", present_before).drop("__last", "__last_at")
     events = events.withColumn("accepted", F.when(F.col("op").isin(INSERT, INSERT_SELECTIVE), ~F.col("present_before"))
                                .otherwise(F.col("present_before")))
 
@@ -139,9 +140,9 @@ def daily_report(table: DataFrame, changes: DataFrame, time_col: str = "changed_
               | ((ops == UPDATE_SELECTIVE) & F.col(done_col).isNotNull()))
     start_done = table.select(key, F.col(done_col).alias("__start_done"))
     ev = ev.join(start_done, key, "left")
-    scanned = running(ev, seq, {"__lw": ("max", F.when(writes, F.struct(F.col(seq), F.col(done_col).alias("v"))))},
+    scanned = running(ev, seq, {"__lw": ("last", F.col(done_col), F.when(writes, F.col(seq)))},
                       keys=[key], inclusive=False, block_width=block_width)
-    before_val = F.when(F.col("__lw").isNotNull(), F.col("__lw.v")).otherwise(F.col("__start_done"))
+    before_val = F.when(F.col("__lw_at").isNotNull(), F.col("__lw")).otherwise(F.col("__start_done"))
     after_val = F.when(writes, F.col(done_col)).otherwise(before_val)
     present_after = F.when(is_insert, F.lit(True)).when(ops == DELETE, F.lit(False)).otherwise(F.col("present_before"))
     done_before = F.col("present_before") & F.coalesce(before_val == 1, F.lit(False))

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rivulet.functions.text import hour_of
+from rivulet.functions.text import hour_of, utc_text
 from rivulet.operators.scan import running
 
 ON_TIME, REFIRE, LATE = "on_time", "refire", "late"
@@ -196,3 +196,15 @@ def source_watermarks(df: DataFrame, sources: DataFrame, source: str = "gateway_
     least = F.min(F.when(active, F.col("watermark"))).over(everything)
     joint = F.when((n_active > 0) & (n_null == 0), least)
     return rep.select(source, "last_arrival", "watermark", "is_idle", joint.alias("joint_watermark"))
+
+
+def emission_lines(emissions: DataFrame) -> DataFrame:
+    """Each window emission as a report line: bounds, firing, count and sum.
+
+    ``window [S, E) firing K: N rows, sum V`` with bounds to the millisecond in UTC.
+    """
+    line = F.concat(F.lit("window ["), utc_text(F.col("window_start")), F.lit(", "), utc_text(F.col("window_end")),
+                    F.lit(") firing "), F.col("firing").cast("string"), F.lit(": "),
+                    F.col("row_count").cast("string"), F.lit(" rows, sum "),
+                    F.coalesce(F.col("vc_sum").cast("string"), F.lit("null")))
+    return emissions.select("window_start", "firing", line.alias("line"))

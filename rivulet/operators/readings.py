@@ -107,9 +107,9 @@ def keyed_running_sum(df: DataFrame, block_width: int | None = None) -> DataFram
     base = df.filter(F.col("id").isNotNull())
     out = running(base, "seq", {
         "vc_total": ("sum", F.col("vc").cast("long")),
-        "first": ("min", F.struct("seq", "ts")),
+        "first_ts": ("first", F.col("ts"), F.col("seq")),
     }, keys=["id"], inclusive=True, block_width=block_width)
-    return out.select("seq", "id", F.col("first.ts").alias("ts"), F.col("vc_total").alias("vc"))
+    return out.select("seq", "id", F.col("first_ts").alias("ts"), F.col("vc_total").alias("vc"))
 
 
 def delivery_delay(df: DataFrame, accuracy: int = 1000) -> DataFrame:

@@ -75,7 +75,11 @@ def running(
     """Add running aggregates over ``order`` (per ``keys`` if given) to ``df``.
 
     ``aggs`` maps an output column to ``(kind, column)`` with kind ``sum``, ``max`` or
-    ``min``. ``inclusive`` decides whether a row's own value counts (``False`` gives "over
+    ``min``, or to ``(kind, value, ordering)`` with kind ``last`` or ``first``: the value
+    of the row with the greatest (least) non-null ordering so far, a null value included.
+    Those also add ``<name>_at``, the ordering found (null when no row qualified). They
+    keep fixed-width buffers, so Spark aggregates them with hash aggregation where a
+    ``max`` over a struct would fall back to sorting. ``inclusive`` decides whether a row's own value counts (``False`` gives "over
     earlier rows only"). Rows whose key is null are treated as their own key group.
     ``order`` must be an integer column; rows with equal ``order`` are ordered by the
     ``tiebreak`` columns, and (order, tiebreak) must be unique within a key for a
@@ -105,36 +109,53 @@ def running(
         blocked = blocked.join(F.broadcast(hot), keys, "left")
         blocked = blocked.withColumn(_BLOCK, F.when(F.col(_HOT), F.col(_BLOCK)).otherwise(F.lit(0)).cast("long"))
         blocked = blocked.drop(_HOT).withColumn(_KEY, F.struct(*[F.col(k) for k in keys]))
-    value_cols = {f"__v_{name}": expr for name, (_, expr) in aggs.items()}
+    pairs = {n: spec for n, spec in aggs.items() if spec[0] in ("last", "first")}
+    plain = {n: spec for n, spec in aggs.items() if spec[0] not in ("last", "first")}
+    value_cols = {f"__v_{name}": spec[1] for name, spec in aggs.items()}
+    value_cols.update({f"__o_{name}": spec[2] for name, spec in pairs.items()})
     blocked = blocked.withColumns(value_cols)
 
     frame_end = Window.currentRow if inclusive else -1
     in_block = Window.partitionBy(*part).orderBy(order, *tiebreak).rowsBetween(Window.unboundedPreceding, frame_end)
     reducers = {"sum": F.sum, "max": F.max, "min": F.min}
-    within = blocked.withColumns({
-        f"__w_{name}": reducers[kind](F.col(f"__v_{name}")).over(in_block)
-        for name, (kind, _) in aggs.items()
-    })
-
-    summary = blocked.groupBy(*part).agg(*[
-        reducers[kind](F.col(f"__v_{name}")).alias(f"__t_{name}") for name, (kind, _) in aggs.items()
-    ])
+    pick = {"last": (F.max_by, F.max), "first": (F.min_by, F.min)}
+    within_cols = {f"__w_{n}": reducers[k](F.col(f"__v_{n}")).over(in_block) for n, (k, *_) in plain.items()}
+    for n, (k, *_) in pairs.items():
+        by, extreme = pick[k]
+        within_cols[f"__w_{n}"] = by(F.col(f"__v_{n}"), F.col(f"__o_{n}")).over(in_block)
+        within_cols[f"__wo_{n}"] = extreme(F.col(f"__o_{n}")).over(in_block)
+    within = blocked.withColumns(within_cols)
+
+    summary_aggs = [reducers[k](F.col(f"__v_{n}")).alias(f"__t_{n}") for n, (k, *_) in plain.items()]
+    for n, (k, *_) in pairs.items():
+        by, extreme = pick[k]
+        summary_aggs += [by(F.col(f"__v_{n}"), F.col(f"__o_{n}")).alias(f"__t_{n}"),
+                         extreme(F.col(f"__o_{n}")).alias(f"__to_{n}")]
+    summary = blocked.groupBy(*part).agg(*summary_aggs)
     earlier = Window.partitionBy(*part[:-1]).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(*part, *[
-        reducers[kind](F.col(f"__t_{name}")).over(earlier).alias(f"__c_{name}")
-        for name, (kind, _) in aggs.items()
-    ])
+    carry_cols = [reducers[k](F.col(f"__t_{n}")).over(earlier).alias(f"__c_{n}") for n, (k, *_) in plain.items()]
+    for n, (k, *_) in pairs.items():
+        by, extreme = pick[k]
+        carry_cols += [by(F.col(f"__t_{n}"), F.col(f"__to_{n}")).over(earlier).alias(f"__c_{n}"),
+                       extreme(F.col(f"__to_{n}")).over(earlier).alias(f"__co_{n}")]
+    carry = summary.select(*part, *carry_cols)
     joined = within.join(carry, part, "left")
 
     outputs = {}
-    for name, (kind, _) in aggs.items():
+    for name, (kind, *_) in aggs.items():
         w, c = F.col(f"__w_{name}"), F.col(f"__c_{name}")
         if kind == "sum":
             outputs[name] = F.when(w.isNull() & c.isNull(), F.lit(None)).otherwise(
                 F.coalesce(w, F.lit(0)) + F.coalesce(c, F.lit(0)))
         elif kind == "max":
             outputs[name] = F.greatest(w, c)
-        else:
+        elif kind == "min":
             outputs[name] = F.least(w, c)
-    drop = [_BLOCK, _KEY] + [f"__{p}_{n}" for n in aggs for p in ("v", "w", "c")]
+        else:
+            wo, co = F.col(f"__wo_{name}"), F.col(f"__co_{name}")
+            better = (wo >= co) if kind == "last" else (wo < co)
+            use_within = wo.isNotNull() & (co.isNull() | better)
+            outputs[name] = F.when(use_within, w).otherwise(c)
+            outputs[f"{name}_at"] = F.when(use_within, wo).otherwise(co)
+    drop = [_BLOCK, _KEY] + [f"__{p}_{n}" for n in aggs for p in ("v", "w", "c", "o", "wo", "co")]
     return joined.withColumns(outputs).drop(*drop)

@@ -41,3 +41,11 @@ def read_hourly_text(spark: SparkSession, path: str) -> DataFrame:
     """Read back committed lines with their ``bucket`` directory as a string."""
     back = spark.read.schema("value string, bucket string").option("lineSep", "\n").text(path)
     return back.select("bucket", "value")
+
+
+def write_routes(routed: DataFrame, path: str, route: str = "route") -> None:
+    """Write each route of a routed DataFrame to its own directory ``path/route=<name>``.
+
+    One pass over the input: the writer partitions by the route column.
+    """
+    routed.write.mode("errorifexists").partitionBy(route).parquet(path)

@@ -57,3 +57,17 @@ def test_ordered_puts_nulls_first_ascending(spark):
     df = spark.createDataFrame([(1, None), (2, 5), (3, 1)], "sid long, uid long")
     assert [r.sid for r in C.ordered(df, ("uid", False), ("sid", True)).collect()] == [1, 3, 2]
     assert [r.sid for r in C.ordered(df, ("uid", True)).collect()] == [2, 3, 1]
+
+
+def test_route_directories_and_emission_lines(spark, data_root, tmp_out):
+    from rivulet.operators import lateness
+    from rivulet.sinks.files import write_routes
+
+    folder = f"{data_root}/sf0.001"
+    routed = sensors.route_hot_sensor(spark, folder)
+    write_routes(routed, f"{tmp_out}/routes")
+    back = spark.read.parquet(f"{tmp_out}/routes")
+    assert back.count() == routed.count()
+    assert {r.route for r in back.select("route").distinct().collect()} <= {"sensor_1", "others"}
+    lines = lateness.emission_lines(sensors.late_data_event_windows(spark, folder)).collect()
+    assert lines and all(r.line.startswith("window [") and " firing " in r.line for r in lines)

@@ -53,3 +53,24 @@ def test_automatic_width(spark):
     got = running(df, "seq", {"mx": ("max", F.col("v"))}).orderBy("seq").toPandas()
     exp = df.select("seq", F.max("v").over(Window.orderBy("seq")).alias("mx")).orderBy("seq").toPandas()
     pd.testing.assert_series_equal(got["mx"], exp["mx"], check_dtype=False)
+
+
+@pytest.mark.parametrize("width,hot_rows", [(5, 0), (None, 1 << 20)])
+def test_last_and_first_keep_written_nulls(spark, width, hot_rows):
+    rnd = random.Random(11)
+    rows, seq = [], 0
+    for _ in range(300):
+        seq += rnd.choice([1, 3])
+        writes = rnd.random() < 0.4
+        rows.append((seq, rnd.choice(["a", "a", "b"]), writes, None if rnd.random() < 0.3 else rnd.randint(0, 9)))
+    df = spark.createDataFrame(rows, "seq long, k string, writes boolean, v int")
+    got = running(df, "seq", {"lw": ("last", F.col("v"), F.when(F.col("writes"), F.col("seq"))),
+                              "fw": ("first", F.col("v"), F.when(F.col("writes"), F.col("seq")))},
+                  keys=["k"], inclusive=False, block_width=width, hot_rows=hot_rows).orderBy("seq").collect()
+    state = {}
+    for r, (seq_, k, writes, v) in zip(got, rows):
+        last, first = state.get(k, (None, None))
+        assert (r.lw_at, r.lw) == ((last[0], last[1]) if last else (None, None))
+        assert (r.fw_at, r.fw) == ((first[0], first[1]) if first else (None, None))
+        if writes:
+            state[k] = ((seq_, v), first or (seq_, v))
