@@ -14,8 +14,6 @@ from rivulet.functions.text import (CONTROL_SPACE_NBSP, day_of_epoch_seconds, ho
                                     strip_chars)
 from rivulet.operators.scan import running
 
-READING_COLUMNS = ["seq", "id", "ts", "vc", "gateway_id", "arrival"]
-
 # Sensor fault code reported in place of a level.
 FAULT_CODE = -1
 

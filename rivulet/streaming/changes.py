@@ -14,14 +14,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from rivulet.functions.text import day_of
-from rivulet.operators.changefeed import apply_changes
+from rivulet.operators.changefeed import Applied, apply_changes
 from rivulet.streaming.batches import batch_path, read_batch, write_batch
 
 
-def _step(table: DataFrame, changes: DataFrame, hi: int | None, key: str, columns) -> tuple:
+def _step(table: DataFrame, changes: DataFrame, hi: int | None, key: str, columns) -> Applied:
+    """Apply one step of changes, numbering new keys after ``hi`` when it is known."""
     base = F.lit(hi) if hi is not None else None
-    applied = apply_changes(table, changes, key=key, columns=columns, base_key=base)
-    return applied
+    return apply_changes(table, changes, key=key, columns=columns, base_key=base)
 
 
 def start(spark: SparkSession, start_table: str, changes: DataFrame, out_path: str, checkpoint: str,
