@@ -95,3 +95,23 @@ def start_interval_join(spark, merged: DataFrame, out_path: str, checkpoint: str
 
     writer = merged.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def window_join_stream(left: DataFrame, right: DataFrame, size: int = 10, delay: str = "3 seconds") -> DataFrame:
+    """Same-window join of two streams with Spark's stream-stream join.
+
+    Each side gets an event-time column and a watermark; the join is on the key and the
+    tumbling window, so state for a window is dropped once both watermarks pass it. Only
+    the window is kept on the joined rows (a stream cannot carry two watermarked time
+    columns into one output), with the times as plain numbers.
+    """
+    def side(df: DataFrame, prefix: str, measure: str) -> DataFrame:
+        timed = df.filter(F.col("id").isNotNull() & F.col("ts").isNotNull()).withColumn(
+            f"{prefix}_time", F.timestamp_seconds(F.col("ts")))
+        timed = timed.withWatermark(f"{prefix}_time", delay)
+        return timed.select("id", F.window(f"{prefix}_time", f"{int(size)} seconds").alias("window"),
+                            F.col("seq").alias(f"{prefix}_seq"), F.col("ts").alias(f"{prefix}_ts"), measure)
+
+    joined = side(left, "left", "vc").join(side(right, "right", "v"), ["id", "window"], "inner")
+    return joined.select("id", F.col("window.start").alias("window_start"), "left_seq", "left_ts", "vc",
+                         "right_seq", "right_ts", "v")

@@ -299,3 +299,20 @@ def test_login_stream_and_closed_failure_windows(spark, tmp_path):
     _run(q)
     got = [(r.username, r.failures) for r in spark.read.parquet(bursts_out).collect()]
     assert got == [("admin", 6)]
+
+
+def test_window_join_stream_equals_table(spark, data_root, tmp_path):
+    from rivulet.operators.joins import window_join
+
+    folder = os.path.join(data_root, "sf0.01")
+    left, right = read_table(spark, folder, "readings"), read_table(spark, folder, "adjustments")
+    fl = Feeder(spark, left.toPandas(), str(tmp_path / "fl"), 2, TABLE_SCHEMAS["readings"])
+    fr = Feeder(spark, right.toPandas(), str(tmp_path / "fr"), 2, TABLE_SCHEMAS["adjustments"])
+    fl.release(2)
+    fr.release(2)
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    q = sjoins.window_join_stream(fl.stream(), fr.stream(), delay="100000 days").writeStream.format("parquet") \
+        .option("checkpointLocation", ck).trigger(availableNow=True).start(out)
+    _run(q)
+    got = sorted((r.left_seq, r.right_seq) for r in spark.read.parquet(out).collect())
+    assert got == sorted((r.left_seq, r.right_seq) for r in window_join(left, right).collect())
