@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import day_of
-from rivulet.operators.scan import running
+from rivulet.operators.scan import choose_block_width, running
 
 INSERT, INSERT_SELECTIVE, UPDATE, UPDATE_SELECTIVE, DELETE = (
     "insert", "insert_selective", "update", "update_selective", "delete")
@@ -49,17 +49,22 @@ def _reason(key: str) -> Column:
 
 
 def number_inserts(changes: DataFrame, key: str, seq: str, base: Column,
-                   block_width: int | None = None) -> DataFrame:
+                   block_width: int | None = None, bounds_from: DataFrame | None = None) -> DataFrame:
     """Give every insert a key: its own, or the next number after the greatest key so far.
 
     ``changes`` holds valid inserts only; ``base`` is a scalar Column with the starting
     table's greatest key (or a carried high-water mark).
     """
     auto = F.col(key).isNull()
+    if block_width is None:
+        # Measure the blocks once, on the cheapest input that spans the feed's seq range.
+        block_width, origin = choose_block_width(changes if bounds_from is None else bounds_from, seq)
+    else:
+        origin = 0
     counted = running(changes, seq, {"__c": ("sum", F.when(auto, F.lit(1)).otherwise(F.lit(0)).cast("long"))},
-                      inclusive=True, block_width=block_width)
+                      inclusive=True, block_width=block_width, block_origin=origin)
     spread = running(counted, seq, {"__m": ("max", F.when(F.col(key).isNotNull(), F.col(key) - F.col("__c")))},
-                     inclusive=False, block_width=block_width)
+                     inclusive=False, block_width=block_width, block_origin=origin)
     number = F.col("__c") + F.greatest(F.coalesce(base, F.lit(0)), F.coalesce(F.col("__m"), F.coalesce(base, F.lit(0))))
     return spread.withColumns({"auto_key": auto, key: F.coalesce(F.col(key), number)}).drop("__m")
 
@@ -81,7 +86,8 @@ def apply_changes(table: DataFrame, changes: DataFrame, key: str = "sid", seq: s
     if base_key is None:
         base_key = table.agg(F.max(key).alias("m")).scalar()
     is_insert = F.col("op").isin(INSERT, INSERT_SELECTIVE)
-    inserts = number_inserts(valid.filter(is_insert), key, seq, base_key, block_width)
+    inserts = number_inserts(valid.filter(is_insert), key, seq, base_key, block_width,
+                             bounds_from=changes.select(seq))
     hi = inserts.agg(F.max("__c").alias("c"), F.max(F.when(~F.col("auto_key"), F.col(key) - F.col("__c"))).alias("m"))
     high_key = hi.select((F.coalesce(F.col("c"), F.lit(0))
                           + F.greatest(F.coalesce(base_key, F.lit(0)), F.coalesce(F.col("m"), F.coalesce(base_key, F.lit(0))))

@@ -71,6 +71,7 @@ def running(
     block_origin: int | None = None,
     tiebreak: Sequence[str] = (),
     hot_rows: int = HOT_ROWS,
+    bounds_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add running aggregates over ``order`` (per ``keys`` if given) to ``df``.
 
@@ -85,7 +86,10 @@ def running(
     ``tiebreak`` columns, and (order, tiebreak) must be unique within a key for a
     deterministic result. Equal order values always share a block. With keys, ``hot_rows``
     is the row count above which a key is split (``block_width`` defaults to it; a given
-    ``block_width`` below it lowers the threshold to the width).
+    ``block_width`` below it lowers the threshold to the width). ``bounds_from`` is a
+    cheaper DataFrame whose ``order`` column spans the same range (such as the raw table a
+    filtered or aggregated ``df`` came from); the block width is measured on it instead of
+    recomputing ``df``.
     """
     keys = list(keys)
     if keys:
@@ -94,7 +98,7 @@ def running(
         block_width = block_width or hot_rows or 1
         origin = 0 if block_origin is None else block_origin
     elif block_width is None:
-        block_width, origin = choose_block_width(df, order)
+        block_width, origin = choose_block_width(df if bounds_from is None else bounds_from, order)
     else:
         origin = 0 if block_origin is None else block_origin
     # One struct column carries the key: it partitions the window and joins the carry with

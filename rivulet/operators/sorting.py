@@ -31,7 +31,8 @@ def number_in_order(df: DataFrame, group: str, within: str, within_desc: bool =
     per_group = rows.groupBy(group).agg(F.count(F.lit(1)).alias("__n"), F.min("__o").alias("__first"))
     nulls = per_group.filter(F.col(group).isNull()).agg(F.coalesce(F.sum("__n"), F.lit(0)).alias("z"))
     named = per_group.filter(F.col(group).isNotNull())
-    offsets = running(named, group, {"__before": ("sum", F.col("__n"))}, inclusive=False)
+    offsets = running(named, group, {"__before": ("sum", F.col("__n"))}, inclusive=False,
+                      bounds_from=df.select(group).filter(F.col(group).isNotNull()))
     offsets = offsets.withColumn("__offset", F.coalesce(F.col("__before"), F.lit(0)) + nulls.scalar())
     null_offset = per_group.filter(F.col(group).isNull()).withColumn("__offset", F.lit(0).cast("long"))
     seeds = offsets.select(group, "__first", "__offset").unionByName(null_offset.select(group, "__first", "__offset"))
