@@ -1,38 +1,68 @@
 """Helpers for micro-batch jobs that keep their own state next to their output.
 
-A ``foreachBatch`` job writes batch ``n``'s output and state under folders named by the
-batch id, reading the state of batch ``n - 1``. Writes overwrite only batch ``n``'s own
-folders, so a batch that is run again after a failure produces the same files, and the
-query's checkpoint guarantees batches are handed over in order.
+A ``foreachBatch`` job writes batch ``n``'s output and state, reading the state of batch
+``n - 1``. Nothing is ever overwritten or deleted: every attempt writes a fresh folder
+``<root>/batch=<n>/attempt=<id>`` and then appends one row (batch, attempt) to
+``<root>/_commits``. Readers use committed attempts only, so files of an attempt that
+failed half-way are never read. A batch run again after a failure computes the same rows
+from the same input and state, so whichever committed attempt a reader picks is the same.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
-def batch_path(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/batch={int(batch_id)}"
+def _commits(root: str) -> str:
+    return f"{root.rstrip('/')}/_commits"
 
 
-def read_batch(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
-    """The Parquet folder written for ``batch_id`` under ``root``, or None if there is none."""
-    if batch_id < 0:
-        return None
+def attempt_path(root: str, batch_id: int, attempt: str) -> str:
+    return f"{root.rstrip('/')}/batch={int(batch_id)}/attempt={attempt}"
+
+
+def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+    """Write ``df`` as a new attempt of ``batch_id`` under ``root`` and record the commit."""
+    attempt = uuid.uuid4().hex
+    df.write.mode("errorifexists").parquet(attempt_path(root, batch_id, attempt))
+    df.sparkSession.createDataFrame([(int(batch_id), attempt)], "batch long, attempt string") \
+        .write.mode("append").parquet(_commits(root))
+
+
+def committed(spark: SparkSession, root: str) -> dict[int, str]:
+    """Batch id -> its chosen committed attempt (one small row per batch)."""
     try:
-        return spark.read.parquet(batch_path(root, batch_id))
+        rows = spark.read.parquet(_commits(root)).groupBy("batch").agg(F.min("attempt").alias("attempt")).collect()
     except AnalysisException:
-        return None
+        return {}
+    return {int(r["batch"]): r["attempt"] for r in rows}
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(batch_path(root, batch_id))
+def last_batch(spark: SparkSession, root: str) -> int | None:
+    done = committed(spark, root)
+    return max(done) if done else None
 
 
-def read_all_batches(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
-    """Every batch folder under ``root`` as one table, with a ``batch`` column."""
-    reader = spark.read
-    if schema:
-        reader = reader.schema(schema)
-    return reader.parquet(root)
+def read_batch(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
+    """The committed output of ``batch_id`` under ``root``, or None if there is none."""
+    if batch_id < 0:
+        return None
+    attempt = committed(spark, root).get(int(batch_id))
+    if attempt is None:
+        return None
+    return spark.read.parquet(attempt_path(root, batch_id, attempt))
+
+
+def read_all_batches(spark: SparkSession, root: str) -> DataFrame | None:
+    """Every committed batch under ``root`` as one table, with a ``batch`` column."""
+    done = committed(spark, root)
+    if not done:
+        return None
+    paths = [attempt_path(root, b, a) for b, a in sorted(done.items())]
+    # One read of all committed folders; the batch number comes from the folder names.
+    out = spark.read.option("basePath", root.rstrip("/")).parquet(*paths)
+    return out.withColumn("batch", F.col("batch").cast("long")).drop("attempt")

@@ -2,12 +2,14 @@
 
 Each step reads the previous snapshot and the greatest key seen so far (the numbering
 high-water mark), applies its changes with :func:`rivulet.operators.changefeed.apply_changes`
-and writes the next snapshot to a new folder. Nothing is overwritten except a step's own
-output, so a step repeated after a stop writes the same files.
+and writes the next snapshot to a new folder. Nothing is overwritten or deleted: every
+write goes to a new attempt folder, which is read only once it is recorded.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +17,7 @@ from pyspark.sql.utils import AnalysisException
 
 from rivulet.functions.text import day_of
 from rivulet.operators.changefeed import Applied, apply_changes
-from rivulet.streaming.batches import batch_path, read_batch, write_batch
+from rivulet.streaming.batches import last_batch, read_batch, write_batch
 
 
 def _step(table: DataFrame, changes: DataFrame, hi: int | None, key: str, columns) -> Applied:
@@ -47,8 +49,7 @@ def start(spark: SparkSession, start_table: str, changes: DataFrame, out_path: s
 
 def latest_snapshot(spark: SparkSession, out_path: str) -> DataFrame:
     """The snapshot written by the last completed batch."""
-    batches = spark.read.parquet(f"{out_path}/state").select(F.max("batch").alias("b")).first()["b"]
-    return spark.read.parquet(batch_path(f"{out_path}/snapshot", batches))
+    return read_batch(spark, f"{out_path}/snapshot", last_batch(spark, f"{out_path}/snapshot"))
 
 
 def write_daily_snapshots(spark: SparkSession, table: DataFrame, changes: DataFrame, out_path: str,
@@ -56,44 +57,63 @@ def write_daily_snapshots(spark: SparkSession, table: DataFrame, changes: DataFr
                           columns=("uid", "title", "completed")) -> DataFrame:
     """Replay the feed one UTC day at a time, writing each day's snapshot under its day.
 
-    Progress is a small table ``out_path/progress`` of (day, high-water mark) rows, appended
-    after a day's snapshot is written; a rerun resumes after the last recorded day. The
-    day list is small (one row per calendar day) and is the only thing brought to the
-    driver. Returns the per-day report (day, items, done, rejected) read from the files.
+    A day is written as a new attempt folder ``snapshots/day=<d>/attempt=<id>`` (with its
+    rejects beside it) and then recorded in the small table ``progress`` (day, high-water
+    mark, attempt). A rerun resumes after the last recorded day and never rewrites files;
+    an unrecorded attempt left by a stop is simply not read. The day list is small (one
+    row per calendar day) and is the only thing brought to the driver. Returns the per-day
+    report (day, items, done, rejected) read from the recorded snapshots.
     """
     day_col = day_of(time_col)
     days = [r["day"] for r in changes.select(day_col.alias("day")).distinct().orderBy("day").collect()]
-    try:
-        progress = spark.read.parquet(f"{out_path}/progress")
-        done = {r["day"]: r["hi"] for r in progress.collect()}
-    except AnalysisException:
-        done = {}
+    done = _progress(spark, out_path)
     table_now = table
     hi = None
     for day in days:
-        snap_path = f"{out_path}/snapshots/day={day.isoformat()}"
         if day in done:
-            table_now = spark.read.parquet(snap_path)
-            hi = done[day]
+            hi, attempt = done[day]
+            table_now = spark.read.parquet(_day_path(out_path, "snapshots", day, attempt))
             continue
+        attempt = uuid.uuid4().hex
         todays = changes.filter(day_col == F.lit(day))
         applied = _step(table_now, todays, hi, key, columns)
-        applied.snapshot.write.mode("overwrite").parquet(snap_path)
-        applied.rejects.write.mode("overwrite").parquet(f"{out_path}/rejects/day={day.isoformat()}")
+        snap_path = _day_path(out_path, "snapshots", day, attempt)
+        applied.snapshot.write.mode("errorifexists").parquet(snap_path)
+        applied.rejects.write.mode("errorifexists").parquet(_day_path(out_path, "rejects", day, attempt))
         hi = applied.high_key.first()["hi"]
-        spark.createDataFrame([(day, hi)], "day date, hi long").write.mode("append").parquet(f"{out_path}/progress")
+        spark.createDataFrame([(day, hi, attempt)], "day date, hi long, attempt string") \
+            .write.mode("append").parquet(f"{out_path}/progress")
+        done[day] = (hi, attempt)
         table_now = spark.read.parquet(snap_path)
-    return daily_report_from_files(spark, out_path, days)
+    return daily_report_from_files(spark, out_path)
+
+
+def _day_path(out_path: str, kind: str, day, attempt: str) -> str:
+    return f"{out_path}/{kind}/day={day.isoformat()}/attempt={attempt}"
 
 
-def daily_report_from_files(spark: SparkSession, out_path: str, days) -> DataFrame:
-    """Rows, done rows and rejects per written day."""
-    snaps = spark.read.parquet(f"{out_path}/snapshots").groupBy("day").agg(
-        F.count(F.lit(1)).alias("items"), F.count(F.when(F.col("completed") == 1, 1)).alias("done"))
+def _progress(spark: SparkSession, out_path: str) -> dict:
+    """Recorded days: day -> (high-water mark, attempt)."""
     try:
-        rejects = spark.read.parquet(f"{out_path}/rejects").groupBy("day").agg(F.count(F.lit(1)).alias("rejected"))
-        out = snaps.join(rejects, "day", "left")
+        rows = spark.read.parquet(f"{out_path}/progress").groupBy("day").agg(
+            F.min(F.struct("attempt", "hi")).alias("p")).collect()
     except AnalysisException:
-        out = snaps.withColumn("rejected", F.lit(0).cast("long"))
-    return out.select(F.col("day").cast("date").alias("day"), "items", "done",
-                      F.coalesce(F.col("rejected"), F.lit(0)).cast("long").alias("rejected"))
+        return {}
+    return {r["day"]: (r["p"]["hi"], r["p"]["attempt"]) for r in rows}
+
+
+def daily_report_from_files(spark: SparkSession, out_path: str) -> DataFrame:
+    """Rows, done rows and rejects per recorded day."""
+    done = _progress(spark, out_path)
+    snaps = [_day_path(out_path, "snapshots", d, a) for d, (_, a) in sorted(done.items())]
+    rejects = [_day_path(out_path, "rejects", d, a) for d, (_, a) in sorted(done.items())]
+    items = (spark.read.option("basePath", f"{out_path}/snapshots").parquet(*snaps).groupBy("day")
+             .agg(F.count(F.lit(1)).alias("items"), F.count(F.when(F.col("completed") == 1, 1)).alias("done")))
+    bad = (spark.read.option("basePath", f"{out_path}/rejects").parquet(*rejects).groupBy("day")
+           .agg(F.count(F.lit(1)).alias("rejected")))
+    days = spark.createDataFrame([(d,) for d in done], "day date")
+    out = days.join(items.withColumn("day", F.col("day").cast("date")), "day", "left") \
+        .join(bad.withColumn("day", F.col("day").cast("date")), "day", "left")
+    return out.select("day", F.coalesce("items", F.lit(0)).cast("long").alias("items"),
+                      F.coalesce("done", F.lit(0)).cast("long").alias("done"),
+                      F.coalesce("rejected", F.lit(0)).cast("long").alias("rejected"))

@@ -85,8 +85,6 @@ def start_interval_join(spark, merged: DataFrame, out_path: str, checkpoint: str
         prev = read_batch(spark, f"{out_path}/max", batch_id - 1)
         lmax = prev.first()["l"] if prev is not None else None
         rmax = prev.first()["r"] if prev is not None else None
-        if buffer is not None:
-            buffer = buffer.drop("batch")
         pairs, late, kept, new_l, new_r = interval_step(spark, batch, buffer, lmax, rmax, lower, upper, delay)
         write_batch(pairs, f"{out_path}/pairs", batch_id)
         write_batch(late, f"{out_path}/late", batch_id)

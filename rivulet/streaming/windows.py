@@ -12,7 +12,7 @@ one row per re-firing row (window re-emitted with every row so far), emits the f
 result of every window the new maximum has fired, writes late rows to the side output,
 and drops windows whose allowed lateness has passed. :func:`flush` emits the first result
 of windows still open at the end of input. Every write overwrites only the batch's own
-folders, so a batch run again after a stop yields the same files.
+folders, never rewriting earlier ones (see :mod:`rivulet.streaming.batches`).
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rivulet.operators.lateness import LATE, ON_TIME, REFIRE, as_timestamp, classify
-from rivulet.streaming.batches import read_batch, write_batch
+from rivulet.streaming.batches import last_batch, read_all_batches, read_batch, write_batch
 
 STATE_SCHEMA = ("window_start long, n0 long, s0 long, c0 long, refires long, s1 long, c1 long, "
                 "first_emitted boolean")
@@ -102,8 +102,6 @@ def start(spark: SparkSession, readings: DataFrame, out_path: str, checkpoint: s
         state = read_batch(spark, f"{out_path}/state", batch_id - 1)
         prev = read_batch(spark, f"{out_path}/max", batch_id - 1)
         max_ts = prev.first()["max_ts"] if prev is not None else None
-        if state is not None:
-            state = state.drop("batch")
         emissions, late, next_state, new_max = step(spark, batch, state, max_ts, size, delay, lateness)
         write_batch(emissions, f"{out_path}/emissions", batch_id)
         write_batch(late, f"{out_path}/late", batch_id)
@@ -116,9 +114,9 @@ def start(spark: SparkSession, readings: DataFrame, out_path: str, checkpoint: s
 
 def final_emissions(spark: SparkSession, out_path: str, size: int = 10) -> DataFrame:
     """Every emission so far plus the flush of still-open windows, as of the last batch."""
-    last = spark.read.parquet(f"{out_path}/max").select(F.max("batch").alias("b")).first()["b"]
-    state = read_batch(spark, f"{out_path}/state", last)
-    emitted = spark.read.parquet(f"{out_path}/emissions").drop("batch")
+    last = last_batch(spark, f"{out_path}/max")
+    state = read_batch(spark, f"{out_path}/state", last) if last is not None else None
+    emitted = read_all_batches(spark, f"{out_path}/emissions").drop("batch")
     if state is None:
         return emitted
-    return emitted.unionByName(flush(state.drop("batch"), size))
+    return emitted.unionByName(flush(state, size))

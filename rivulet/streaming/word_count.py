@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rivulet.operators.transforms import tokenize
+from rivulet.streaming.batches import read_all_batches, write_batch
 
 
 def counts(lines: DataFrame, line: str = "value") -> DataFrame:
@@ -28,11 +29,11 @@ def count_lines(word_counts: DataFrame) -> DataFrame:
 def start(lines: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Run the word count, writing each batch's updated counts under ``out_path/batch=<id>``.
 
-    Writing a batch overwrites only its own folder, so a batch repeated after a failure
-    leaves the same files.
+    Each batch is written as a new committed attempt (see :mod:`rivulet.streaming.batches`),
+    so a batch repeated after a failure never rewrites earlier files.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
+        write_batch(batch, out_path, batch_id)
 
     writer = counts(lines).writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
@@ -40,4 +41,4 @@ def start(lines: DataFrame, out_path: str, checkpoint: str, trigger: dict | None
 
 def latest_counts(spark: SparkSession, out_path: str) -> DataFrame:
     """The current count of every word: counts only grow, so the greatest one emitted."""
-    return spark.read.parquet(out_path).groupBy("word").agg(F.max("count").alias("count"))
+    return read_all_batches(spark, out_path).groupBy("word").agg(F.max("count").alias("count"))

@@ -17,6 +17,7 @@ from rivulet.streaming import lateness as slate
 from rivulet.streaming import readings as sread
 from rivulet.streaming import running_sum, word_count
 from rivulet.sinks import files
+from rivulet.streaming.batches import read_all_batches
 
 
 def _parts(pdf: pd.DataFrame, n: int):
@@ -125,7 +126,7 @@ def test_lateness_stream_equals_table(spark, small, tmp_path):
     _run(slate.start(feed.stream(), out, state, ck))
     feed.release(3)
     _run(slate.start(feed.stream(), out, state, ck))
-    got = {r.seq: r["class"] for r in spark.read.parquet(out).collect()}
+    got = {r.seq: r["class"] for r in read_all_batches(spark, out).collect()}
     table = spark.createDataFrame(pdf, TABLE_SCHEMAS["readings"])
     expected = {r.seq: r["class"] for r in lateness.classify(table).collect()}
     assert got == expected
@@ -154,7 +155,7 @@ def test_change_feed_stream_and_daily_resume(spark, data_root, tmp_path):
     want = {r.day: (r.items, r.done, r.rejected) for r in changefeed.daily_report(items, changes).collect()}
     assert got == want
     last_day = max(got)
-    last = spark.read.parquet(f"{days_out}/snapshots/day={last_day.isoformat()}")
+    last = spark.read.parquet(f"{days_out}/snapshots").filter(F.col("day") == F.lit(last_day.isoformat()))
     assert {tuple(r) for r in last.select("sid", "uid", "title", "completed").collect()} == expected
 
 
@@ -169,7 +170,7 @@ def test_service_stream_equals_table(spark, data_root, tmp_path):
     _run(sacc.start_service(spark, start_accounts, feed.stream(), out, ck))
     feed.release(2)
     _run(sacc.start_service(spark, start_accounts, feed.stream(), out, ck))
-    got = {r.seq: (r.action, r.code, r.uid) for r in spark.read.parquet(f"{out}/answers").collect()}
+    got = {r.seq: (r.action, r.code, r.uid) for r in read_all_batches(spark, f"{out}/answers").collect()}
     expected = {r.seq: (r.action, r.code, r.uid) for r in A.request_service(req, acc).answers.collect()}
     assert got == expected
 
@@ -181,8 +182,8 @@ def test_clean_stream_and_unbounded_join_stream(spark, small, tmp_path):
     feed.release(3)
     _run(sread.start_clean(feed.stream(), out, ck))
     kept, rejects = readings.clean_readings(spark.createDataFrame(pdf, TABLE_SCHEMAS["readings"]))
-    assert {tuple(r) for r in spark.read.parquet(f"{out}/kept").drop("batch").collect()} == {tuple(r) for r in kept.collect()}
-    assert spark.read.parquet(f"{out}/rejects").count() == rejects.count()
+    assert {tuple(r) for r in read_all_batches(spark, f"{out}/kept").drop("batch").collect()} == {tuple(r) for r in kept.collect()}
+    assert read_all_batches(spark, f"{out}/rejects").count() == rejects.count()
 
     acc = read_table(spark, small, "accounts").toPandas()
     items = read_table(spark, small, "schedules").toPandas()
@@ -243,7 +244,7 @@ def test_late_windows_stream_equals_table(spark, small, tmp_path):
     table = spark.createDataFrame(pdf, TABLE_SCHEMAS["readings"])
     emissions, late = lateness.window_emissions(table)
     assert got == sorted(tuple(r) for r in emissions.collect())
-    assert {r.seq for r in spark.read.parquet(f"{out}/late").collect()} == {r.seq for r in late.collect()}
+    assert {r.seq for r in read_all_batches(spark, f"{out}/late").collect()} == {r.seq for r in late.collect()}
 
 
 def test_interval_join_stream_equals_table(spark, data_root, tmp_path):
@@ -266,9 +267,9 @@ def test_interval_join_stream_equals_table(spark, data_root, tmp_path):
     feed.release(2)
     _run(sjoins.start_interval_join(spark, stream(), out, ck))
     table = interval_join_with_late(left, right)
-    got = sorted((r.left_seq, r.right_seq) for r in spark.read.parquet(f"{out}/pairs").collect())
+    got = sorted((r.left_seq, r.right_seq) for r in read_all_batches(spark, f"{out}/pairs").collect())
     assert got == sorted((r.left_seq, r.right_seq) for r in table.pairs.collect())
-    late = spark.read.parquet(f"{out}/late")
+    late = read_all_batches(spark, f"{out}/late")
     assert {r.seq for r in late.filter("side = 0").collect()} == {r.seq for r in table.late_left.collect()}
     assert {r.seq for r in late.filter("side = 1").collect()} == {r.seq for r in table.late_right.collect()}
 
