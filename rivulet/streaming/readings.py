@@ -14,7 +14,7 @@ def start_clean(readings: DataFrame, out_path: str, checkpoint: str, trigger: di
     """Write ``out_path/kept/batch=n`` and ``out_path/rejects/batch=n`` for every micro-batch.
 
     The batch is validated once and persisted while its two outputs are written; a batch
-    repeated after a stop overwrites only its own folders.
+    repeated after a stop writes new committed attempts and never rewrites earlier files.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         tagged = with_reject_reason(batch).persist()

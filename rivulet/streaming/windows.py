@@ -11,8 +11,8 @@ Batch ``n`` classifies its rows seeded with ``max_ts`` (the table rule, in block
 one row per re-firing row (window re-emitted with every row so far), emits the first
 result of every window the new maximum has fired, writes late rows to the side output,
 and drops windows whose allowed lateness has passed. :func:`flush` emits the first result
-of windows still open at the end of input. Every write overwrites only the batch's own
-folders, never rewriting earlier ones (see :mod:`rivulet.streaming.batches`).
+of windows still open at the end of input. Every batch writes new committed attempt folders and
+never rewrites earlier ones (see :mod:`rivulet.streaming.batches`).
 """
 
 from __future__ import annotations
