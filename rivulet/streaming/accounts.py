@@ -2,8 +2,8 @@
 
 * :func:`start_service` answers each micro-batch of requests in ``seq`` order against the
   accounts table left by the previous batch, and writes the answers, the rejects and the
-  next accounts table under the batch id. A batch repeated after a stop rewrites its own
-  folders only, so no request is answered twice.
+  next accounts table under the batch id. A batch repeated after a stop writes a new
+  committed attempt that replaces nothing, so no request is answered twice.
 * :func:`login_answers` is a stream-static join: each login request against the table.
 * :func:`failed_login_windows` emits a name's ten-minute window of failed logins once the
   watermark on the receipt time has passed it, so the window can no longer change.
