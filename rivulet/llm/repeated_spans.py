@@ -41,11 +41,11 @@ def _lowest(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _tags(words: Words, hashes: np.ndarray) -> np.ndarray:
-    """A number per text that tells apart texts filed under one id."""
+    """A small number per text that tells apart texts filed under one id."""
     place = np.arange(len(hashes), dtype=np.uint64) - np.repeat(words.first[:-1], words.counts()).astype(np.uint64)
     total = np.zeros(len(hashes) + 1, np.uint64)
     np.cumsum(mix(hashes + place), out=total[1:])
-    return (mix(total[words.first[1:]] - total[words.first[:-1]]) >> np.uint64(33)).astype(np.int32)
+    return (mix(total[words.first[1:]] - total[words.first[:-1]]) >> np.uint64(49)).astype(np.int16)
 
 
 def _paths(words: Words, window: int) -> dict[str, np.ndarray]:
@@ -72,6 +72,20 @@ def _paths(words: Words, window: int) -> dict[str, np.ndarray]:
             "edges": (mix(edges[whole] + offset) >> np.uint64(32)).astype(np.uint32)}
 
 
+def _merged(found: dict[str, np.ndarray]) -> tuple[np.ndarray, pa.Array]:
+    """One row for equal paths of a text: the rows to keep, and where else each begins.
+
+    A text that goes round in a few words would otherwise send one anchor a row per word.
+    """
+    key = mix(found["path"] + found["text"].astype(np.uint64))
+    order = np.argsort(key, kind="stable")
+    group = np.append(True, np.diff(key[order]) != 0)
+    again = np.diff(np.append(np.flatnonzero(group), len(order))) - 1
+    offsets = np.append(0, np.cumsum(again)).astype(np.int32)
+    more = pa.ListArray.from_arrays(pa.array(offsets), pa.array(found["start"][order[~group]].astype(np.int32)), mask=pa.array(again == 0))
+    return order[group], more
+
+
 def repeated_spans(docs: DataFrame, window: int = 13) -> DataFrame:
     """``doc_id`` and ``spans``: word ranges (tag, start, edges) that an earlier document holds.
 
@@ -84,13 +98,15 @@ def repeated_spans(docs: DataFrame, window: int = 13) -> DataFrame:
                 if found := _paths(words, window):
                     tags, ids = _tags(words, words.hashes()), np.asarray(part.column(0))
                     edges = pa.ListArray.from_arrays(pa.array(np.append(found["heads"], len(found["edges"])).astype(np.int32)), pa.array(found["edges"].view(np.int32)))
+                    rows, more = _merged(found)
+                    text = found["text"][rows]
                     yield pa.record_batch([
-                        pa.array(ids[found["text"]]), pa.array(tags[found["text"]]), pa.array(found["start"].astype(np.int32)),
-                        pa.array(found["anchor"].view(np.int64)), pa.array(found["path"].view(np.int64)), edges],
-                        ["doc_id", "tag", "start", "anchor", "path", "edges"])
+                        pa.array(ids[text]), pa.array(tags[text]), pa.array(found["start"][rows].astype(np.int32)), more,
+                        pa.array(found["anchor"][rows].view(np.int64)), pa.array(found["path"][rows].view(np.int64)), edges.take(pa.array(rows))],
+                        ["doc_id", "tag", "start", "more", "anchor", "path", "edges"])
 
     paths = docs.filter("doc_id is not null and text is not null").select("doc_id", "text").mapInArrow(
-        extract, "doc_id bigint, tag int, start int, anchor bigint, path bigint, edges array<int>")
+        extract, "doc_id bigint, tag smallint, start int, more array<int>, anchor bigint, path bigint, edges array<int>")
     everywhere = (W.unboundedPreceding, W.unboundedFollowing)
     at_anchor = W.partitionBy("anchor").orderBy("path").rowsBetween(*everywhere)
     on_path = W.partitionBy("anchor", "path").rowsBetween(*everywhere)
@@ -100,8 +116,9 @@ def repeated_spans(docs: DataFrame, window: int = 13) -> DataFrame:
               .withColumn("holder", F.min("doc_id").over(on_path)))
     row = lambda start, length, edge: F.struct(start.alias("at"), length.alias("length"), edge.alias("edge"))
     nothing = F.lit(None).cast("int")
-    whole = F.array(row(F.col("start"), F.size("edges"), nothing))
-    opened = F.transform("edges", lambda e, i: row(F.col("start") + i, F.lit(1), e))
+    starts = F.concat(F.array("start"), F.coalesce("more", F.array().cast("array<int>")))
+    whole = F.transform(starts, lambda s: row(s, F.size("edges"), nothing))
+    opened = F.flatten(F.transform(starts, lambda s: F.transform("edges", lambda e, i: row(s + i, F.lit(1), e))))
     pieces = F.when(F.col("doc_id") > F.col("holder"), whole).when(F.col("branches"), opened)
     single = shared.select("doc_id", "tag", "anchor", F.inline(pieces))
     first = F.min("doc_id").over(W.partitionBy("anchor", "edge"))
