@@ -65,8 +65,17 @@ def _extract(docs: DataFrame, shingle: int, schema: str, emit) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
+def _parity(tokens: np.ndarray) -> list[int]:
+    """Whether each of 256 hash buckets holds an odd number of tokens.
+
+    Two sets differ in at least as many tokens as these bits differ.
+    """
+    return np.packbits(np.bincount((tokens & np.uint64(255)).astype(np.int64), minlength=256) & 1).view(np.int64).tolist()
+
+
 def _describe(ids: pa.Array, sets: list[np.ndarray]) -> list[pa.Array]:
-    return [ids, pa.array([len(s) for s in sets], pa.int64()), pa.array(map(_set_id, sets), pa.int64())]
+    return [ids, pa.array([len(s) for s in sets], pa.int64()), pa.array(map(_set_id, sets), pa.int64()),
+            pa.array(map(_parity, sets), pa.list_(pa.int64()))]
 
 
 def _first_range(percent: int):
@@ -115,24 +124,25 @@ def near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80, doc_id: st
     repeat an id share the smallest component of their texts' links.
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    described = _extract(docs, shingle, "doc_id bigint, n_shingles bigint, set_id bigint", _describe).checkpoint()
-    nodes = described.filter("doc_id is not null and n_shingles > 0").groupBy("set_id", "n_shingles").agg(F.min("doc_id").alias("node"))
+    described = _extract(docs, shingle, "doc_id bigint, n_shingles bigint, set_id bigint, parity array<bigint>", _describe).checkpoint()
+    nodes = described.filter("doc_id is not null and n_shingles > 0").groupBy("set_id", "n_shingles").agg(
+        F.min("doc_id").alias("node"), F.first("parity").alias("parity"))
 
     by_token = W.partitionBy("token")
     elsewhere = F.min("set_id").over(by_token) != F.max("set_id").over(by_token)
     first = (_extract(docs.filter("doc_id is not null"), shingle, "set_id bigint, spare int, token bigint", _first_range(percent))
              .withColumn("elsewhere", elsewhere).filter("elsewhere").groupBy("set_id").agg(F.count("*").alias("met"), F.max("spare").alias("spare"))
              .filter(F.col("met") > F.col("spare")))
-    chosen = nodes.join(first, "set_id").select(F.col("node").alias("doc_id"), F.col("set_id").alias("chosen_id")).checkpoint()
+    chosen = nodes.join(first, "set_id").select(F.col("node").alias("doc_id"), F.col("set_id").alias("chosen_id"), "parity").checkpoint()
 
     tokens = (_extract(docs.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi"), shingle, "doc_id bigint, set_id bigint, n int, token bigint", _all_tokens))
     counted = tokens.withColumn("df", F.count("*").over(by_token).cast("int")).withColumn("elsewhere", elsewhere).filter("elsewhere")
     prefix = _prefix(F.col("n"), percent)
     sets = (counted.groupBy(F.col("doc_id").alias("node"), "set_id", "n").agg(F.collect_set(F.struct("df", "token")).alias("shared"))
-            .join(chosen, (F.col("node") == F.col("doc_id")) & (F.col("set_id") == F.col("chosen_id")), "left_semi")
+            .join(chosen, (F.col("node") == F.col("doc_id")) & (F.col("set_id") == F.col("chosen_id"))).drop("doc_id", "chosen_id")
             .withColumn("own", F.col("n") - F.size("shared")).withColumn("prefix", (prefix - F.col("own")).cast("int")).filter("prefix > 0")
             .withColumn("second", _ordered(2)).checkpoint())
-    buckets = sets.select("node", "n", "own", F.explode(_ordered(1)).alias("token")).checkpoint()
+    buckets = sets.select("node", "n", "own", "parity", F.explode(_ordered(1)).alias("token")).checkpoint()
 
     leader = buckets.groupBy("token").agg(F.min_by("node", F.struct(F.col("own") / F.col("n"), "node")).alias("b"), F.count("*").alias("size")).filter("size > 1")
     to_leader = buckets.join(leader, "token").filter("node <> b").select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
@@ -140,12 +150,14 @@ def near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80, doc_id: st
     known = smallest_reachable(links)
 
     placed = (buckets.join(known, "node", "left").withColumn("component", F.coalesce("component", "node")))
-    large, small = (placed.select("token", *[F.col(c).alias(f"{c}_{s}") for c in ("node", "n", "own", "component")]) for s in "ab")
+    large, small = (placed.select("token", *[F.col(c).alias(f"{c}_{s}") for c in ("node", "n", "own", "component", "parity")]) for s in "ab")
     most = F.least(F.col("n_a") - F.col("own_a"), F.col("n_b") - F.col("own_b"))
+    differing = sum(F.bit_count(F.get("parity_a", F.lit(i)).bitwiseXOR(F.get("parity_b", F.lit(i)))) for i in range(4))
     across = (large.join(small, "token").filter(
         (F.col("component_a") != F.col("component_b"))
         & ((F.col("n_a") > F.col("n_b")) | ((F.col("n_a") == F.col("n_b")) & (F.col("node_a") > F.col("node_b"))))
-        & ((100 + percent) * most >= percent * (F.col("n_a") + F.col("n_b"))))
+        & ((100 + percent) * most >= percent * (F.col("n_a") + F.col("n_b")))
+        & ((100 + percent) * differing <= (100 - percent) * (F.col("n_a") + F.col("n_b"))))
         .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
     more = _verified(across, sets, percent)
 
