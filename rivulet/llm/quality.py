@@ -19,9 +19,9 @@ SYMBOLS = "#*$%&|<>"
 WINDOW_WORDS = 5
 
 CORE_SHARE = 0.75        # part of a group that the concentration steps keep
-STEPS = 4
+STEPS = 3
 CUTOFF = 45.0            # squared distance; beyond any quantile that a clean group reaches
-MIN_ROWS = 20            # smaller groups are judged by their language, then by all documents
+MIN_ROWS = 20            # smaller groups are judged with all documents together
 #: The statistics that are judged, each with the least standard deviation it is granted.
 VECTOR = {"length_z": 0.5, "symbol_root": 0.05, "line_root": 0.1, "repeat_root": 0.1}
 AXES = list(VECTOR)
@@ -72,11 +72,6 @@ def base_failed() -> Column:
     return (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
 
 
-def _levels(groups: list[str]) -> list[list[str]]:
-    """Grouping sets from the finest to all documents."""
-    return [groups[:n] for n in range(len(groups), -1, -1)]
-
-
 def _vector(stats: DataFrame, groups: list[str]) -> DataFrame:
     """Transform counts so that short and long documents of one kind have a like spread."""
     mean = stats.filter(~F.col("base_failed")).groupBy(*groups).agg(
@@ -144,15 +139,14 @@ def judge_quality(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", g
     """Statistics, ``base_failed``, ``distance`` and ``kept`` for every row of ``docs``.
 
     Null groups form a group of their own. A group with fewer than ``MIN_ROWS`` usable
-    documents is judged by the next wider one, and kept if all documents together are
-    fewer. Repeated rows are judged alike; an empty table gives an empty result.
+    documents is judged with all documents together, and kept if those are fewer. Repeated rows are judged alike; an empty table gives an empty result.
     """
     chosen = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), *[F.col(g).alias(f"group_{i}") for i, g in enumerate(groups)])
     keys = [f"group_{i}" for i in range(len(groups))]
     stats = text_statistics(chosen, keep=("doc_id", *keys)).withColumn("base_failed", base_failed()).checkpoint()
     judged = stats.withColumn("distance", F.lit(None).cast("double"))
-    for level in _levels(keys):
-        rows = _vector(judged, level)
+    for level in (keys, []):
+        rows = _vector(judged, level).checkpoint()
         fit = _estimates(rows.filter(~F.col("base_failed")).select("doc_id", *level, *AXES), level)
         judged = (spread_lookup(rows, fit, level, "doc_id")
                   .withColumn("distance", F.coalesce("distance", _distance())).select(*judged.columns))
