@@ -114,7 +114,8 @@ def identify_languages(docs: DataFrame, model: dict[str, np.ndarray], text: str
     and any text under an empty model give ``und``, 0.0 and an empty map.
     """
     names, table = list(model), np.stack(list(model.values())) if model else np.zeros((0, 1))
-    chosen = docs.select(F.col(text).alias("text"), F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)).alias("lettered"), F.struct(*keep).alias("row"))
+    chosen = docs.select(F.col(text).alias("text"), F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)).alias("lettered"),
+                         F.struct(F.lit(0).alias("_"), *[c for c in keep if c != text]).alias("row"))
     result = chosen.schema["row"].dataType
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,8 +136,9 @@ def identify_languages(docs: DataFrame, model: dict[str, np.ndarray], text: str
                             top = int(share.argmax())
                             found[i] = names[top], float(min(share[top], 1.0)), [(names[k], float(share[k])) for k in np.flatnonzero(share > 0)]
                 pred, score, languages = zip(*found)
-                yield pa.record_batch([part.column(2), pa.array(pred, pa.string()), pa.array(score, pa.float64()),
-                                       pa.array(languages, pa.map_(pa.string(), pa.float64()))], ["row", "lang_pred", "score", "languages"])
+                yield pa.record_batch([part.column(0) if text in keep else pa.nulls(part.num_rows, pa.string()), part.column(2), pa.array(pred, pa.string()), pa.array(score, pa.float64()),
+                                       pa.array(languages, pa.map_(pa.string(), pa.float64()))], ["text", "row", "lang_pred", "score", "languages"])
 
-    schema = f"row {result.simpleString()}, lang_pred string, score double, languages map<string,double>"
-    return chosen.mapInArrow(predict, schema).select("row.*", "lang_pred", "score", "languages")
+    schema = f"text string, row {result.simpleString()}, lang_pred string, score double, languages map<string,double>"
+    return chosen.mapInArrow(predict, schema).select(
+        *[F.col("text").alias(c) if c == text else F.col(f"row.`{c}`") for c in keep], "lang_pred", "score", "languages")

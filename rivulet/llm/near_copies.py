@@ -78,6 +78,11 @@ def _describe(ids: pa.Array, sets: list[np.ndarray]) -> list[pa.Array]:
             pa.array(map(_parity, sets), pa.list_(pa.int64()))]
 
 
+#: The first order only asks whether a token occurs elsewhere; 48 bits answer that in less space,
+#: and a chance match merely keeps a set for the next order.
+SHORT_TOKEN = np.uint64((1 << 48) - 1)
+
+
 def _first_range(percent: int):
     share = np.uint64(int((1.05 - percent / 100) * 2 ** 64))  # a little more than any prefix takes
 
@@ -87,7 +92,7 @@ def _first_range(percent: int):
         tokens = np.concatenate([s[:k] for s, k in zip(sets, taken)]) if len(sets) else np.zeros(0, np.uint64)
         spare = (taken - _prefix(sizes, percent)).astype(np.int32)
         return [pa.array(np.repeat(np.array([_set_id(s) for s in sets], np.int64), taken)),
-                pa.array(np.repeat(spare, taken)), pa.array(tokens.view(np.int64))]
+                pa.array(np.repeat(spare, taken)), pa.array((tokens & SHORT_TOKEN).astype(np.int64))]
 
     return emit
 
