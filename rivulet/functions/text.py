@@ -72,5 +72,6 @@ def day_of(ts) -> Column:
 
 def utc_text(ts, fmt: str = "yyyy-MM-dd HH:mm:ss.SSS") -> Column:
     """Format a timestamp in UTC whatever the session time zone is."""
-    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
+    seconds = (F.unix_micros(_col(ts)).cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    wall = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
     return F.date_format(wall, fmt)

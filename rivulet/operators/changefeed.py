@@ -100,7 +100,7 @@ def apply_changes(table: DataFrame, changes: DataFrame, key: str = "sid", seq: s
     is_presence = F.col("op").isin(INSERT, INSERT_SELECTIVE, DELETE)
     scanned = running(events, seq, {"__last": ("last", F.col("op").isin(INSERT, INSERT_SELECTIVE),
                                                F.when(is_presence, F.col(seq)))},
-                      keys=[key], inclusive=False, block_width=block_width)
+                      keys=[key], inclusive=False, block_width=block_width, bounds_from=changes.select(seq))
     present_before = F.when(F.col("__last_at").isNotNull(), F.col("__last")).otherwise(F.col("__initial"))
     events = scanned.withColumn("present_before", present_before).drop("__last", "__last_at")
     events = events.withColumn("accepted", F.when(F.col("op").isin(INSERT, INSERT_SELECTIVE), ~F.col("present_before"))
@@ -147,7 +147,7 @@ def daily_report(table: DataFrame, changes: DataFrame, time_col: str = "changed_
     start_done = table.select(key, F.col(done_col).alias("__start_done"))
     ev = ev.join(start_done, key, "left")
     scanned = running(ev, seq, {"__lw": ("last", F.col(done_col), F.when(writes, F.col(seq)))},
-                      keys=[key], inclusive=False, block_width=block_width)
+                      keys=[key], inclusive=False, block_width=block_width, bounds_from=changes.select(seq))
     before_val = F.when(F.col("__lw_at").isNotNull(), F.col("__lw")).otherwise(F.col("__start_done"))
     after_val = F.when(writes, F.col(done_col)).otherwise(before_val)
     present_after = F.when(is_insert, F.lit(True)).when(ops == DELETE, F.lit(False)).otherwise(F.col("present_before"))

@@ -126,14 +126,12 @@ def delivery_delay(df: DataFrame, accuracy: int = 1000) -> DataFrame:
                       "max_delay")
 
 
-def level_trend(df: DataFrame, max_level: int = 1_000_000_000) -> DataFrame:
+def level_trend(df: DataFrame) -> DataFrame:
     """Per sensor and UTC day: healthy readings and the least-squares slope of level per hour.
 
-    Healthy means 0 <= vc < ``max_level`` (faults and overflowed counters left out). The
-    slope is null with fewer than two distinct times.
+    Healthy means vc >= 0 (faults left out). The slope is null with fewer than two distinct times.
     """
-    healthy = df.filter(F.col("id").isNotNull() & F.col("ts").isNotNull() & (F.col("vc") >= 0)
-                        & (F.col("vc") < max_level))
+    healthy = df.filter(F.col("id").isNotNull() & F.col("ts").isNotNull() & (F.col("vc") >= 0))
     agg = healthy.groupBy("id", day_of_epoch_seconds("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("n"),
         F.regr_slope(F.col("vc").cast("double"), F.col("ts").cast("double")).alias("slope"))

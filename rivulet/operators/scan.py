@@ -10,11 +10,11 @@ at scale. :func:`running` instead cuts the integer order column into contiguous
    (a table with one row per key and block);
 3. it joins that carry back on (key, block) and combines it with the in-block value.
 
-Without keys, the block width comes from the order column's span. With keys, one
-partially aggregated count per key finds the hot keys (more than ``HOT_ROWS`` rows); only
-those are cut into blocks, every other key is one block, so millions of small keys do not
-multiply into millions of tiny blocks. Because the order column is unique per key, a
-block of width ``w`` holds at most ``w`` rows of a key, whatever the skew. Only associative aggregates are supported: ``sum``,
+The block width follows from the order column's span and the number of rows, so that a
+block holds a bounded number of rows on average however the order column is scaled. All
+keys, null included, are cut at the same places: a key with a third of all rows is spread
+over as many tasks as it has blocks, and a small table is one block.
+Only associative aggregates are supported: ``sum``,
 ``max`` and ``min`` (``max`` of a struct whose first field is the order gives "the latest
 value so far").
 """
@@ -28,32 +28,26 @@ from pyspark.sql import functions as F
 
 _BLOCK = "__block"
 _KEY = "__key"
-_HOT = "__hot"
-_MAX_BLOCK_WIDTH = 1 << 22
-_MIN_BLOCK_WIDTH = 1 << 10
-# A key with more rows than this is split into blocks of this many order values; smaller
-# keys are scanned whole (one task sorts at most this many rows of a cold key).
-HOT_ROWS = 1 << 20
-# At most this many hot keys are split (the hottest first); the table of hot keys is
-# broadcast, so this bounds its size. A key beyond the cap is still correct, only unsplit.
-MAX_HOT_KEYS = 100_000
-
-
-def choose_block_width(df: DataFrame, order: str, target_blocks: int | None = None) -> tuple[int, int]:
-    """Pick (width, origin) so the order column splits into about ``target_blocks`` blocks.
-
-    Reads only the order column (min and max). Width is clamped so a block never holds
-    more than about four million rows, which keeps every in-block sort small.
+# Rows that a block holds on average, at most.
+BLOCK_ROWS = 1 << 20
+# Without keys a block is the only unit of parallel work, so smaller ones are worth a task.
+_LEAST_ROWS = 1 << 10
+
+
+def choose_block_width(df: DataFrame, order: str, block_rows: int = BLOCK_ROWS, spread: bool = True) -> tuple[int, int]:
+    """Pick (width, origin) so that a block of the order column holds about ``block_rows`` rows or fewer.
+
+    Reads only the order column (span and row count). ``spread`` asks for a few blocks per
+    core where there are rows enough.
     """
-    if target_blocks is None:
-        target_blocks = max(16, 4 * df.sparkSession.sparkContext.defaultParallelism)
-    row = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi")).first()
+    row = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(order).alias("n")).first()
     if row is None or row["lo"] is None:
         return 1, 0
+    blocks = -(-row["n"] // block_rows)
+    if spread:
+        blocks = max(blocks, min(4 * df.sparkSession.sparkContext.defaultParallelism, row["n"] // _LEAST_ROWS))
     span = int(row["hi"]) - int(row["lo"]) + 1
-    width = -(-span // target_blocks)
-    width = max(_MIN_BLOCK_WIDTH, min(_MAX_BLOCK_WIDTH, width))
-    return width, int(row["lo"])
+    return max(1, -(-span // max(blocks, 1))), int(row["lo"])
 
 
 def block_of(order: str, width: int, origin: int = 0) -> Column:
@@ -70,7 +64,7 @@ def running(
     block_width: int | None = None,
     block_origin: int | None = None,
     tiebreak: Sequence[str] = (),
-    hot_rows: int = HOT_ROWS,
+    block_rows: int = BLOCK_ROWS,
     bounds_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add running aggregates over ``order`` (per ``keys`` if given) to ``df``.
@@ -84,21 +78,15 @@ def running(
     earlier rows only"). Rows whose key is null are treated as their own key group.
     ``order`` must be an integer column; rows with equal ``order`` are ordered by the
     ``tiebreak`` columns, and (order, tiebreak) must be unique within a key for a
-    deterministic result. Equal order values always share a block. With keys, ``hot_rows``
-    is the row count above which a key is split (``block_width`` defaults to it; a given
-    ``block_width`` below it lowers the threshold to the width). ``bounds_from`` is a
+    deterministic result. Equal order values always share a block. ``block_width`` fixes the
+    order values per block; otherwise it follows from ``block_rows``. ``bounds_from`` is a
     cheaper DataFrame whose ``order`` column spans the same range (such as the raw table a
     filtered or aggregated ``df`` came from); the block width is measured on it instead of
     recomputing ``df``.
     """
     keys = list(keys)
-    if keys:
-        # An explicit width also lowers the threshold, so keys longer than a block are split.
-        hot_rows = hot_rows if block_width is None else min(hot_rows, block_width)
-        block_width = block_width or hot_rows or 1
-        origin = 0 if block_origin is None else block_origin
-    elif block_width is None:
-        block_width, origin = choose_block_width(df if bounds_from is None else bounds_from, order)
+    if block_width is None:
+        block_width, origin = choose_block_width(df if bounds_from is None else bounds_from, order, block_rows, spread=not keys)
     else:
         origin = 0 if block_origin is None else block_origin
     # One struct column carries the key: it partitions the window and joins the carry with
@@ -107,12 +95,7 @@ def running(
     part = [_KEY, _BLOCK] if keys else [_BLOCK]
     blocked = df.withColumn(_BLOCK, block_of(order, block_width, origin))
     if keys:
-        counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-        hot = (counts.filter(F.col("__n") > hot_rows).orderBy(F.col("__n").desc()).limit(MAX_HOT_KEYS)
-               .select(*keys, F.lit(True).alias(_HOT)))
-        blocked = blocked.join(F.broadcast(hot), keys, "left")
-        blocked = blocked.withColumn(_BLOCK, F.when(F.col(_HOT), F.col(_BLOCK)).otherwise(F.lit(0)).cast("long"))
-        blocked = blocked.drop(_HOT).withColumn(_KEY, F.struct(*[F.col(k) for k in keys]))
+        blocked = blocked.withColumn(_KEY, F.struct(*[F.col(k) for k in keys]))
     pairs = {n: spec for n, spec in aggs.items() if spec[0] in ("last", "first")}
     plain = {n: spec for n, spec in aggs.items() if spec[0] not in ("last", "first")}
     value_cols = {f"__v_{name}": spec[1] for name, spec in aggs.items()}

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rivulet.operators.scan import running
 from rivulet.operators.transforms import tokenize
 
 
@@ -25,6 +26,13 @@ def word_count(lines: DataFrame, line: str = "value", skip_empty: bool = False)
     return t.groupBy(F.col("token").alias("word")).agg(F.count(F.lit(1)).alias("count"))
 
 
+def running_word_counts(lines: DataFrame, line: str = "value") -> DataFrame:
+    """``seq, pos, word, count``: at every token, how often it has occurred so far, itself included."""
+    counted = running(tokens(lines, line), "seq", {"count": ("sum", F.lit(1).cast("long"))}, keys=["token"],
+                      tiebreak=["pos"], bounds_from=lines.select("seq"))
+    return counted.select("seq", "pos", F.col("token").alias("word"), "count")
+
+
 def top_words(lines: DataFrame, k: int = 100, line: str = "value") -> DataFrame:
     """The ``k`` most frequent non-empty tokens, ties by token in code-point order.
 

@@ -190,6 +190,14 @@ def interval_join_with_late_sides(spark: SparkSession, folder: str) -> DataFrame
     return interval_join_with_late(_readings(spark, folder), adjustments).pairs
 
 
+def interval_join_late_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings (side ``left``) and adjustments (``right``) that the interval join set aside as late."""
+    joined = interval_join_with_late(_readings(spark, folder), read_table(spark, folder, "adjustments"))
+    nothing = F.lit(None).cast("int")
+    left = joined.late_left.select(F.lit("left").alias("side"), "seq", "id", "ts", "vc", nothing.alias("v"))
+    return left.unionByName(joined.late_right.select(F.lit("right").alias("side"), "seq", "id", "ts", nothing.alias("vc"), "v"))
+
+
 def adjustment_effect(spark: SparkSession, folder: str) -> DataFrame:
     """For each valve adjustment, the level just before and the first level after it."""
     adjustments = read_table(spark, folder, "adjustments")

@@ -247,5 +247,5 @@ FROM t WHERE id IS NULL OR ts IS NULL OR vc IS NULL OR vc < 0 OR clean_id = ''
 SENSOR_LEVEL_TREND_SQL = """
 SELECT id, CAST(to_timestamp(ts) AS DATE) AS day, count(*) AS n,
        regr_slope(vc::DOUBLE, ts::DOUBLE) * 3600 AS slope_per_hour
-FROM readings WHERE id IS NOT NULL AND ts IS NOT NULL AND vc >= 0 AND vc < 1000000000 GROUP BY 1, 2
+FROM readings WHERE id IS NOT NULL AND ts IS NOT NULL AND vc >= 0 GROUP BY 1, 2
 """

@@ -27,6 +27,11 @@ def word_count(spark: SparkSession, folder: str) -> DataFrame:
     return textfeed.word_count(_lines(spark, folder))
 
 
+def running_word_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The count of each token so far at every place where it occurs, as the stream shows it."""
+    return textfeed.running_word_counts(_lines(spark, folder))
+
+
 def top_words(spark: SparkSession, folder: str) -> DataFrame:
     """The hundred most frequent non-empty tokens with their counts."""
     return textfeed.top_words(_lines(spark, folder), k=100)

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rivulet.operators.scan import running
+from rivulet.operators.lookup import spread_lookup
+from rivulet.operators.scan import block_of, choose_block_width, running
 
 
 def _frame(spark, n=500, keys=("a", "b", None, "c")):
@@ -36,11 +37,11 @@ def test_global_running_max_and_sum_match_window(spark):
         pd.testing.assert_series_equal(got["sm"], exp["sm"], check_dtype=False)
 
 
-@pytest.mark.parametrize("width,hot_rows", [(3, 0), (50, 0), (7, 100), (None, 1 << 20)])
-def test_keyed_running_sum_matches_window_with_null_key(spark, width, hot_rows):
+@pytest.mark.parametrize("width,block_rows", [(3, 1), (50, 1), (7, 100), (None, 40), (None, 1 << 20)])
+def test_keyed_running_sum_matches_window_with_null_key(spark, width, block_rows):
     df = _frame(spark)
     got = running(df, "seq", {"sm": ("sum", F.col("v")), "last": ("max", F.struct("seq", "v"))},
-                  keys=["k"], block_width=width, hot_rows=hot_rows).orderBy("seq").toPandas()
+                  keys=["k"], block_width=width, block_rows=block_rows).orderBy("seq").toPandas()
     w = Window.partitionBy("k").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
     exp = df.select("seq", F.sum("v").over(w).alias("sm"),
                     F.max(F.struct("seq", "v")).over(w).alias("last")).orderBy("seq").toPandas()
@@ -55,8 +56,8 @@ def test_automatic_width(spark):
     pd.testing.assert_series_equal(got["mx"], exp["mx"], check_dtype=False)
 
 
-@pytest.mark.parametrize("width,hot_rows", [(5, 0), (None, 1 << 20)])
-def test_last_and_first_keep_written_nulls(spark, width, hot_rows):
+@pytest.mark.parametrize("width,block_rows", [(5, 1), (None, 30), (None, 1 << 20)])
+def test_last_and_first_keep_written_nulls(spark, width, block_rows):
     rnd = random.Random(11)
     rows, seq = [], 0
     for _ in range(300):
@@ -66,7 +67,7 @@ def test_last_and_first_keep_written_nulls(spark, width, hot_rows):
     df = spark.createDataFrame(rows, "seq long, k string, writes boolean, v int")
     got = running(df, "seq", {"lw": ("last", F.col("v"), F.when(F.col("writes"), F.col("seq"))),
                               "fw": ("first", F.col("v"), F.when(F.col("writes"), F.col("seq")))},
-                  keys=["k"], inclusive=False, block_width=width, hot_rows=hot_rows).orderBy("seq").collect()
+                  keys=["k"], inclusive=False, block_width=width, block_rows=block_rows).orderBy("seq").collect()
     state = {}
     for r, (seq_, k, writes, v) in zip(got, rows):
         last, first = state.get(k, (None, None))
@@ -74,3 +75,26 @@ def test_last_and_first_keep_written_nulls(spark, width, hot_rows):
         assert (r.fw_at, r.fw) == ((first[0], first[1]) if first else (None, None))
         if writes:
             state[k] = ((seq_, v), first or (seq_, v))
+
+
+def test_blocks_follow_rows_not_the_span(spark):
+    for scale in (1, 1_000_000):  # the same rows in seconds and in microseconds
+        df = spark.range(1000).select((F.col("id") * scale).alias("at"))
+        width, origin = choose_block_width(df, "at", block_rows=100, spread=False)
+        assert df.select(block_of("at", width, origin)).distinct().count() == 10
+
+
+def test_hot_and_null_keys_are_cut_without_limit_or_forced_broadcast(spark):
+    df = _frame(spark)
+    plan = running(df, "seq", {"sm": ("sum", F.col("v"))}, keys=["k"], block_rows=20)._jdf.queryExecution().logical().toString()
+    assert "Limit" not in plan and "Hint" not in plan
+
+
+def test_a_busy_key_is_looked_up_by_several_tasks(spark):
+    rows = spark.range(2000).select(F.col("id").alias("seq"), F.when(F.col("id") % 50 == 0, None).when(F.col("id") % 9 == 0, "b").otherwise("a").alias("k"))
+    table = spark.createDataFrame([("a", 1), (None, 2)], "k string, found int")
+    joined = spread_lookup(rows, table, ["k"], "seq")
+    assert {(r["k"], r["found"]) for r in joined.distinct().collect()} == {("a", 1), ("b", None), (None, 2)}
+    assert joined.count() == 2000
+    dealt = rows.repartition(8, F.pmod(F.xxhash64("seq"), F.lit(32)), "k").filter("k = 'a'").select(F.spark_partition_id()).distinct()
+    assert dealt.count() > 4
