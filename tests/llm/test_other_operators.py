@@ -36,6 +36,13 @@ def test_a_template_that_rewrites_history_is_detected():
     assert chat.format_turns(TURNS, only_last) == (only_last(TURNS), None, None)
 
 
+def test_a_template_that_counts_turns_is_rendered_in_full():
+    numbered = lambda turns: "".join(f"{i}: {text}\n" for i, (_, text) in enumerate(turns))
+    formatted = chat.format_turns(TURNS, numbered)
+    assert formatted.text == numbered(TURNS)
+    assert [formatted.text[a:b] for a, b in formatted.loss] == [" </turn> #\\ a", ""]
+
+
 def test_conversations_with_gaps(spark):
     rows = [(1, 1, "assistant", None), (1, 0, "user", "x"), (None, 0, None, "y"), (2, None, "user", "z"), (2, None, "user", "a")]
     got = chat.format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
