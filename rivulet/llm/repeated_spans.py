@@ -83,7 +83,8 @@ def _merged(found: dict[str, np.ndarray]) -> tuple[np.ndarray, pa.Array]:
     again = np.diff(np.append(np.flatnonzero(group), len(order))) - 1
     offsets = np.append(0, np.cumsum(again)).astype(np.int32)
     more = pa.ListArray.from_arrays(pa.array(offsets), pa.array(found["start"][order[~group]].astype(np.int32)), mask=pa.array(again == 0))
-    return order[group], more
+    in_place = np.argsort(order[group])  # rows of one text stay together, which packs well
+    return order[group][in_place], more.take(pa.array(in_place))
 
 
 def repeated_spans(docs: DataFrame, window: int = 13) -> DataFrame:
