@@ -12,9 +12,9 @@ sees (is the row there, what are its values) is a prefix over that key's earlier
 * a null key on insert takes ``hi + 1`` where ``hi`` is the greatest key seen so far. With
   ``c`` the number of numbered inserts so far and ``v`` the explicit insert keys,
   ``hi = c + max(base, max(v_j - c_j))`` over earlier explicit inserts ``j``, so two global
-  running aggregates give every number.
+  running aggregates give every number (:func:`number_inserts` takes both in one pass).
 
-All prefixes go through :func:`rivulet.operators.scan.running` (blocks of ``seq``), and the
+The prefixes per key go through :func:`rivulet.operators.scan.running` (blocks of ``seq``), and the
 final values through ``groupBy(key)`` with ``max(struct(seq, value))``, so a key changed a
 million times is still spread over many tasks.
 """
@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import day_of
-from rivulet.operators.scan import choose_block_width, running
+from rivulet.operators.scan import block_of, choose_block_width, running
 
 INSERT, INSERT_SELECTIVE, UPDATE, UPDATE_SELECTIVE, DELETE = (
     "insert", "insert_selective", "update", "update_selective", "delete")
@@ -42,31 +42,68 @@ class Applied(NamedTuple):
     high_key: DataFrame      # one row ``hi``: the greatest key seen, for numbering later inserts
 
 
+class Replayed(NamedTuple):
+    events: DataFrame        # valid changes, as above
+    malformed: DataFrame     # changes with an unknown op or without a key they need
+    inserts: DataFrame       # valid inserts as numbered by ``number_inserts``
+
+
 def _reason(key: str) -> Column:
     op = F.col("op")
     return (F.when(op.isNull() | ~op.isin(*OPS), F.lit("unknown op"))
             .when(op.isin(UPDATE, UPDATE_SELECTIVE, DELETE) & F.col(key).isNull(), F.lit("missing key")))
 
 
-def number_inserts(changes: DataFrame, key: str, seq: str, base: Column,
-                   block_width: int | None = None, bounds_from: DataFrame | None = None) -> DataFrame:
+def number_inserts(inserts: DataFrame, key: str, seq: str, base: Column, block_width: int, block_origin: int = 0) -> DataFrame:
     """Give every insert a key: its own, or the next number after the greatest key so far.
 
-    ``changes`` holds valid inserts only; ``base`` is a scalar Column with the starting
-    table's greatest key (or a carried high-water mark).
+    ``base`` is the greatest key of the starting table (or a carried high-water mark). Adds
+    ``auto_key`` and ``__c``, the numbered inserts up to the row. Every block of ``seq``
+    counts on its own and then takes over the totals of the blocks before it.
+    """
+    in_block = Window.partitionBy("__block").orderBy(seq)
+    upto = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = in_block.rowsBetween(Window.unboundedPreceding, -1)
+    local = (inserts.withColumns({"__block": block_of(seq, block_width, block_origin), "auto_key": F.col(key).isNull()})
+             .withColumn("__n", F.count(F.when(F.col("auto_key"), 1)).over(upto))
+             .withColumn("__lead", F.col(key) - F.col("__n"))
+             .withColumn("__most", F.max("__lead").over(before)))
+    # One row per block from here on.
+    earlier = Window.orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (local.groupBy("__block").agg(F.max("__n").alias("__n"), F.max("__lead").alias("__lead"))
+             .withColumn("__sum", F.coalesce(F.sum("__n").over(earlier), F.lit(0)))
+             .select("__block", "__sum", F.max(F.col("__lead") - F.col("__sum")).over(earlier).alias("__top")))
+    number = F.col("__c") + F.greatest(base, "__top", F.col("__most") - F.col("__sum"))
+    return (local.join(carry, "__block").withColumn("__c", F.col("__sum") + F.col("__n"))
+            .withColumn(key, F.coalesce(F.col(key), number)).drop("__block", "__n", "__lead", "__most", "__sum", "__top"))
+
+
+def replay(table: DataFrame, changes: DataFrame, key: str, seq: str, columns: Sequence[str], base: Column,
+           block_width: int | None = None, beside: Sequence[str] = (), starting: Sequence[str] = ()) -> Replayed:
+    """Find what every change of the feed meets: its key, and whether that key is present.
+
+    ``beside`` names further columns of ``changes`` to carry along, ``starting`` columns of
+    ``table`` whose first value comes with each change as ``start_<column>``.
     """
-    auto = F.col(key).isNull()
-    if block_width is None:
-        # Measure the blocks once, on the cheapest input that spans the feed's seq range.
-        block_width, origin = choose_block_width(changes if bounds_from is None else bounds_from, seq)
-    else:
-        origin = 0
-    counted = running(changes, seq, {"__c": ("sum", F.when(auto, F.lit(1)).otherwise(F.lit(0)).cast("long"))},
-                      inclusive=True, block_width=block_width, block_origin=origin)
-    spread = running(counted, seq, {"__m": ("max", F.when(F.col(key).isNotNull(), F.col(key) - F.col("__c")))},
-                     inclusive=False, block_width=block_width, block_origin=origin)
-    number = F.col("__c") + F.greatest(F.coalesce(base, F.lit(0)), F.coalesce(F.col("__m"), F.coalesce(base, F.lit(0))))
-    return spread.withColumns({"auto_key": auto, key: F.coalesce(F.col(key), number)}).drop("__m")
+    feed = changes.select(seq, "op", key, *columns, *beside).withColumn("reason", _reason(key))
+    valid = feed.filter(F.col("reason").isNull()).drop("reason")
+    is_insert = F.col("op").isin(INSERT, INSERT_SELECTIVE)
+    width, origin = (block_width, 0) if block_width else choose_block_width(changes, seq)
+    inserts = number_inserts(valid.filter(is_insert), key, seq, base, width, origin)
+    events = inserts.drop("__c").unionByName(valid.filter(~is_insert).withColumn("auto_key", F.lit(False)))
+
+    start = table.select(key, F.lit(True).alias("__initial"), *[F.col(c).alias(f"start_{c}") for c in starting])
+    scanned = running(events.join(start, key, "left"), seq,
+                      {"__last": ("last", is_insert, F.when(F.col("op").isin(INSERT, INSERT_SELECTIVE, DELETE), F.col(seq)))},
+                      keys=[key], inclusive=False, block_width=block_width, bounds_from=changes.select(seq))
+    present = F.when(F.col("__last_at").isNotNull(), F.col("__last")).otherwise(F.col("__initial").isNotNull())
+    events = (scanned.withColumn("present_before", present).drop("__last", "__last_at", "__initial")
+              .withColumn("accepted", is_insert != F.col("present_before")))
+    return Replayed(events, feed.filter(F.col("reason").isNotNull()), inserts)
+
+
+def _greatest_key(table: DataFrame, key: str) -> Column:
+    return table.agg(F.coalesce(F.max(key), F.lit(0)).alias("m")).scalar()
 
 
 def apply_changes(table: DataFrame, changes: DataFrame, key: str = "sid", seq: str = "seq",
@@ -79,38 +116,17 @@ def apply_changes(table: DataFrame, changes: DataFrame, key: str = "sid", seq: s
     present at that point. Updates and deletes of absent keys change nothing.
     """
     columns = list(columns)
-    feed = changes.select(seq, "op", key, *columns).withColumn("reason", _reason(key))
-    bad = feed.filter(F.col("reason").isNotNull())
-    valid = feed.filter(F.col("reason").isNull()).drop("reason")
-
-    if base_key is None:
-        base_key = table.agg(F.max(key).alias("m")).scalar()
-    is_insert = F.col("op").isin(INSERT, INSERT_SELECTIVE)
-    inserts = number_inserts(valid.filter(is_insert), key, seq, base_key, block_width,
-                             bounds_from=changes.select(seq))
+    base = _greatest_key(table, key) if base_key is None else base_key
+    events, malformed, inserts = replay(table, changes, key, seq, columns, base, block_width)
     hi = inserts.agg(F.max("__c").alias("c"), F.max(F.when(~F.col("auto_key"), F.col(key) - F.col("__c"))).alias("m"))
-    high_key = hi.select((F.coalesce(F.col("c"), F.lit(0))
-                          + F.greatest(F.coalesce(base_key, F.lit(0)), F.coalesce(F.col("m"), F.coalesce(base_key, F.lit(0))))
-                          ).alias("hi"))
-    others = valid.filter(~is_insert).withColumn("auto_key", F.lit(False))
-    events = inserts.drop("__c").unionByName(others)
-
-    start = table.select(key).withColumn("__initial", F.lit(True))
-    events = events.join(start, key, "left").withColumn("__initial", F.coalesce(F.col("__initial"), F.lit(False)))
-    is_presence = F.col("op").isin(INSERT, INSERT_SELECTIVE, DELETE)
-    scanned = running(events, seq, {"__last": ("last", F.col("op").isin(INSERT, INSERT_SELECTIVE),
-                                               F.when(is_presence, F.col(seq)))},
-                      keys=[key], inclusive=False, block_width=block_width, bounds_from=changes.select(seq))
-    present_before = F.when(F.col("__last_at").isNotNull(), F.col("__last")).otherwise(F.col("__initial"))
-    events = scanned.withColumn("present_before", present_before).drop("__last", "__last_at")
-    events = events.withColumn("accepted", F.when(F.col("op").isin(INSERT, INSERT_SELECTIVE), ~F.col("present_before"))
-                               .otherwise(F.col("present_before")))
+    high_key = hi.select((F.coalesce(F.col("c"), F.lit(0)) + F.greatest(base, "m")).alias("hi"))
 
-    rejected_inserts = events.filter(F.col("op").isin(INSERT, INSERT_SELECTIVE) & ~F.col("accepted")) \
-        .select(seq, "op", key, *columns).withColumn("reason", F.lit("key exists"))
-    rejects = bad.unionByName(rejected_inserts).select(seq, "reason", "op", key, *columns)
+    is_insert = F.col("op").isin(INSERT, INSERT_SELECTIVE)
+    taken = events.filter(is_insert & ~F.col("accepted")).withColumn("reason", F.lit("key exists"))
+    rejects = malformed.select(seq, "reason", "op", key, *columns).unionByName(taken.select(seq, "reason", "op", key, *columns))
 
-    writes_all = (F.col("op").isin(INSERT, INSERT_SELECTIVE) & F.col("accepted")) | (F.col("op") == UPDATE)
+    writes_all = (is_insert & F.col("accepted")) | (F.col("op") == UPDATE)
+    is_presence = is_insert | (F.col("op") == DELETE)
     aggs = [F.max(F.when(is_presence, F.struct(F.col(seq), (F.col("op") != DELETE).alias("p")))).alias("__presence")]
     for c in columns:
         writes = writes_all | ((F.col("op") == UPDATE_SELECTIVE) & F.col(c).isNotNull())
@@ -129,8 +145,7 @@ def affected_per_op(events: DataFrame) -> DataFrame:
 
 
 def daily_report(table: DataFrame, changes: DataFrame, time_col: str = "changed_at", key: str = "sid",
-                 seq: str = "seq", columns: Sequence[str] = ("uid", "title", "completed"),
-                 done_col: str = "completed", block_width: int | None = None) -> DataFrame:
+                 seq: str = "seq", done_col: str = "completed", block_width: int | None = None) -> DataFrame:
     """Size and completion of the table after each UTC day of changes, in one pass.
 
     Every change moves the row count by (present after - present before) and the count of
@@ -138,41 +153,28 @@ def daily_report(table: DataFrame, changes: DataFrame, time_col: str = "changed_
     done column before and after a change is the latest earlier writer's, again a keyed
     running aggregate; per-day sums of the moves then accumulate over the (few) days.
     """
-    applied = apply_changes(table, changes, key, seq, columns, block_width=block_width)
-    ev = applied.events
+    dated = changes.withColumn("day", day_of(time_col))
+    events, malformed, _ = replay(table, dated, key, seq, [done_col], _greatest_key(table, key), block_width,
+                                  beside=["day"], starting=[done_col])
     ops = F.col("op")
     is_insert = ops.isin(INSERT, INSERT_SELECTIVE)
     writes = ((is_insert & F.col("accepted")) | (ops == UPDATE)
               | ((ops == UPDATE_SELECTIVE) & F.col(done_col).isNotNull()))
-    start_done = table.select(key, F.col(done_col).alias("__start_done"))
-    ev = ev.join(start_done, key, "left")
-    scanned = running(ev, seq, {"__lw": ("last", F.col(done_col), F.when(writes, F.col(seq)))},
+    scanned = running(events, seq, {"__lw": ("last", F.col(done_col), F.when(writes, F.col(seq)))},
                       keys=[key], inclusive=False, block_width=block_width, bounds_from=changes.select(seq))
-    before_val = F.when(F.col("__lw_at").isNotNull(), F.col("__lw")).otherwise(F.col("__start_done"))
+    before_val = F.when(F.col("__lw_at").isNotNull(), F.col("__lw")).otherwise(F.col(f"start_{done_col}"))
     after_val = F.when(writes, F.col(done_col)).otherwise(before_val)
     present_after = F.when(is_insert, F.lit(True)).when(ops == DELETE, F.lit(False)).otherwise(F.col("present_before"))
     done_before = F.col("present_before") & F.coalesce(before_val == 1, F.lit(False))
     done_after = present_after & F.coalesce(after_val == 1, F.lit(False))
     moves = scanned.select(
-        seq,
-        (present_after.cast("int") - F.col("present_before").cast("int")).alias("d_items"),
-        (done_after.cast("int") - done_before.cast("int")).alias("d_done"))
-    day_of_seq = changes.select(seq, day_of(time_col).alias("day"))
-    per_day_moves = moves.join(day_of_seq, seq).groupBy("day").agg(
-        F.sum("d_items").alias("d_items"), F.sum("d_done").alias("d_done"))
-    per_day_rejects = applied.rejects.join(day_of_seq, seq).groupBy("day").agg(F.count(F.lit(1)).alias("rejected"))
-    days = day_of_seq.select("day").distinct()
-    start = table.agg(F.count(F.lit(1)).alias("n0"), F.count(F.when(F.col(done_col) == 1, 1)).alias("d0"))
-    per_day = days.join(per_day_moves, "day", "left").join(per_day_rejects, "day", "left")
+        "day",
+        (present_after.cast("int") - F.col("present_before").cast("int")).alias("items"),
+        (done_after.cast("int") - done_before.cast("int")).alias("done"),
+        (is_insert & ~F.col("accepted")).cast("int").alias("rejected"))
+    unread = malformed.select("day", F.lit(0).alias("items"), F.lit(0).alias("done"), F.lit(1).alias("rejected"))
+    per_day = moves.unionByName(unread).groupBy("day").agg(*[F.sum(c).alias(c) for c in ("items", "done", "rejected")])
+    start = table.agg(F.struct(F.count(F.lit(1)).alias("items"), F.count(F.when(F.col(done_col) == 1, 1)).alias("done"))).scalar()
     # One row per calendar day with changes: a small table, so one ordered window is fine.
     upto = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    return per_day.select(
-        "day",
-        F.sum(F.coalesce(F.col("d_items"), F.lit(0))).over(upto).alias("__items"),
-        F.sum(F.coalesce(F.col("d_done"), F.lit(0))).over(upto).alias("__done"),
-        F.coalesce(F.col("rejected"), F.lit(0)).cast("long").alias("rejected"),
-    ).select(
-        "day",
-        (F.col("__items") + start.select("n0").scalar()).cast("long").alias("items"),
-        (F.col("__done") + start.select("d0").scalar()).cast("long").alias("done"),
-        "rejected")
+    return per_day.select("day", *[(F.sum(c).over(upto) + start[c]).alias(c) for c in ("items", "done")], "rejected")
