@@ -22,6 +22,14 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def any_case(c) -> Column:
+    """The column with letter case ignored by whichever predicate it is given to.
+
+    Such a predicate is not pushed into the scan, which compares exact values.
+    """
+    return F.collate(_col(c), "UTF8_LCASE")
+
+
 def _check(value, what: str):
     if value is None:
         raise ValueError(f"value for {what} cannot be null")

@@ -50,6 +50,17 @@ def test_criteria_cases(items):
         C.in_list("uid", [1, None])
 
 
+def test_criteria_can_ignore_letter_case(spark):
+    df = spark.createDataFrame([(1, "Milk"), (2, "MILK"), (3, "silk"), (4, None)], "sid long, title string")
+    title = C.any_case("title")
+    assert _sids(C.select_where(df, [[C.eq(title, "milk")]])) == [1, 2]
+    assert _sids(C.select_where(df, [[C.ne(title, "milk")]])) == [3]
+    assert _sids(C.select_where(df, [[C.in_list(title, ["mIlK", "x"])]])) == [1, 2]
+    assert _sids(C.select_where(df, [[C.like(title, "m%K")]])) == [1, 2]
+    assert _sids(C.select_where(df, [[C.between(title, "MA", "mz")]])) == [1, 2]
+    assert _sids(C.select_where(df, [[C.eq("title", "milk")]])) == []
+
+
 def test_update_and_delete_cases(spark, items):
     ch = spark.createDataFrame([(0, 1, None, "x", None)], "seq long, sid long, uid long, title string, completed int")
     full = {r.sid: tuple(r) for r in mutations.update_by_key(items, ch, "sid").table.collect()}
