@@ -64,7 +64,7 @@ def registrations(spark: SparkSession, folder: str, out: str) -> None:
 def request_service(spark: SparkSession, folder: str, out: str) -> None:
     """``out/answers`` (with envelopes), ``out/accounts`` (next accounts table) and ``out/rejects``."""
     served = A.request_service(read_table(spark, folder, "requests"), read_table(spark, folder, "accounts"))
-    write_snapshot(served.answers.join(A.answer_envelopes(served.answers), "seq"), f"{out}/answers")
+    write_snapshot(A.answer_envelopes(served.answers), f"{out}/answers")
     write_snapshot(served.accounts, f"{out}/accounts")
     write_quarantine(served.rejects, f"{out}/rejects")
 

@@ -16,17 +16,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rivulet.operators import accounts as A
-from rivulet.streaming.batches import read_batch, write_batch
+from rivulet.streaming.batches import previous_batch, write_batch
 
 
 def start_service(spark: SparkSession, start_accounts: str, requests: DataFrame, out_path: str, checkpoint: str,
                   trigger: dict | None = None) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        prev = read_batch(spark, f"{out_path}/accounts", batch_id - 1)
+        prev = previous_batch(spark, f"{out_path}/accounts", batch_id)
         accounts = prev if prev is not None else spark.read.parquet(start_accounts)
         served = A.request_service(batch, accounts)
-        answers = served.answers
-        write_batch(answers.join(A.answer_envelopes(answers), "seq"), f"{out_path}/answers", batch_id)
+        write_batch(A.answer_envelopes(served.answers), f"{out_path}/answers", batch_id)
         write_batch(served.rejects, f"{out_path}/rejects", batch_id)
         write_batch(served.accounts, f"{out_path}/accounts", batch_id)
 

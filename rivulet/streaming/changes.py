@@ -8,16 +8,18 @@ write goes to a new attempt folder, which is read only once it is recorded.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from rivulet.functions.text import day_of
 from rivulet.operators.changefeed import Applied, apply_changes
-from rivulet.streaming.batches import last_batch, read_batch, write_batch
+from rivulet.streaming.batches import last_batch, previous_batch, read_batch, read_log, write_batch
+
+PROGRESS_SCHEMA = "day date, hi long, attempt string"
 
 
 def _step(table: DataFrame, changes: DataFrame, hi: int | None, key: str, columns) -> Applied:
@@ -34,9 +36,9 @@ def start(spark: SparkSession, start_table: str, changes: DataFrame, out_path: s
     high-water mark under ``out_path/state/batch=n``.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        prev = read_batch(spark, f"{out_path}/snapshot", batch_id - 1)
+        prev = previous_batch(spark, f"{out_path}/snapshot", batch_id)
         table = prev if prev is not None else spark.read.parquet(start_table)
-        state = read_batch(spark, f"{out_path}/state", batch_id - 1)
+        state = previous_batch(spark, f"{out_path}/state", batch_id)
         hi = state.first()["hi"] if state is not None else None
         applied = _step(table, batch, hi, key, columns)
         write_batch(applied.snapshot, f"{out_path}/snapshot", batch_id)
@@ -64,8 +66,7 @@ def write_daily_snapshots(spark: SparkSession, table: DataFrame, changes: DataFr
     row per calendar day) and is the only thing brought to the driver. Returns the per-day
     report (day, items, done, rejected) read from the recorded snapshots.
     """
-    day_col = day_of(time_col)
-    days = [r["day"] for r in changes.select(day_col.alias("day")).distinct().orderBy("day").collect()]
+    days = [r["day"] for r in changes.select(day_of(time_col).alias("day")).distinct().orderBy("day").collect()]
     done = _progress(spark, out_path)
     table_now = table
     hi = None
@@ -75,13 +76,15 @@ def write_daily_snapshots(spark: SparkSession, table: DataFrame, changes: DataFr
             table_now = spark.read.parquet(_day_path(out_path, "snapshots", day, attempt))
             continue
         attempt = uuid.uuid4().hex
-        todays = changes.filter(day_col == F.lit(day))
+        begin = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
+        # A range of the time column itself, which the scan can use to skip other days.
+        todays = changes.filter((F.col(time_col) >= F.lit(begin)) & (F.col(time_col) < F.lit(begin + dt.timedelta(days=1))))
         applied = _step(table_now, todays, hi, key, columns)
         snap_path = _day_path(out_path, "snapshots", day, attempt)
         applied.snapshot.write.mode("errorifexists").parquet(snap_path)
         applied.rejects.write.mode("errorifexists").parquet(_day_path(out_path, "rejects", day, attempt))
         hi = applied.high_key.first()["hi"]
-        spark.createDataFrame([(day, hi, attempt)], "day date, hi long, attempt string") \
+        spark.createDataFrame([(day, hi, attempt)], PROGRESS_SCHEMA) \
             .write.mode("append").parquet(f"{out_path}/progress")
         done[day] = (hi, attempt)
         table_now = spark.read.parquet(snap_path)
@@ -94,11 +97,8 @@ def _day_path(out_path: str, kind: str, day, attempt: str) -> str:
 
 def _progress(spark: SparkSession, out_path: str) -> dict:
     """Recorded days: day -> (high-water mark, attempt)."""
-    try:
-        rows = spark.read.parquet(f"{out_path}/progress").groupBy("day").agg(
-            F.min(F.struct("attempt", "hi")).alias("p")).collect()
-    except AnalysisException:
-        return {}
+    rows = read_log(spark, f"{out_path}/progress", PROGRESS_SCHEMA).groupBy("day").agg(
+        F.min(F.struct("attempt", "hi")).alias("p")).collect()
     return {r["day"]: (r["p"]["hi"], r["p"]["attempt"]) for r in rows}
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rivulet.operators.joins import interval_pairs
 from rivulet.operators.scan import running
-from rivulet.streaming.batches import read_batch, write_batch
+from rivulet.streaming.batches import previous_batch, write_batch
 
 
 def unbounded_join(accounts: DataFrame, items: DataFrame, key: str = "uid") -> DataFrame:
@@ -81,8 +81,8 @@ def start_interval_join(spark, merged: DataFrame, out_path: str, checkpoint: str
                         delay: int = 3, trigger: dict | None = None):
     """Run the interval join over a merged stream; writes pairs, late rows, buffer and maxima per batch."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        buffer = read_batch(spark, f"{out_path}/buffer", batch_id - 1)
-        prev = read_batch(spark, f"{out_path}/max", batch_id - 1)
+        buffer = previous_batch(spark, f"{out_path}/buffer", batch_id)
+        prev = previous_batch(spark, f"{out_path}/max", batch_id)
         lmax = prev.first()["l"] if prev is not None else None
         rmax = prev.first()["r"] if prev is not None else None
         pairs, late, kept, new_l, new_r = interval_step(spark, batch, buffer, lmax, rmax, lower, upper, delay)

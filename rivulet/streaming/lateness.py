@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rivulet.operators.lateness import as_timestamp, classify
-from rivulet.streaming.batches import read_batch, write_batch
+from rivulet.streaming.batches import previous_batch, write_batch
 
 
 def start(readings: DataFrame, out_path: str, state_path: str, checkpoint: str, size: int = 10, delay: int = 3,
@@ -23,7 +23,7 @@ def start(readings: DataFrame, out_path: str, state_path: str, checkpoint: str,
     """Classify a stream of readings; batch ``n``'s rows go to ``out_path/batch=n``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prev = read_batch(spark, state_path, batch_id - 1)
+        prev = previous_batch(spark, state_path, batch_id)
         seed = prev.first()["max_ts"] if prev is not None else None
         classed = classify(batch.select("seq", "ts"), size, delay, lateness, seed=seed)
         out = classed.select("seq", as_timestamp(F.col("window_start")).alias("window_start"), "class")

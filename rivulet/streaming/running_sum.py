@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 OUTPUT_SCHEMA = "seq long, id string, ts long, vc long"
@@ -28,17 +29,14 @@ def _advance(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> I
     head = rows.iloc[0]
     if first_seq is None or head["seq"] < first_seq:
         first_seq = int(head["seq"])
-        first_ts = None if pd.isna(head["ts"]) else int(head["ts"])
-    vc = pd.to_numeric(rows["vc"], errors="coerce")
-    running = vc.fillna(0).astype("int64").cumsum() + int(total)
-    seen = vc.notna().cumsum() > 0
-    if has_total:
-        seen[:] = True
+        first_ts = int(head["ts"]) if head["has_ts"] else None
+    running = rows["vc"].cumsum() + int(total)
+    seen = rows["has_vc"].cummax() | has_total
     out = pd.DataFrame({
-        "seq": rows["seq"].astype("int64").values,
+        "seq": rows["seq"].values,
         "id": rows["id"].values,
         "ts": pd.array([first_ts] * len(rows), dtype="Int64"),
-        "vc": pd.array(running.where(seen, None).tolist(), dtype="Int64"),
+        "vc": pd.arrays.IntegerArray(running.to_numpy(), ~seen.to_numpy(dtype=bool)),
     })
     state.update((first_seq, first_ts, int(running.iloc[-1]), bool(seen.iloc[-1])))
     yield out
@@ -46,6 +44,9 @@ def _advance(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> I
 
 def running_sum(readings: DataFrame) -> DataFrame:
     """Per reading with a non-null id: ``seq, id, ts`` (of the key's first row) and the sum so far."""
-    keyed = readings.filter(readings["id"].isNotNull()).select("seq", "id", "ts", "vc")
+    # Nulls travel as flags: pandas would turn a column with nulls into floats, which lose digits.
+    whole = [F.coalesce(F.col(c).cast("long"), F.lit(0)).alias(c) for c in ("ts", "vc")]
+    keyed = readings.filter(readings["id"].isNotNull()).select(
+        "seq", "id", *whole, F.col("ts").isNotNull().alias("has_ts"), F.col("vc").isNotNull().alias("has_vc"))
     return keyed.groupBy("id").applyInPandasWithState(
         _advance, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rivulet.operators.lateness import LATE, ON_TIME, REFIRE, as_timestamp, classify
-from rivulet.streaming.batches import last_batch, read_all_batches, read_batch, write_batch
+from rivulet.streaming.batches import last_batch, previous_batch, read_all_batches, read_batch, write_batch
 
 STATE_SCHEMA = ("window_start long, n0 long, s0 long, c0 long, refires long, s1 long, c1 long, "
                 "first_emitted boolean")
@@ -99,8 +99,8 @@ def start(spark: SparkSession, readings: DataFrame, out_path: str, checkpoint: s
           lateness: int = 3, trigger: dict | None = None) -> StreamingQuery:
     """Run the windows over a stream; writes ``emissions``, ``late``, ``state`` and ``max`` per batch."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        state = read_batch(spark, f"{out_path}/state", batch_id - 1)
-        prev = read_batch(spark, f"{out_path}/max", batch_id - 1)
+        state = previous_batch(spark, f"{out_path}/state", batch_id)
+        prev = previous_batch(spark, f"{out_path}/max", batch_id)
         max_ts = prev.first()["max_ts"] if prev is not None else None
         emissions, late, next_state, new_max = step(spark, batch, state, max_ts, size, delay, lateness)
         write_batch(emissions, f"{out_path}/emissions", batch_id)

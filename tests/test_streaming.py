@@ -4,6 +4,7 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from rivulet.operators import accounts as A
@@ -17,7 +18,7 @@ from rivulet.streaming import lateness as slate
 from rivulet.streaming import readings as sread
 from rivulet.streaming import running_sum, word_count
 from rivulet.sinks import files
-from rivulet.streaming.batches import read_all_batches
+from rivulet.streaming.batches import previous_batch, read_all_batches, write_batch
 
 
 def _parts(pdf: pd.DataFrame, n: int):
@@ -118,6 +119,18 @@ def test_running_sum_stream_equals_table(spark, small, tmp_path):
     assert got == expected
 
 
+def test_running_sum_stream_keeps_every_digit_after_a_null(spark, tmp_path):
+    big, schema = 2 ** 53 + 1, "seq long, id string, ts long, vc long"
+    rows = [(0, "a", None, None), (1, "a", 5, big), (2, "a", 6, None), (3, "a", 7, 2), (4, "b", big, 1)]
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "in"))
+    stream = spark.readStream.schema(schema).parquet(str(tmp_path / "in"))
+    out = str(tmp_path / "out")
+    _run(running_sum.running_sum(stream).writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "ck"))
+         .trigger(availableNow=True).start(out))
+    got = {r.seq: (r.ts, r.vc) for r in spark.read.parquet(out).collect()}
+    assert got == {0: (None, None), 1: (None, big), 2: (None, big), 3: (None, big + 2), 4: (big, 1)}
+
+
 def test_lateness_stream_equals_table(spark, small, tmp_path):
     pdf = read_table(spark, small, "readings").toPandas()
     feed = Feeder(spark, pdf, str(tmp_path / "feed"), 5, TABLE_SCHEMAS["readings"])
@@ -175,6 +188,40 @@ def test_service_stream_equals_table(spark, data_root, tmp_path):
     assert got == expected
 
 
+def test_service_answers_once_when_a_batch_fails_between_its_writes(spark, data_root, tmp_path, monkeypatch):
+    folder = os.path.join(data_root, "sf0.001")
+    req, acc = read_table(spark, folder, "requests"), read_table(spark, folder, "accounts")
+    start_accounts = str(tmp_path / "acc")
+    acc.write.parquet(start_accounts)
+    feed = Feeder(spark, req.toPandas(), str(tmp_path / "feed"), 2, TABLE_SCHEMAS["requests"])
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    feed.release(2)
+
+    def stop_in_second_batch(df, root, batch_id):
+        if batch_id == 1 and root.endswith("/accounts"):
+            raise RuntimeError("stopped between two writes")
+        write_batch(df, root, batch_id)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(sacc, "write_batch", stop_in_second_batch)
+        with pytest.raises(StreamingQueryException):
+            sacc.start_service(spark, start_accounts, feed.stream(), out, ck).awaitTermination()
+    _run(sacc.start_service(spark, start_accounts, feed.stream(), out, ck))
+    got = sorted((r.seq, r.action, r.code, r.uid or 0) for r in read_all_batches(spark, f"{out}/answers").collect())
+    assert got == sorted((r.seq, r.action, r.code, r.uid or 0) for r in A.request_service(req, acc).answers.collect())
+
+
+def test_only_the_first_batch_may_start_without_state(spark, tmp_path):
+    root = str(tmp_path / "state")
+    assert previous_batch(spark, root, 0) is None
+    with pytest.raises(FileNotFoundError):
+        previous_batch(spark, root, 1)
+    write_batch(spark.range(3), root, 0)
+    assert previous_batch(spark, root, 1).count() == 3
+    with pytest.raises(FileNotFoundError):
+        previous_batch(spark, root, 2)
+
+
 def test_clean_stream_and_unbounded_join_stream(spark, small, tmp_path):
     pdf = read_table(spark, small, "readings").toPandas()
     feed = Feeder(spark, pdf, str(tmp_path / "feed"), 3, TABLE_SCHEMAS["readings"])
