@@ -6,7 +6,7 @@ columns that ``docs`` had.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm import bpe, jobs, language, mixing, near_copies, repeated_spans
@@ -14,26 +14,47 @@ from rivulet.session import scratch_path
 from rivulet.sources.tables import read_table
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and all other columns as ``whole``, so that no column meets an operator's own names."""
+    return docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(docs.columns) if c != "text"]).alias("whole"))
+
+
+def _unpacked(docs: DataFrame, packed: DataFrame, **changed: Column) -> DataFrame:
+    """The columns of ``docs`` out of ``whole``, with ``text`` and what has changed beside it."""
+    changed = {"text": F.col("text")} | changed
+    return packed.select(*[changed.get(c, F.col(f"whole.c{i}")).alias(c) for i, c in enumerate(docs.columns)])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a recognisable language and label the others with theirs."""
-    model = language.learn_languages(docs)
-    found = language.identify_languages(docs, model, keep=tuple(docs.columns))
-    return found.filter(F.col("lang_pred") != "und").withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    """Drop documents without a recognisable language and label the others with theirs.
+
+    Null texts and texts without a letter have none; nor has any text if no row names a language.
+    """
+    found = language.identify_languages(_packed(docs), language.learn_languages(docs), keep=("text", "whole"))
+    return _unpacked(docs, found.filter(F.col("lang_pred") != "und"), lang=F.col("lang_pred"))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    Rows that repeat both id and text stay once. Rows without an id all stay.
+    """
+    columns = [F.col(f"`{c}`") for c in docs.columns]
     groups = near_copies.near_copies(docs)
     others = groups.filter(F.col("component_id") < F.col("doc_id")).select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(others, "doc_id", "left_anti").select(*columns)
+    repeated = docs.filter("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("rows")).filter("rows > 1").select("doc_id").checkpoint()
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").select(*columns).union(once.select(*columns))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove passages of 50 words and more that an earlier document holds; emptied documents go."""
-    rest = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
-    cut = repeated_spans.cut_repeats(docs, window=50, keep=rest)
-    return (cut.filter((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words")))
-            .withColumn("text", F.col("kept")).withColumn("n_chars", F.length("kept").cast("long")).select(*docs.columns))
+    cut = repeated_spans.cut_repeats(_packed(docs), window=50, keep=("whole",))
+    left = cut.filter((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words")))
+    return _unpacked(docs, left, text=F.col("kept"), n_chars=F.length("kept").cast("long"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
