@@ -29,6 +29,8 @@ from rivulet.llm.words import Words, mix, sequence_hashes, text_slices
 ANCHOR_WORDS = 3
 #: Triples of fewer bytes are mostly common words; they anchor an edge only if it has no other.
 SHORT_ANCHOR = 13
+#: Bytes of an edge's hash that are compared among the edges of one anchor.
+EDGE_BYTES = 6
 
 
 def _lowest(values: np.ndarray, width: int) -> np.ndarray:
@@ -48,8 +50,8 @@ def _tags(words: Words, hashes: np.ndarray) -> np.ndarray:
     return (mix(total[words.first[1:]] - total[words.first[:-1]]) >> np.uint64(49)).astype(np.int16)
 
 
-def _paths(words: Words, window: int) -> dict[str, np.ndarray]:
-    """Text, first edge, length, anchor and identity of every path, and its edges' fingerprints."""
+def _paths(words: Words, window: int) -> dict[str, np.ndarray | pa.Array]:
+    """Text, first edge, anchor and identity of every path, and its edges' hashes in a row."""
     hashes = words.hashes()
     edges = sequence_hashes(hashes, window)
     owner = words.text_of_word()
@@ -67,12 +69,14 @@ def _paths(words: Words, window: int) -> dict[str, np.ndarray]:
     lengths = np.diff(np.append(heads, len(whole)))
     first, last = whole[heads], whole[heads + lengths - 1]
     offset = (anchor - whole).astype(np.uint64)
-    return {"text": owner[first], "start": first - words.first[owner[first]], "length": lengths, "anchor": triples[anchor[heads]],
-            "path": mix(mix(edges[first]) + edges[last] + lengths.astype(np.uint64)), "heads": heads,
-            "edges": (mix(edges[whole] + offset) >> np.uint64(32)).astype(np.uint32)}
+    placed = mix(edges[whole] + offset).astype(">u8").view(np.uint8).reshape(-1, 8)[:, :EDGE_BYTES]
+    bounds = np.append(heads, len(whole)).astype(np.int32) * EDGE_BYTES
+    return {"text": owner[first], "start": first - words.first[owner[first]], "anchor": triples[anchor[heads]] >> np.uint64(16),
+            "path": mix(mix(edges[first]) + edges[last] + lengths.astype(np.uint64)),
+            "edges": pa.Array.from_buffers(pa.binary(), len(heads), [None, pa.py_buffer(bounds), pa.py_buffer(placed.tobytes())])}
 
 
-def _merged(found: dict[str, np.ndarray]) -> tuple[np.ndarray, pa.Array]:
+def _merged(found: dict[str, np.ndarray | pa.Array]) -> tuple[np.ndarray, pa.Array]:
     """One row for equal paths of a text: the rows to keep, and where else each begins.
 
     A text that goes round in a few words would otherwise send one anchor a row per word.
@@ -98,28 +102,28 @@ def repeated_spans(docs: DataFrame, window: int = 13) -> DataFrame:
                 words = Words(part.column(1))
                 if found := _paths(words, window):
                     tags, ids = _tags(words, words.hashes()), np.asarray(part.column(0))
-                    edges = pa.ListArray.from_arrays(pa.array(np.append(found["heads"], len(found["edges"])).astype(np.int32)), pa.array(found["edges"].view(np.int32)))
                     rows, more = _merged(found)
                     text = found["text"][rows]
                     yield pa.record_batch([
                         pa.array(ids[text]), pa.array(tags[text]), pa.array(found["start"][rows].astype(np.int32)), more,
-                        pa.array(found["anchor"][rows].view(np.int64)), pa.array(found["path"][rows].view(np.int64)), edges.take(pa.array(rows))],
-                        ["doc_id", "tag", "start", "more", "anchor", "path", "edges"])
+                        pa.array(found["anchor"][rows].view(np.int64)), found["edges"].take(pa.array(rows))],
+                        ["doc_id", "tag", "start", "more", "anchor", "edges"])
 
     paths = docs.filter("doc_id is not null and text is not null").select("doc_id", "text").mapInArrow(
-        extract, "doc_id bigint, tag smallint, start int, more array<int>, anchor bigint, path bigint, edges array<int>")
+        extract, "doc_id bigint, tag smallint, start int, more array<int>, anchor bigint, edges binary")
     everywhere = (W.unboundedPreceding, W.unboundedFollowing)
-    at_anchor = W.partitionBy("anchor").orderBy("path").rowsBetween(*everywhere)
-    on_path = W.partitionBy("anchor", "path").rowsBetween(*everywhere)
+    at_anchor = W.partitionBy("anchor").orderBy("edges").rowsBetween(*everywhere)
+    on_path = W.partitionBy("anchor", "edges").rowsBetween(*everywhere)
     shared = (paths.withColumn("earliest", F.min("doc_id").over(at_anchor)).withColumn("latest", F.max("doc_id").over(at_anchor))
               .filter(F.col("earliest") < F.col("latest"))
-              .withColumn("branches", F.min("path").over(at_anchor) != F.max("path").over(at_anchor))
+              .withColumn("branches", F.first("edges").over(at_anchor) != F.last("edges").over(at_anchor))
               .withColumn("holder", F.min("doc_id").over(on_path)))
     row = lambda start, length, edge: F.struct(start.alias("at"), length.alias("length"), edge.alias("edge"))
-    nothing = F.lit(None).cast("int")
+    size = (F.octet_length("edges") / EDGE_BYTES).cast("int")
+    edge = lambda i: F.substr("edges", EDGE_BYTES * i + 1, F.lit(EDGE_BYTES))
     starts = F.concat(F.array("start"), F.coalesce("more", F.array().cast("array<int>")))
-    whole = F.transform(starts, lambda s: row(s, F.size("edges"), nothing))
-    opened = F.flatten(F.transform(starts, lambda s: F.transform("edges", lambda e, i: row(s + i, F.lit(1), e))))
+    whole = F.transform(starts, lambda s: row(s, size, F.lit(None).cast("binary")))
+    opened = F.flatten(F.transform(starts, lambda s: F.transform(F.sequence(F.lit(0), size - 1), lambda i: row(s + i, F.lit(1), edge(i)))))
     pieces = F.when(F.col("doc_id") > F.col("holder"), whole).when(F.col("branches"), opened)
     single = shared.select("doc_id", "tag", "anchor", F.inline(pieces))
     first = F.min("doc_id").over(W.partitionBy("anchor", "edge"))
