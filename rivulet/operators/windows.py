@@ -4,6 +4,8 @@ Windows are half-open ``[start, start + size)``, aligned to the epoch and never
 empty. Aggregates are built-in functions, so Spark computes them partially per task and
 merges after one shuffle by window; only :func:`window_contents` keeps whole windows,
 because handing over every element is its purpose.
+
+On a stream, give the arrival column a watermark first: a window is emitted once it has passed.
 """
 
 from __future__ import annotations

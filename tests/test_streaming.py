@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from rivulet.operators import accounts as A
-from rivulet.operators import changefeed, lateness, readings, textfeed
+from rivulet.operators import changefeed, lateness, readings, textfeed, windows
 from rivulet.sources.tables import TABLE_SCHEMAS, read_table
 from rivulet.sources.text import stream_text_lines
 from rivulet.streaming import accounts as sacc
@@ -364,3 +364,17 @@ def test_window_join_stream_equals_table(spark, data_root, tmp_path):
     _run(q)
     got = sorted((r.left_seq, r.right_seq) for r in spark.read.parquet(out).collect())
     assert got == sorted((r.left_seq, r.right_seq) for r in window_join(left, right).collect())
+
+
+@pytest.mark.parametrize("windowed", [windows.window_reduce, windows.window_sum_text, windows.window_contents, windows.window_aggregate_report])
+def test_arrival_windows_stream_equals_table(spark, small, tmp_path, windowed):
+    table = read_table(spark, small, "readings")
+    feed = Feeder(spark, table.toPandas(), str(tmp_path / "feed"), 4, TABLE_SCHEMAS["readings"])
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    for _ in range(2):  # the second run goes on from the first one's windows
+        feed.release(2)
+        _run(windowed(feed.stream().withWatermark("arrival", "0 seconds")).writeStream.format("parquet")
+             .option("checkpointLocation", ck).trigger(availableNow=True).start(out))
+    latest = table.agg(F.max("arrival")).first()[0]
+    expected = windowed(table).filter(F.col("window_end") <= latest)  # the last window stays open
+    assert sorted(map(str, spark.read.parquet(out).collect())) == sorted(map(str, expected.collect()))
