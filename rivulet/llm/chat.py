@@ -1,6 +1,7 @@
 """Format conversations with a template that is only ever rendered, never inspected.
 
-Successive runs of turns are rendered. As long as each output continues the one before, the difference is the latest turn's span; a template that goes back and changes what
+Successive prefixes of the turns are rendered. As long as each output continues the one
+before, the difference is the latest turn's span; a template that goes back and changes what
 it wrote is detected and reported. Where a turn's text begins and ends inside its span is
 found by rendering the turn with two other texts and comparing.
 """
@@ -8,7 +9,6 @@ found by rendering the turn with two other texts and comparing.
 from __future__ import annotations
 
 import hashlib
-import os
 import re
 from collections.abc import Callable
 from typing import NamedTuple
@@ -59,44 +59,35 @@ class Formatted(NamedTuple):
 
 
 def _shared(a: str, b: str) -> int:
-    return len(os.path.commonprefix([a, b]))
+    """Length of the common prefix, by comparing slices instead of single characters."""
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        if a[low:middle] == b[low:middle]:
+            low = middle
+        else:
+            high = middle - 1
+    return low
 
 
-def _locate(turns: list[Turn], render: Callable[[list[Turn]], str], learn: str, history: int) -> Formatted | None:
-    """Add up what each turn contributes after at most ``history`` earlier turns.
+def format_turns(turns: list[Turn], render: Callable[[list[Turn]], str] = render_turns, learn: str = "assistant") -> Formatted:
+    """Render the turns and locate each one, and the texts of the role to ``learn``.
 
-    None if adding a turn changes what was written for the turns before it.
+    The template only ever gets turns from the first one on, since it may refuse or change
+    a conversation that begins in the middle.
     """
-    pieces, spans, loss, at = [render([])], [], [], len(render([]))
+    before, spans, loss = render([]), [], []
     for i, (role, _) in enumerate(turns):
-        earlier = turns[max(0, i - history): i]
-        before, after = render(earlier), render([*earlier, turns[i]])
+        after = render(turns[: i + 1])
         if not after.startswith(before):
-            return None
-        piece = after[len(before):]
+            return Formatted(render(turns), None, None)
+        spans.append((len(before), len(after)))
         if role == learn:
-            one, other = (render([*earlier, (role, probe)]) for probe in "ab")
-            head, tail = _shared(one, other) - len(before), _shared(one[::-1], other[::-1])
-            loss.append((at + head, at + len(piece) - tail))
-        spans.append((at, at + len(piece)))
-        pieces.append(piece)
-        at += len(piece)
-    return Formatted("".join(pieces), spans, loss)
-
-
-def format_turns(turns: list[Turn], render: Callable[[list[Turn]], str] = render_turns, learn: str = "assistant") -> Formatted:
-    """Render the turns and locate each one, and the texts of the role to ``learn``.
-
-    Most templates write a turn alike however long the conversation is. So each turn is
-    first rendered after its predecessor alone, and the pieces must add up to the whole
-    output. If they do not, every prefix is rendered in full.
-    """
-    whole = render(turns)
-    for history in (1, len(turns)):
-        found = _locate(turns, render, learn, history)
-        if found and found.text == whole:
-            return found
-    return Formatted(whole, None, None)
+            one, other = (render([*turns[:i], (role, probe)]) for probe in "ab")
+            head, tail = _shared(one, other), _shared(one[::-1], other[::-1])
+            loss.append((head, len(after) - tail))
+        before = after
+    return Formatted(before, spans, loss)
 
 
 SPANS = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())]))

@@ -43,6 +43,24 @@ def test_a_template_that_counts_turns_is_rendered_in_full():
     assert [formatted.text[a:b] for a, b in formatted.loss] == [" </turn> #\\ a", ""]
 
 
+def test_a_template_only_gets_turns_from_the_first_on():
+    def strict(turns):
+        if any(role != ("user", "assistant")[i % 2] for i, (role, _) in enumerate(turns)):
+            raise ValueError("roles must alternate, beginning with user")
+        return chat.render_turns(turns)
+
+    turns = [("user", "a"), ("assistant", "b"), ("user", "c"), ("assistant", "d")]
+    formatted = chat.format_turns(turns, strict)
+    assert formatted == chat.format_turns(turns)
+    assert [formatted.text[a:b] for a, b in formatted.loss] == ["b", "d"]
+
+
+def test_a_rewrite_in_an_intermediate_prefix_is_detected():
+    turns = [("user", "a"), ("user", "b"), ("user", "c"), ("user", "d")]
+    marked = lambda turns: ("!" if len(turns) == 3 else "") + chat.render_turns(turns)
+    assert chat.format_turns(turns, marked) == (chat.render_turns(turns), None, None)
+
+
 def test_conversations_with_gaps(spark):
     rows = [(1, 1, "assistant", None), (1, 0, "user", "x"), (None, 0, None, "y"), (2, None, "user", "z"), (2, None, "user", "a")]
     got = chat.format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
