@@ -22,8 +22,10 @@ CORE_SHARE = 0.75        # part of a group that the concentration steps keep
 STEPS = 3
 CUTOFF = 45.0            # squared distance; beyond any quantile that a clean group reaches
 MIN_ROWS = 20            # smaller groups are judged with all documents together
-#: The statistics that are judged, each with the least standard deviation it is granted.
-VECTOR = {"length_z": 0.5, "symbol_root": 0.05, "line_root": 0.1, "repeat_root": 0.1}
+#: The statistics that are judged, each with the least standard deviation it is granted. For the
+#: symbols it is so large that a single one among 40 characters, a text of ten short words, passes;
+#: where the counting noise is larger, that holds.
+VECTOR = {"length_z": 0.5, "symbol_root": 0.025, "line_root": 0.1, "repeat_root": 0.1}
 AXES = list(VECTOR)
 
 
@@ -72,6 +74,16 @@ def base_failed() -> Column:
     return (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
 
 
+def _least_variance(axis: str, symbol_noise: Column) -> Column:
+    """The variance that an axis has at least, even if the core of a group hardly varies.
+
+    Clean documents hold next to no symbols, so their own spread says little. What chance
+    adds to the root of a share follows from the length of the texts.
+    """
+    least = F.lit(VECTOR[axis] ** 2)
+    return F.greatest(least, symbol_noise) if axis == "symbol_root" else least
+
+
 def _vector(stats: DataFrame, groups: list[str]) -> DataFrame:
     """Transform counts so that short and long documents of one kind have a like spread."""
     mean = stats.filter(~F.col("base_failed")).groupBy(*groups).agg(
@@ -81,6 +93,7 @@ def _vector(stats: DataFrame, groups: list[str]) -> DataFrame:
     return (spread_lookup(stats, mean, groups, "doc_id")
             .withColumn("length_z", F.coalesce((F.col("word_chars") / n - F.col("group_length")) / F.sqrt(0.04 + 10 / n), F.lit(0.0)))
             .withColumn("symbol_root", root("n_symbols", F.col("word_chars")))
+            .withColumn("symbol_noise", 0.25 / F.greatest(F.col("word_chars"), F.lit(1)))  # variance of the root of a Poisson share
             .withColumn("line_root", root("n_dup_lines", F.col("n_lines")))
             .withColumn("repeat_root", root("n_repeat_words", n))
             .drop("group_length"))
@@ -91,7 +104,7 @@ def _inverse(moments: DataFrame, groups: list[str]) -> DataFrame:
     size = len(AXES)
     out = moments.select(*groups, *[(F.col(f"s_{a}") / F.col("n")).alias(f"m_{a}") for a in AXES],
                          *[(F.col(f"s_{i}_{j}") / F.col("n") - F.col(f"s_{AXES[i]}") / F.col("n") * F.col(f"s_{AXES[j]}") / F.col("n")
-                            + (VECTOR[AXES[i]] ** 2 if i == j else 0.0)).alias(f"a_{i}_{j}") for i in range(size) for j in range(i, size)])
+                            + (_least_variance(AXES[i], F.col("s_noise") / F.col("n")) if i == j else F.lit(0.0))).alias(f"a_{i}_{j}") for i in range(size) for j in range(i, size)])
     cell = lambda i, j: F.col(f"a_{min(i, j)}_{max(i, j)}")
     for k in range(size):  # sweep operator: after every pivot the matrix holds minus its inverse
         pivot = cell(k, k)
@@ -118,11 +131,11 @@ def _estimates(rows: DataFrame, groups: list[str]) -> DataFrame:
     share give the next estimate, so a step is one aggregation however large the group.
     """
     size = range(len(AXES))
-    names = [f"s_{a}" for a in AXES] + [f"s_{i}_{j}" for i in size for j in size if i <= j]
-    values = [F.col(a) for a in AXES] + [F.col(AXES[i]) * F.col(AXES[j]) for i in size for j in size if i <= j]
-    start = rows.groupBy(*groups).agg(F.count("*").alias("n"), *[F.percentile_approx(a, 0.5).alias(f"m_{a}") for a in AXES])
+    names = ["s_noise"] + [f"s_{a}" for a in AXES] + [f"s_{i}_{j}" for i in size for j in size if i <= j]
+    values = [F.col("symbol_noise")] + [F.col(a) for a in AXES] + [F.col(AXES[i]) * F.col(AXES[j]) for i in size for j in size if i <= j]
+    start = rows.groupBy(*groups).agg(F.count("*").alias("n"), F.avg("symbol_noise").alias("noise"), *[F.percentile_approx(a, 0.5).alias(f"m_{a}") for a in AXES])
     fit = start.filter(F.col("n") >= MIN_ROWS).select(
-        *groups, *[f"m_{a}" for a in AXES], *[F.lit(-1 / VECTOR[AXES[i]] ** 2 if i == j else 0.0).alias(f"a_{i}_{j}") for i in size for j in size if i <= j])
+        *groups, *[f"m_{a}" for a in AXES], *[(-1 / _least_variance(AXES[i], F.col("noise")) if i == j else F.lit(0.0)).alias(f"a_{i}_{j}") for i in size for j in size if i <= j])
     for _ in range(STEPS):
         binned = (spread_lookup(rows, fit, groups, "doc_id").filter(F.col(f"m_{AXES[0]}").isNotNull())
                   .withColumn("bin", F.floor(8 * F.log(F.greatest(_distance(), F.lit(0.0)) + 1e-3)))
@@ -147,7 +160,7 @@ def judge_quality(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", g
     judged = stats.withColumn("distance", F.lit(None).cast("double"))
     for level in (keys, []):
         rows = _vector(judged, level).checkpoint()
-        fit = _estimates(rows.filter(~F.col("base_failed")).select("doc_id", *level, *AXES), level)
+        fit = _estimates(rows.filter(~F.col("base_failed")).select("doc_id", *level, "symbol_noise", *AXES), level)
         judged = (spread_lookup(rows, fit, level, "doc_id")
                   .withColumn("distance", F.coalesce("distance", _distance())).select(*judged.columns))
     return judged.select(

@@ -108,6 +108,15 @@ def test_quality_rejects_what_lies_apart(documents):
     assert got[202]["n_repeat_words"] == 90 and not got[202]["kept"]
 
 
+def test_short_texts_full_of_symbols_go_and_clean_ones_stay(documents):
+    clean = [(i, " ".join(prose(i, 12 + i % 90))) for i in range(150)]
+    menus = [(200 + n, " | ".join(" ".join(prose(n + k, 2)) for k in range(n))) for n in (6, 8, 12, 30)]
+    one_symbol = [(300 + n, " ".join([*prose(n, n), "x&y"])) for n in (12, 20, 60)]
+    got = {r["doc_id"]: r for r in quality.judge_quality(documents(clean + menus + one_symbol, lang="en", source="web")).collect()}
+    assert not any(r["base_failed"] for r in got.values())
+    assert {i for i, r in got.items() if not r["kept"]} == {i for i, _ in menus}
+
+
 def test_tokens_equal_the_library(documents):
     rows = odd_texts() + [(30, "Don't <|endoftext|> STOP ΟΔΟΣ 12½"), (31, "a" * 700 + " " + "xyz" * 500)]
     library = Tokenizer.from_file(word_tokenizer())
