@@ -59,7 +59,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat documents to the target source weights."""
-    return mixing.mix_sources(docs, jobs.SOURCE_WEIGHTS, jobs.OTHER_WEIGHT)
+    return mixing.mix_sources(docs, jobs.SOURCE_WEIGHTS, jobs.OTHER_WEIGHT, temper=jobs.OTHER_TEMPER)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

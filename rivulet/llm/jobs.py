@@ -11,9 +11,11 @@ from rivulet.llm import bpe, chat, language, mixing, nearest, near_copies, quali
 from rivulet.sources.tables import read_table
 
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
-#: Share of the mixed corpus that the largest source may take; the other sources share the rest.
+#: Share of the mixed corpus that a named source takes. The other sources divide the rest by the
+#: square roots of their sizes, so that a large one does not crowd out the small ones.
 SOURCE_WEIGHTS = {"src0": 0.1}
 OTHER_WEIGHT = 0.9
+OTHER_TEMPER = 0.5
 SEARCH_EVERY = 50
 
 
@@ -34,7 +36,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Documents repeated to the target source weights, in a new random order."""
-    return mixing.mix_sources(read_table(spark, folder, "documents"), SOURCE_WEIGHTS, OTHER_WEIGHT)
+    return mixing.mix_sources(read_table(spark, folder, "documents"), SOURCE_WEIGHTS, OTHER_WEIGHT, temper=OTHER_TEMPER)
 
 
 def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rivulet.operators.lookup import spread_lookup
+
 SEED = 17
 _UNIT_BITS = 53
 
@@ -35,31 +37,36 @@ def _unit(seed: int, *parts: str) -> Column:
 
 
 def mix_sources(docs: DataFrame, weights: dict[str, float], other_weight: float = 0.0, total: float | None = None,
-                doc_id: str = "doc_id", text: str = "text", source: str = "source", seed: int = SEED) -> DataFrame:
+                doc_id: str = "doc_id", text: str = "text", source: str = "source", seed: int = SEED, temper: float = 1.0) -> DataFrame:
     """Rows of ``docs`` repeated to the target mix and shuffled over the whole result.
 
     ``weights`` gives the share of each named source in the output and ``other_weight`` that
-    of all remaining sources and null together; shares are scaled to sum to one over the
-    sources that are present. ``total`` is the mean output size (default: the input's).
-    Only one rate for each named source reaches the driver. Columns stay as they are, and
-    copies keep their ``doc_id``. Equal rows are drawn alike; empty texts count like others.
+    of all remaining sources and null together. Those divide it in proportion to their sizes
+    to the power ``temper``: 1 keeps their proportions, 0 makes them equally large. Shares are
+    scaled to sum to one over the sources that are present. ``total`` is the mean output size
+    (default: the input's). Only one total for each named source reaches the driver. Columns
+    stay as they are, and copies keep their ``doc_id``. Equal rows are drawn alike; empty
+    texts count like others.
     """
     if not weights and not other_weight or min([other_weight, *weights.values()]) < 0:
         raise ValueError("weights must not be negative and one must be above zero")
-    named = F.when(F.col(source).isin(list(weights)), F.col(source))
-    sizes = {r[0]: r[1] for r in docs.groupBy(named.alias("named")).count().collect()}  # a row per weight, and one for the rest
-    shares = {s: w for s, w in [*weights.items(), (None, other_weight)] if sizes.get(s)}
-    rows, scale = sum(sizes.values()), sum(shares.values())
-    rates = {s: (total if total is not None else rows) * w / scale / sizes[s] for s, w in shares.items() if w}
-
-    steps = F.array().cast("array<double>")
-    for s, rate in rates.items():
-        steps = F.when(named.eqNullSafe(F.lit(s)), F.array(*map(F.lit, poisson_steps(rate)))).otherwise(steps)
-    drawn = _unit(seed, doc_id, text)
-    copies = F.size(F.filter(steps, lambda p: p <= drawn))
+    sizes = docs.groupBy(F.col(source).alias(source)).agg(F.count("*").alias("_size")).checkpoint()
+    named, tempered = F.when(F.col(source).isin(list(weights)), F.col(source)), F.pow("_size", F.lit(temper))
+    sums = {r[0]: (r[1], r[2]) for r in sizes.groupBy(named.alias("named")).agg(F.sum("_size"), F.sum(tempered)).collect()}  # a row per weight, and one for the rest
+    shares = {s: w for s, w in [*weights.items(), (None, other_weight)] if s in sums}
+    rows, scale = sum(n for n, _ in sums.values()), sum(shares.values())
+
+    target = F.lit(0.0)  # rows for each unit of tempered size
+    for s, w in shares.items():
+        if w:
+            target = F.when(named.eqNullSafe(F.lit(s)), (total if total is not None else rows) * w / scale / sums[s][1]).otherwise(target)
+    steps, drawn = _fresh(docs, "steps"), _fresh(docs, "drawn")
+    rates = sizes.select(source, F.udf(lambda mean: poisson_steps(mean), "array<double>")(target * tempered / F.col("_size")).alias(steps))
+    docs_drawn = spread_lookup(docs.withColumn(drawn, _unit(seed, doc_id, text)), rates, [source], drawn)
+    copies = F.size(F.filter(steps, lambda p: p <= F.col(drawn)))
     columns = [F.col(f"`{c}`") for c in docs.columns]
     copy, place = _fresh(docs, "copy"), _fresh(docs, "place")
-    return (docs.select(*columns, F.posexplode(F.array_repeat(F.lit(True), copies)).alias(copy, _fresh(docs, "kept")))
+    return (docs_drawn.select(*columns, F.posexplode(F.array_repeat(F.lit(True), copies)).alias(copy, _fresh(docs, "kept")))
             .withColumn(place, F.xxhash64(F.lit(seed + 1), doc_id, text, copy))
             .repartition(place).sortWithinPartitions(place).select(*columns))
 

@@ -65,6 +65,15 @@ def test_later_copies_of_a_passage_are_cut(spark, docs):
         (1, passage, len(passage)), (2, own, len(own) + 1), (4, "", None), (5, "", 0)}
 
 
+def test_a_large_source_does_not_crowd_out_the_others(spark, docs):
+    sizes = {"src0": 1500, "large": 3600, "small": 400, None: 900}
+    rows = [(i, f"text {i}", "en", s) for i, s in enumerate(s for s, n in sizes.items() for _ in range(n))]
+    counts = Counter(r["source"] for r in STAGES["source mix"](spark, docs(*rows), "").select("source").collect())
+    # 10 percent for src0; the others share the rest as 60 : 20 : 30, the roots of their sizes
+    for source, share in (("src0", 0.1), ("large", 0.9 * 6 / 11), ("small", 0.9 * 2 / 11), (None, 0.9 * 3 / 11)):
+        assert counts[source] / len(rows) == pytest.approx(share, abs=0.04)
+
+
 def test_the_last_stage_decodes_what_it_encodes(spark, docs):
     (out,) = STAGES["tokens"](spark, docs((1, "some plain words")), "").collect()
     assert out["decoded"].replace("</w>", "").split() == ["some", "plain", "words"]
