@@ -37,17 +37,25 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies.
 
-    Rows that repeat both id and text stay once. Rows without an id all stay.
+    Different texts under one id are different documents. Rows that repeat both id and text
+    stay once. Rows without an id all stay.
     """
     columns = [F.col(f"`{c}`") for c in docs.columns]
-    groups = near_copies.near_copies(docs)
-    others = groups.filter(F.col("component_id") < F.col("doc_id")).select("doc_id").distinct()
-    kept = docs.join(others, "doc_id", "left_anti").select(*columns)
-    repeated = docs.filter("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("rows")).filter("rows > 1").select("doc_id").checkpoint()
-    if repeated.isEmpty():
-        return kept
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.join(repeated, "doc_id", "left_anti").select(*columns).union(once.select(*columns))
+    if docs.filter("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("rows")).filter("rows > 1").isEmpty():
+        return docs.join(_later_copies(docs), "doc_id", "left_anti").select(*columns)
+    packed = _packed(docs).withColumn("text_hash", F.xxhash64("text"))
+    named = packed.filter("doc_id is not null")
+    ordered = named.select("doc_id", "text_hash").distinct().sort("doc_id", "text_hash")
+    numbers = spark.createDataFrame(ordered.rdd.zipWithIndex().map(lambda r: (*r[0], r[1])), "doc_id long, text_hash long, number long")
+    numbered = (named.dropDuplicates(["doc_id", "text_hash"]).join(numbers, ["doc_id", "text_hash"])
+                .select(F.col("number").alias("doc_id"), "text", "whole").checkpoint())
+    kept = numbered.join(_later_copies(numbered), "doc_id", "left_anti").select("text", "whole")
+    return _unpacked(docs, kept.union(packed.filter("doc_id is null").select("text", "whole")))
+
+
+def _later_copies(docs: DataFrame) -> DataFrame:
+    """Ids of the documents that have a near copy with a smaller id."""
+    return near_copies.near_copies(docs).filter(F.col("component_id") < F.col("doc_id")).select("doc_id").distinct()
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -57,6 +57,14 @@ def test_one_document_of_each_group_stays(spark, docs):
     assert texts(STAGES["near copies"](spark, given, "")) == Counter(expected)
 
 
+def test_different_texts_under_one_id_are_judged_apart(spark, docs):
+    base, other, third = prose(3, 200), prose(4, 200), " ".join(prose(7, 200))
+    near = lambda words: " ".join([*words[:100], "changed", *words[101:]])
+    given = docs((1, " ".join(base)), (2, near(base)), (2, third), (3, " ".join(other)), (4, near(other)), (4, near(base)), (None, third))
+    expected = [(1, " ".join(base)), (2, third), (3, " ".join(other)), (None, third)]
+    assert texts(STAGES["near copies"](spark, given, "")) == Counter(expected)
+
+
 def test_later_copies_of_a_passage_are_cut(spark, docs):
     passage, own = " ".join(prose(5, 60)), " ".join(prose(6, 20))
     given = docs((1, passage), (2, f"{own} {passage}"), (3, passage), (4, None), (5, ""))
