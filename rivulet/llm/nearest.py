@@ -18,15 +18,17 @@ BITS = 64
 
 
 def sign_codes(vectors: DataFrame, vector_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
-    """``id`` and ``code``: one bit for each of the first 64 numbers that is above zero.
+    """``id`` and ``code``: one bit for each of up to 64 numbers that is above zero.
 
-    Null vectors and numbers give zero bits; missing numbers too.
+    Null vectors and numbers give zero bits; missing numbers too. A longer vector is an error,
+    since a code of its first numbers would find the wrong neighbours.
     """
     bit = lambda i: F.when(F.get(F.col(vector), F.lit(i)) > 0, F.lit(1 << i if i < BITS - 1 else -(1 << i))).otherwise(F.lit(0))
     code = bit(0)
     for i in range(1, BITS):
         code = code.bitwiseOR(bit(i))
-    return vectors.select(F.col(vector_id).cast("long").alias("id"), code.cast("long").alias("code"))
+    too_long = F.raise_error(F.format_string(f"a vector has %d numbers; codes hold {BITS}", F.size(vector))).cast("long")
+    return vectors.select(F.col(vector_id).cast("long").alias("id"), F.when(F.size(vector) > BITS, too_long).otherwise(code.cast("long")).alias("code"))
 
 
 def _segments(code: Column, count: int) -> list[tuple[Column, int]]:

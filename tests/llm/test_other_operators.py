@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from rivulet.llm import chat, nearest, url_rules
 from tests.llm.conftest import table
 
@@ -78,3 +80,10 @@ def test_nearest_codes_equal_a_full_scan(spark):
     expected = [(q, rank + 1, i, d) for q, code in known if q % 50 == 0
                 for rank, (d, i) in enumerate(sorted(((code ^ other).bit_count(), i) for i, other in known if i != q)[:5])]
     assert table(nearest.nearest_codes(frame.filter("id % 50 = 0"), frame, k=5), "query_id", "rank", "id", "distance") == expected
+
+
+def test_vectors_longer_than_a_code_are_an_error(spark):
+    vectors = lambda *rows: spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    assert table(nearest.sign_codes(vectors((1, [1.0] * 64), (2, [-1.0, 1.0]), (3, None))), "id", "code") == [(1, -1), (2, 2), (3, 0)]
+    with pytest.raises(Exception, match="a vector has 65 numbers"):
+        nearest.sign_codes(vectors((1, [1.0] * 65))).collect()
