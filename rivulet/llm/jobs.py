@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import bpe, chat, language, mixing, nearest, near_copies, quality, repeated_spans, toxicity, url_rules
+from rivulet.llm import bpe, chat, language, manifest, mixing, nearest, near_copies, quality, repeated_spans, toxicity, url_rules
 from rivulet.sources.tables import read_table
 
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
@@ -100,3 +100,16 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").withColumn("held_out", held_out())
     model = language.learn_languages(docs.filter(~F.col("held_out")))
     return language.identify_languages(docs, model, keep=("doc_id", "held_out"))
+
+
+#: Columns that a document's digest covers, in this order.
+SEALED_COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle proofs of all documents, checked against a copy in which every fifth text lost its capitals."""
+    docs = read_table(spark, folder, "documents")
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    text = F.when(tampered, F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")).otherwise(F.col("text"))
+    rows = docs.select("doc_id", "source", manifest.row_digest(*SEALED_COLUMNS).alias("leaf"), manifest.row_digest(*SEALED_COLUMNS[:-1], text).alias("found"))
+    return manifest.seal(rows).select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
