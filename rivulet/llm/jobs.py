@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import bpe, chat, language, manifest, mixing, nearest, near_copies, quality, repeated_spans, toxicity, url_rules
+from rivulet.llm import bpe, chat, language, leaks, manifest, mixing, nearest, near_copies, quality, ranked, repeated_spans, toxicity, url_rules
 from rivulet.sources.tables import read_table
 
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
@@ -113,3 +113,16 @@ def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
     text = F.when(tampered, F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")).otherwise(F.col("text"))
     rows = docs.select("doc_id", "source", manifest.row_digest(*SEALED_COLUMNS).alias("leaf"), manifest.row_digest(*SEALED_COLUMNS[:-1], text).alias("found"))
     return manifest.seal(rows).select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Which benchmark items every document repeats, and how many of its words that concerns."""
+    found = leaks.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    names = F.array_join(F.sort_array(F.transform("items", lambda i: i.cast("string"))), ",")
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(names.cast("binary"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def best_benchmark_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return ranked.best_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), k=20)

@@ -20,6 +20,8 @@ _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: Everything in ASCII but letters and digits.
+PUNCTUATION = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -47,9 +49,12 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Words:
-    """The words of a run of texts: byte range and hash per word, and each text's first word."""
+    """The words of a run of texts: byte range and hash per word, and each text's first word.
 
-    def __init__(self, texts: pa.Array, fold_case: bool = False):
+    ``gaps`` marks the bytes that separate words.
+    """
+
+    def __init__(self, texts: pa.Array, fold_case: bool = False, gaps: np.ndarray = _SPACE):
         texts = texts.cast(pa.large_binary())
         offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset: texts.offset + len(texts) + 1]
         if texts.null_count:  # null texts may own bytes; a rebuilt array gives them none
@@ -58,7 +63,7 @@ class Words:
         body = texts.buffers()[2]
         self.data = np.frombuffer(body, np.uint8)[offsets[0]: offsets[-1]] if body is not None else np.zeros(0, np.uint8)
         self.offsets = offsets - offsets[0]
-        inside = ~_SPACE[self.data]
+        inside = ~gaps[self.data]
         begins = inside.copy()
         begins[1:] &= ~inside[:-1]
         cuts = self.offsets[:-1][self.offsets[:-1] < len(self.data)]
