@@ -23,6 +23,8 @@ from rivulet.session import scratch_path
 
 #: Words of a shingle, fewer only for items that are shorter.
 SHINGLE = 3
+#: Tables of item windows up to this size are sent to every executor; larger ones are shuffled.
+SENT_BYTES = 1 << 25
 _GAPS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -59,9 +61,19 @@ def item_windows(items: DataFrame, window: int) -> DataFrame:
             .select("item", F.array_join(F.slice("words", F.col("at") + 1, F.lit(window)), " ").alias("window")).distinct())
 
 
+def _sendable(table: DataFrame, text: str | None = None) -> bool:
+    """Whether the table, read back from files, is small enough for every executor."""
+    row = F.lit(32) + (F.octet_length(text) if text else 0)
+    return (table.agg(F.sum(row)).first()[0] or 0) <= SENT_BYTES
+
+
 def _rarest_shingles(windows: DataFrame, held: DataFrame) -> DataFrame:
     """For each window that may occur: its rarest shingle and where in the window that stands."""
-    counts = held.join(windows.select("shingle").distinct(), "shingle").groupBy("shingle").agg(F.count("*").alias("rows"))
+    asked, rows = windows.select("shingle").distinct(), F.count("*").alias("rows")
+    if _sendable(windows):
+        counts = held.join(F.broadcast(asked), "shingle").groupBy("shingle").agg(rows)
+    else:  # added up before the shuffle, however often one shingle occurs
+        counts = held.groupBy("shingle").agg(rows).join(asked, "shingle")
     rarest = F.min(F.struct(F.coalesce("rows", F.lit(0)).alias("rows"), "shingle", "at"))
     return (windows.join(counts, "shingle", "left").groupBy("window", "length").agg(rarest.alias("rarest")).filter("rarest.rows > 0")
             .select("window", "length", F.col("rarest.shingle").alias("shingle"), F.col("rarest.at").alias("offset")))
@@ -99,8 +111,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, window: int = 10, doc_id: str
     prefixes = _written(_rarest_shingles(in_windows, held), "window-prefixes")
 
     start = F.col("at") - F.col("offset")
-    candidates = _written(held.join(prefixes, "shingle").filter((start >= 0) & (start + F.col("length") <= F.col("n_words")))
-                          .groupBy("doc").agg(F.collect_set(F.struct(start.alias("start"), "length", "window")).alias("candidates")), "leak-candidates")
+    candidates = (held.join(F.broadcast(prefixes) if _sendable(prefixes, "window") else prefixes, "shingle")
+                  .filter((start >= 0) & (start + F.col("length") <= F.col("n_words")))
+                  .groupBy("doc").agg(F.collect_set(F.struct(start.alias("start"), "length", "window")).alias("candidates")))
     holds = lambda c: F.array_join(F.slice("words", c["start"] + 1, c["length"]), " ") == c["window"]
     judged = (texts.join(candidates, "doc", "left").select("doc_id", "doc", words("text").alias("words"), "candidates")
               .select("doc_id", "doc", F.size("words").cast("long").alias("n_words"), F.coalesce(F.filter("candidates", holds), F.array()).alias("found")).checkpoint())

@@ -44,8 +44,9 @@ def leaked(df):
     return as_sorted((r["doc_id"], r["n_words"], r["n_hit"], r["items"]) for r in df.collect())
 
 
-@pytest.mark.parametrize("window", [1, 2, 5])
-def test_every_window_is_found(spark, documents, window):
+@pytest.mark.parametrize("window, sent", [(1, 0), (2, leaks.SENT_BYTES), (5, 0), (5, leaks.SENT_BYTES)])
+def test_every_window_is_found(spark, documents, monkeypatch, window, sent):
+    monkeypatch.setattr(leaks, "SENT_BYTES", sent)
     chance = random.Random(window)
     some = lambda n: chance.choice([" ", ", "]).join(chance.choices(["a", "B", "b", "é", "É", "9", "日本", "the"], k=n))
     items = [(i, some(chance.randrange(1, 12))) for i in range(8)] + [(50, None), (51, "..."), (52, "one"), (53, "Two words"), (None, "an unnamed item of words"), (54, "One"), (0, "under id nought again")]
