@@ -102,6 +102,14 @@ def replay(table: DataFrame, changes: DataFrame, key: str, seq: str, columns: Se
     return Replayed(events, feed.filter(F.col("reason").isNotNull()), inserts)
 
 
+def named_keys(changes: DataFrame, base: Column, key: str = "sid", seq: str = "seq") -> DataFrame:
+    """The keys that the valid changes of a feed name or are numbered with, from ``base`` on."""
+    valid = changes.select(seq, "op", key).filter(_reason(key).isNull())
+    is_insert = F.col("op").isin(INSERT, INSERT_SELECTIVE)
+    inserts = number_inserts(valid.filter(is_insert), key, seq, base, *choose_block_width(changes, seq))
+    return inserts.select(key).union(valid.filter(~is_insert).select(key))
+
+
 def _greatest_key(table: DataFrame, key: str) -> Column:
     return table.agg(F.coalesce(F.max(key), F.lit(0)).alias("m")).scalar()
 

@@ -93,9 +93,12 @@ def not_between(c, low, high) -> Column:
     return ~_col(c).between(_check(low, "not between"), _check(high, "not between"))
 
 
-def like(c, pattern: str) -> Column:
-    """SQL LIKE: ``%`` any run of characters, ``_`` one character, case-sensitive."""
-    return _col(c).like(_check(pattern, "like"))
+def like(c, pattern: str, ignore_case: bool = False) -> Column:
+    """SQL LIKE: ``%`` any run of characters, ``_`` one character.
+
+    ``ignore_case`` does the same as :func:`any_case`, much faster on long texts.
+    """
+    return _col(c).ilike(_check(pattern, "like")) if ignore_case else _col(c).like(_check(pattern, "like"))
 
 
 def not_like(c, pattern: str) -> Column:

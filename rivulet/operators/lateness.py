@@ -208,3 +208,18 @@ def emission_lines(emissions: DataFrame) -> DataFrame:
                     F.col("row_count").cast("string"), F.lit(" rows, sum "),
                     F.coalesce(F.col("vc_sum").cast("string"), F.lit("null")))
     return emissions.select("window_start", "firing", line.alias("line"))
+
+
+def window_corrections(df: DataFrame, size: int = 10, delay: int = 3, lateness: int = 3, ts: str = "ts", vc: str = "vc") -> DataFrame:
+    """Published and complete totals of every window that has late rows.
+
+    Published are the rows that :func:`window_emissions` counts; a window of late rows alone
+    was never published and has 0 of them.
+    """
+    classed = classify(df.filter(F.col(ts).isNotNull()), size, delay, lateness, ts)
+    on_time = F.col("class") != LATE
+    totals = classed.groupBy("window_start").agg(
+        F.count(F.when(on_time, 1)).alias("published_rows"), _sum_or_null(F.when(on_time, F.col(vc))).alias("published_sum"),
+        F.count(F.lit(1)).alias("full_rows"), _sum_or_null(F.col(vc)).alias("full_sum"))
+    bounds = [as_timestamp(F.col("window_start")).alias("window_start"), as_timestamp(F.col("window_start") + size).alias("window_end")]
+    return totals.filter("full_rows > published_rows").select(*bounds, "published_rows", "published_sum", "full_rows", "full_sum")

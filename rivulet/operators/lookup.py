@@ -26,3 +26,12 @@ def spread_lookup(rows: DataFrame, lookup: DataFrame, keys: list[str], spread_by
     for k in keys:
         matches &= F.col(k).eqNullSafe(F.col(f"_lookup_{k}"))
     return left.join(right, matches, "left").drop(salt, "_lookup_salt", *[f"_lookup_{k}" for k in keys])
+
+
+def shared_lookup(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
+    """Left-join ``rows`` to a ``lookup`` of many rows, one for each key, without copying any of them.
+
+    The lookup is written to the shared checkpoint folder first. Both sides of the join are
+    then plain shuffles, so Spark can split the part that a busy key makes large.
+    """
+    return rows.join(lookup.checkpoint(), keys, "left")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.functions.text import (CONTROL_SPACE_NBSP, day_of_epoch_seconds, hour_of, hour_of_epoch_seconds,
+from rivulet.functions.text import (CONTROL_SPACE_NBSP, day_of, day_of_epoch_seconds, hour_of, hour_of_epoch_seconds,
                                     strip_chars)
 from rivulet.operators.scan import running
 
@@ -47,6 +47,16 @@ def clean_readings(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return kept, rejects
 
 
+def latest_levels(df: DataFrame) -> DataFrame:
+    """Per id, the reading with the greatest ts, among equal ones that with the greatest seq.
+
+    The order in which rows come, and rows that come twice, make no difference, so results of
+    parts of a table can be united and taken again.
+    """
+    found = F.max_by(F.struct("ts", "vc", "seq", "gateway_id", "arrival"), F.struct("ts", "seq"))
+    return df.groupBy("id").agg(found.alias("latest")).select("id", "latest.*")
+
+
 def dedupe_readings(df: DataFrame) -> DataFrame:
     """Keep the first arrival (lowest seq) of each distinct (id, ts, vc, gateway_id).
 
@@ -130,9 +140,31 @@ def level_trend(df: DataFrame) -> DataFrame:
     """Per sensor and UTC day: healthy readings and the least-squares slope of level per hour.
 
     Healthy means vc >= 0 (faults left out). The slope is null with fewer than two distinct times.
+    Times count from the start of the day, since whole epoch seconds would cost digits.
     """
     healthy = df.filter(F.col("id").isNotNull() & F.col("ts").isNotNull() & (F.col("vc") >= 0))
     agg = healthy.groupBy("id", day_of_epoch_seconds("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("n"),
-        F.regr_slope(F.col("vc").cast("double"), F.col("ts").cast("double")).alias("slope"))
+        F.regr_slope(F.col("vc").cast("double"), F.pmod("ts", F.lit(86400)).cast("double")).alias("slope"))
     return agg.select("id", "day", "n", (F.col("slope") * 3600).alias("slope_per_hour"))
+
+
+def site_report(df: DataFrame, gateways: DataFrame) -> DataFrame:
+    """Per site and UTC day of arrival, also where nothing arrived: what its gateways delivered.
+
+    ``gateways`` and ``silent`` count the site's gateways and those without a reading that day,
+    ``sensors`` the distinct ids, ``faults`` and ``missing`` the readings with a fault code and
+    without a level. Readings of gateways that are not listed do not count. Days run from the
+    first to the last reading.
+    """
+    listed = df.join(gateways.select("gateway_id", "site"), "gateway_id").withColumn("day", day_of("arrival"))
+    # One row per sensor and gateway first, so that a large site's readings never meet in one task.
+    per_sensor = listed.groupBy("site", "day", "gateway_id", "id").agg(
+        F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col("vc") == FAULT_CODE, 1)).alias("faults"), F.count(F.when(F.col("vc").isNull(), 1)).alias("missing"))
+    delivered = per_sensor.groupBy("site", "day").agg(
+        F.count_distinct("gateway_id").alias("active"), F.count_distinct("id").alias("sensors"), *[F.sum(c).alias(c) for c in ("rows", "faults", "missing")])
+    days = listed.agg(F.min("day").alias("first"), F.max("day").alias("last")).filter("first is not null")
+    grid = days.select(F.explode(F.sequence("first", "last")).alias("day"), F.lit(1).alias("one"))  # a row per calendar day
+    sites = gateways.groupBy("site").agg(F.count(F.lit(1)).alias("gateways")).withColumn("one", F.lit(1))
+    found = sites.join(grid, "one").join(delivered, ["site", "day"], "left").fillna(0, ["active", "sensors", "rows", "faults", "missing"])
+    return found.select("site", "day", "gateways", (F.col("gateways") - F.col("active")).alias("silent"), "rows", "sensors", "faults", "missing")

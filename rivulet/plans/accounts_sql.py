@@ -51,3 +51,8 @@ SELECT seq, reason IS NOT NULL AS rejected, CASE WHEN reason IS NULL THEN userna
        CASE WHEN reason IS NULL THEN user_pwd END AS user_pwd, reason
 FROM c
 """
+
+MERGE_SHARED_LOGINS_SQL = """
+WITH owner AS (SELECT uid, min(uid) OVER (PARTITION BY username) AS kept FROM accounts)
+SELECT s.sid, coalesce(o.kept, s.uid) AS uid, s.title, s.completed FROM schedules s LEFT JOIN owner o ON s.uid = o.uid
+"""

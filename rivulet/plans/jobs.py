@@ -74,3 +74,11 @@ def name_checks(spark: SparkSession, folder: str, out: str) -> None:
     checked = A.name_checks(read_table(spark, folder, "requests"), read_table(spark, folder, "accounts"))
     write_snapshot(checked.answers, f"{out}/answers")
     write_quarantine(checked.rejects, f"{out}/rejects")
+
+
+def merge_shared_logins(spark: SparkSession, folder: str, out: str) -> None:
+    """``out/accounts`` (kept accounts), ``out/schedules`` (with their new owners) and ``out/replaced`` (uid, kept_uid)."""
+    merged = A.merge_logins(read_table(spark, folder, "accounts"), read_table(spark, folder, "schedules"))
+    write_snapshot(merged.accounts, f"{out}/accounts")
+    write_snapshot(merged.items, f"{out}/schedules")
+    write_snapshot(merged.replaced, f"{out}/replaced")

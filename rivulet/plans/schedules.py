@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.columns import trim_columns
-from rivulet.operators import changefeed, criteria as C, mutations, sorting
+from rivulet.operators import changefeed, criteria as C, history, mutations, sorting
 from rivulet.sources.tables import read_table
 
 ITEM_COLUMNS = ["sid", "uid", "title", "completed"]
@@ -184,3 +184,13 @@ def schedule_changes_per_item(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.when(F.col("op") == changefeed.DELETE, 1)).alias("deletes"),
         F.count(F.when(~F.col("op").isin(*changefeed.OPS) | F.col("op").isNull(), 1)).alias("unknown"),
         F.max("changed_at").alias("last_changed"))
+
+
+def schedule_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every task item through the change feed, and the time span in which it held."""
+    return history.extend_history(history.first_versions(_items(spark, folder)), _changes(spark, folder))
+
+
+def criteria_ignoring_case(spark: SparkSession, folder: str) -> DataFrame:
+    """Items that mention a pump in any letter case."""
+    return C.select_where(_items(spark, folder), [[C.like("title", "%pump%", ignore_case=True)]])

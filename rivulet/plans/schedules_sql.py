@@ -117,3 +117,5 @@ SELECT sid,
        max(changed_at) AS last_changed
 FROM schedule_changes WHERE sid IS NOT NULL GROUP BY sid
 """
+
+CRITERIA_IGNORING_CASE_SQL = f"SELECT {_ITEMS} FROM schedules WHERE title ILIKE '%pump%'"

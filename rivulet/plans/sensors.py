@@ -239,3 +239,13 @@ def gateway_delivery_delay(spark: SparkSession, folder: str) -> DataFrame:
 def sensor_level_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor and day: the least-squares slope of its healthy level, in level units per hour."""
     return readings.level_trend(_readings(spark, folder))
+
+
+def late_window_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Event-time windows whose published totals lack late readings, with the complete totals."""
+    return lateness.window_corrections(read_table(spark, folder, "readings"))
+
+
+def site_daily_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per site and day: readings delivered, silent gateways and faults, with zeros where nothing arrived."""
+    return readings.site_report(read_table(spark, folder, "readings"), read_table(spark, folder, "gateways"))

@@ -246,6 +246,29 @@ FROM t WHERE id IS NULL OR ts IS NULL OR vc IS NULL OR vc < 0 OR clean_id = ''
 
 SENSOR_LEVEL_TREND_SQL = """
 SELECT id, CAST(to_timestamp(ts) AS DATE) AS day, count(*) AS n,
-       regr_slope(vc::DOUBLE, ts::DOUBLE) * 3600 AS slope_per_hour
+       regr_slope(vc::DOUBLE, (ts % 86400)::DOUBLE) * 3600 AS slope_per_hour
 FROM readings WHERE id IS NOT NULL AND ts IS NOT NULL AND vc >= 0 GROUP BY 1, 2
 """
+
+CURRENT_SENSOR_LEVELS_SQL = """
+WITH clean AS (
+  SELECT lower(regexp_replace(id, '^[\\x00-\\x20\\x{A0}]+|[\\x00-\\x20\\x{A0}]+$', '', 'g')) AS id, ts, vc, seq, gateway_id, arrival
+  FROM readings WHERE id IS NOT NULL AND ts IS NOT NULL AND vc >= 0)
+SELECT * FROM clean WHERE id <> '' QUALIFY row_number() OVER (PARTITION BY id ORDER BY ts DESC, seq DESC) = 1
+"""
+
+LATE_WINDOW_CORRECTIONS_SQL = _CLASSED.format(where="WHERE ts IS NOT NULL") + """
+SELECT to_timestamp(ws) AS window_start, to_timestamp(ws + 10) AS window_end,
+       count(*) FILTER (class <> 'late') AS published_rows, sum(vc) FILTER (class <> 'late')::BIGINT AS published_sum,
+       count(*) AS full_rows, sum(vc)::BIGINT AS full_sum
+FROM c GROUP BY ws HAVING count(*) FILTER (class = 'late') > 0
+"""
+
+SITE_DAILY_REPORT_SQL = """
+WITH r AS (SELECT r.*, g.site, arrival::DATE AS day FROM readings r JOIN gateways g USING (gateway_id)),
+days AS (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM r),
+sites AS (SELECT site, count(*) AS gateways FROM gateways GROUP BY site)
+SELECT site, day, gateways, gateways - count(DISTINCT gateway_id) AS silent, count(seq) AS rows, count(DISTINCT id) AS sensors,
+       count(*) FILTER (vc = -1) AS faults, count(*) FILTER (seq IS NOT NULL AND vc IS NULL) AS missing
+FROM sites CROSS JOIN days LEFT JOIN r USING (site, day) GROUP BY site, day, gateways
+"""

@@ -81,10 +81,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` of ``folder`` as a stream of arriving parquet files.
 
-    A file source needs a directory, so the folder is watched with a glob that only admits
-    this table's file (or directory of part files).
+    The table is one file or a directory of part files. Either is watched by a pattern, since
+    a stream accepts the plain path of a directory only.
     """
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}[.]parquet")

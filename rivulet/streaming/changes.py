@@ -1,9 +1,8 @@
 """The change feed applied incrementally: per micro-batch, or per calendar day with resume.
 
-Each step reads the previous snapshot and the greatest key seen so far (the numbering
-high-water mark), applies its changes with :func:`rivulet.operators.changefeed.apply_changes`
-and writes the next snapshot to a new folder. Nothing is overwritten or deleted: every
-write goes to a new attempt folder, which is read only once it is recorded.
+A stream keeps the table in buckets (:mod:`rivulet.streaming.bucketed`), and a batch reads and
+writes only the buckets of the keys that it names. New keys are numbered from the greatest key
+seen so far, which is kept beside the table. Nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -16,8 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rivulet.functions.text import day_of
-from rivulet.operators.changefeed import Applied, apply_changes
-from rivulet.streaming.batches import last_batch, previous_batch, read_batch, read_log, write_batch
+from rivulet.operators import history as H
+from rivulet.operators.changefeed import Applied, apply_changes, named_keys
+from rivulet.streaming.batches import previous_batch, read_log, write_batch
+from rivulet.streaming.bucketed import BEFORE_ALL, BUCKETS, BucketedTable
 
 PROGRESS_SCHEMA = "day date, hi long, attempt string"
 
@@ -28,20 +29,38 @@ def _step(table: DataFrame, changes: DataFrame, hi: int | None, key: str, column
     return apply_changes(table, changes, key=key, columns=columns, base_key=base)
 
 
+def _items(spark: SparkSession, out_path: str, key: str, buckets: int) -> BucketedTable:
+    return BucketedTable(spark, f"{out_path}/snapshot", key, buckets)
+
+
+def _versions(spark: SparkSession, out_path: str, key: str, buckets: int) -> BucketedTable:
+    return BucketedTable(spark, f"{out_path}/history", key, buckets)
+
+
 def start(spark: SparkSession, start_table: str, changes: DataFrame, out_path: str, checkpoint: str,
-          key: str = "sid", columns=("uid", "title", "completed"), trigger: dict | None = None) -> StreamingQuery:
+          key: str = "sid", columns=("uid", "title", "completed"), trigger: dict | None = None, buckets: int = BUCKETS,
+          keep_history: bool = False) -> StreamingQuery:
     """Apply a stream of changes batch by batch, starting from the snapshot at ``start_table``.
 
-    Batch ``n`` writes ``out_path/snapshot/batch=n``, ``out_path/rejects/batch=n`` and its
-    high-water mark under ``out_path/state/batch=n``.
+    Read the table with :func:`latest_snapshot`. Batch ``n`` also writes its rejects under
+    ``out_path/rejects/batch=n`` and the greatest key seen under ``out_path/state/batch=n``.
+    ``keep_history`` keeps every version of every row as well, for :func:`version_history`.
     """
+    items, versions = _items(spark, out_path, key, buckets), _versions(spark, out_path, key, buckets)
+    if items.is_empty():
+        items.write(spark.read.parquet(start_table).select(key, *columns), BEFORE_ALL)
+    if keep_history and versions.is_empty():
+        versions.write(H.first_versions(spark.read.parquet(start_table), key, columns), BEFORE_ALL)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        prev = previous_batch(spark, f"{out_path}/snapshot", batch_id)
-        table = prev if prev is not None else spark.read.parquet(start_table)
         state = previous_batch(spark, f"{out_path}/state", batch_id)
-        hi = state.first()["hi"] if state is not None else None
-        applied = _step(table, batch, hi, key, columns)
-        write_batch(applied.snapshot, f"{out_path}/snapshot", batch_id)
+        hi = state.first()["hi"] if state is not None else items.read(batch_id).agg(F.max(key)).first()[0] or 0
+        touched = items.touched(named_keys(batch, F.lit(hi), key))
+        applied = _step(items.read(batch_id, touched), batch, hi, key, columns)
+        if touched:
+            items.write(applied.snapshot, batch_id, touched)
+            if keep_history:
+                versions.write(H.extend_history(versions.read(batch_id, touched), batch, hi, key, columns=columns), batch_id, touched)
         write_batch(applied.rejects, f"{out_path}/rejects", batch_id)
         write_batch(applied.high_key, f"{out_path}/state", batch_id)
 
@@ -49,9 +68,14 @@ def start(spark: SparkSession, start_table: str, changes: DataFrame, out_path: s
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def latest_snapshot(spark: SparkSession, out_path: str) -> DataFrame:
-    """The snapshot written by the last completed batch."""
-    return read_batch(spark, f"{out_path}/snapshot", last_batch(spark, f"{out_path}/snapshot"))
+def latest_snapshot(spark: SparkSession, out_path: str, key: str = "sid", buckets: int = BUCKETS) -> DataFrame:
+    """The table as the last completed batch left it."""
+    return _items(spark, out_path, key, buckets).read()
+
+
+def version_history(spark: SparkSession, out_path: str, key: str = "sid", buckets: int = BUCKETS) -> DataFrame:
+    """Every version of every row up to the last completed batch, if the stream keeps them."""
+    return _versions(spark, out_path, key, buckets).read()
 
 
 def write_daily_snapshots(spark: SparkSession, table: DataFrame, changes: DataFrame, out_path: str,

@@ -1,4 +1,4 @@
-"""Streaming validation of readings: kept rows and rejects written per micro-batch."""
+"""Streams of readings: validation per micro-batch, and a table of every sensor's latest level."""
 
 from __future__ import annotations
 
@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rivulet.operators.readings import with_reject_reason
+from rivulet.operators.readings import clean_readings, latest_levels, with_reject_reason
 from rivulet.streaming.batches import write_batch
+from rivulet.streaming.bucketed import BucketedTable
 
 
 def start_clean(readings: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -30,3 +31,17 @@ def start_clean(readings: DataFrame, out_path: str, checkpoint: str, trigger: di
 
     writer = readings.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def start_latest_levels(readings: DataFrame, levels: BucketedTable, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep ``levels`` (key ``id``) at the latest healthy level of every sensor.
+
+    A reading that arrives late never replaces a newer one, and a batch that is taken in
+    twice changes nothing.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        fresh = latest_levels(clean_readings(batch)[0])
+        levels.merge(batch_id, fresh, lambda old, new: latest_levels(old.unionByName(new)), fresh.schema)
+
+    writer = readings.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()

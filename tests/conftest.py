@@ -84,6 +84,11 @@ def _norm_value(v):
     return v
 
 
+def _close(x, y) -> bool:
+    """Equal, or floats that differ only in their last digits."""
+    return x == y or (isinstance(x, float) and isinstance(y, float) and math.isclose(x, y, rel_tol=1e-9))
+
+
 def normalise(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
     rows = []
     for rec in pdf[columns].itertuples(index=False, name=None):
@@ -101,4 +106,4 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, columns: list[str] | None
     b = normalise(expected.rename(columns=str), columns)
     assert len(a) == len(b), f"row counts differ: spark {len(a)} vs expected {len(b)}"
     for x, y in zip(a, b):
-        assert x == y, f"first differing row: spark {x} vs expected {y}"
+        assert x == y or all(map(_close, x, y)), f"first differing row: spark {x} vs expected {y}"

@@ -7,8 +7,10 @@ import re
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from rivulet.operators import accounts as A
+from rivulet.operators.lookup import shared_lookup
 from rivulet.plans import accounts as jobs
 from rivulet.sources.tables import read_table
 
@@ -179,3 +181,50 @@ def test_outcomes_per_hour_match_model(spark, data_root, folder_name):
         expected[(hour, code)] = expected.get((hour, code), 0) + 1
     got = {(_naive_utc(r.hour), r.code): r.n for r in jobs.login_outcomes_per_hour(spark, folder).collect()}
     assert got == expected
+
+
+def test_account_activity_adds_up(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    accounts_table, requests = read_table(spark, folder, "accounts"), read_table(spark, folder, "requests")
+    found = {r["uid"]: r for r in jobs.account_activity_report(spark, folder).collect()}
+    assert len(found) == accounts_table.count()
+    lowest = {}
+    for r in accounts_table.collect():
+        lowest[r["username"]] = min(lowest.get(r["username"], r["uid"]), r["uid"])
+    logins, failures, last = {}, {}, {}
+    for r in A.logins(requests, accounts_table).answers.collect():
+        uid = lowest.get(r["login_name"])
+        if r["code"] == 200:
+            logins[uid], last[uid] = logins.get(uid, 0) + 1, max(last.get(uid, r["received"]), r["received"])
+        elif r["code"] == 503:
+            failures[uid] = failures.get(uid, 0) + 1
+    open_items = {r["uid"]: r["count"] for r in read_table(spark, folder, "schedules").filter("completed = 0").groupBy("uid").count().collect()}
+    for uid, r in found.items():
+        assert (r["logins"], r["failures"], r["last_login"], r["open_items"]) == (logins.get(uid, 0), failures.get(uid, 0), last.get(uid), open_items.get(uid, 0))
+    assert sum(r["logins"] + r["failures"] for r in found.values()) == sum(logins.values()) + sum(failures.values()) > 0
+
+
+def test_merged_logins_keep_the_account_that_login_finds(spark):
+    accounts_table = spark.createDataFrame([(3, "a", "x"), (1, "a", None), (2, "A", "y"), (4, "a", "z"), (5, None, "p"), (6, None, "q")], "uid long, username string, user_pwd string")
+    items = spark.createDataFrame([(10, 3, "t", 0), (11, 1, None, 1), (12, None, "u", 0), (13, 99, "v", 0), (14, 4, "w", 2), (15, 6, "s", 0)], "sid long, uid long, title string, completed int")
+    merged = A.merge_logins(accounts_table, items)
+    assert sorted(r["uid"] for r in merged.accounts.collect()) == [1, 2, 5, 6]
+    assert {r["sid"]: r["uid"] for r in merged.items.collect()} == {10: 1, 11: 1, 12: None, 13: 99, 14: 1, 15: 6}
+    assert sorted(map(tuple, merged.replaced.collect())) == [(3, 1), (4, 1)]
+
+
+def test_a_busy_name_is_split_over_tasks(spark):
+    names = spark.range(2000).select(F.concat(F.lit("n"), "id").alias("name"), F.col("id").alias("uid"))
+    rows = spark.range(200_000).select(F.when(F.col("id") % 3 == 0, F.concat(F.lit("n"), F.col("id") % 2000)).otherwise(F.lit("n7")).alias("name"), F.uuid().alias("body"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "400k"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        joined = shared_lookup(rows.repartition(6), names, ["name"])
+        assert len(joined.collect()) == 200_000
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)

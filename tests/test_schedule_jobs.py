@@ -14,6 +14,7 @@ JOBS = [
     "update_schedules_by_key_selective", "update_schedules_where", "update_schedules_where_selective",
     "delete_schedules_by_key", "delete_schedules_where", "trim_string_columns", "orphan_schedules",
     "schedule_completion_by_user", "unbounded_keyed_join", "schedule_changes_per_item",
+    "criteria_ignoring_case",
 ]
 
 
