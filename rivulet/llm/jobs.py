@@ -47,10 +47,13 @@ def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for every document, learned without the held-out fifth."""
     docs = read_table(spark, folder, "documents").withColumn("held_out", held_out())
-    labels = read_table(spark, folder, "labels").filter(F.col("toxic").isNotNull() & ~held_out()).select("doc_id", "toxic")
-    picked = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(toxicity.TRAINING_DOCUMENTS)
-    labelled = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").dropDuplicates(["doc_id"])  # at most TRAINING_DOCUMENTS ids
-    scored = toxicity.score_toxicity(docs, toxicity.train_toxicity(labelled), keep=("doc_id", "held_out"))
+    labels = (read_table(spark, folder, "labels").filter(F.col("toxic").isNotNull() & ~held_out())
+              .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")))
+    by_hash = (F.xxhash64("doc_id"), "doc_id")
+    others = docs.filter(~F.col("held_out")).select("doc_id").distinct().join(labels, "doc_id", "left_anti").withColumn("toxic", F.lit(None).cast("int"))
+    picked = labels.orderBy(*by_hash).limit(toxicity.TRAINING_DOCUMENTS).union(others.orderBy(*by_hash).limit(toxicity.OTHER_DOCUMENTS))
+    texts = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))  # as many ids as picked
+    scored = toxicity.score_toxicity(docs, toxicity.train_toxicity(texts), keep=("doc_id", "held_out"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 

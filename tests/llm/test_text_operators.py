@@ -168,3 +168,25 @@ def test_poisson_mix_reaches_its_weights(spark):
     assert [r["doc_id"] for r in mixed.limit(50).collect()] != sorted(r["doc_id"] for r in mixed.limit(50).collect())
     copies = Counter(r["count"] for r in mixed.filter("source = 'small'").groupBy("doc_id").count().collect())
     assert copies[3] / 4000 == pytest.approx(0.2240, abs=0.03)  # Poisson with mean 3
+
+
+def test_voters_outvote_wrong_annotations(spark, documents):
+    def text(seed: int, toxic: bool) -> str:
+        words = [f"w{(seed * 7 + i * i) % 90}" for i in range(20)]
+        return " ".join(words + ["grumbleworth", "snarlish", "blatherskite"] if toxic else words)  # made-up insults
+    truth = [i % 5 == 0 for i in range(900)]
+    wrong = {i for i in range(900) if i % 35 == 0}  # every seventh toxic text is annotated as clean
+    annotated = [(text(i, toxic), None if i % 3 == 2 else int(toxic and i not in wrong)) for i, toxic in enumerate(truth)]
+    model = toxicity.train_toxicity(spark.createDataFrame(annotated, "text string, toxic int"))
+    scores = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(documents([(i, t) for i, (t, _) in enumerate(annotated)]), model).collect()}
+    assert all((scores[i] >= 0.5) == toxic for i, toxic in enumerate(truth))
+
+
+def test_label_model_sees_votes_alone():
+    chance = np.random.default_rng(2)
+    toxic = chance.random(3000) < 0.2
+    votes = chance.random((3000, 12)) < np.where(toxic[:, None], 0.5, 0.03)
+    votes = np.column_stack([votes, *[votes[:, 0]] * 8])  # eight copies of one voter count once
+    found = toxicity.fit_label_model(votes, 0.2)
+    assert np.mean((found.posterior(votes.astype(float)) >= 0.5) == toxic) > 0.97
+    assert np.all(found.weight[12:] < found.weight[1:12].min() / 3)
