@@ -126,12 +126,13 @@ def near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80, doc_id: st
     least ``percent`` / 100; ``component_id`` is the smallest id reachable over links, the
     row's own included. Null, empty and blank texts have no shingles and link with nothing.
     Rows without an id are reported with a null component and link with nothing. Rows that
-    repeat an id share the smallest component of their texts' links.
+    repeat an id share the smallest component of their texts' links; one without shingles
+    keeps its own id.
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     described = _extract(docs, shingle, "doc_id bigint, n_shingles bigint, set_id bigint, parity array<bigint>", _describe).checkpoint()
     nodes = described.filter("doc_id is not null and n_shingles > 0").groupBy("set_id", "n_shingles").agg(
-        F.min("doc_id").alias("node"), F.first("parity").alias("parity"))
+        F.min("doc_id").alias("node"), F.first("parity").alias("parity")).checkpoint()
 
     by_token = W.partitionBy("token")
     elsewhere = F.min("set_id").over(by_token) != F.max("set_id").over(by_token)
@@ -166,8 +167,16 @@ def near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80, doc_id: st
         .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
     more = _verified(across, sets, percent)
 
-    own = nodes.join(described.filter("doc_id is not null"), ["set_id", "n_shingles"]).filter("doc_id <> node").select(F.col("node").alias("a"), F.col("doc_id").alias("b"))
-    components = smallest_reachable(links.union(more).union(own))
-    found = described.select("doc_id", "n_shingles")
-    return (found.join(components, found["doc_id"] == components["node"], "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
+    # Copies of a set never enter the search for components; they take over what their set finds.
+    named = F.when(F.col("doc_id").isNotNull(), F.col("set_id"))
+    found = described.select("doc_id", "n_shingles", named.alias("set_id")).join(nodes.select("set_id", "n_shingles", "node"), ["set_id", "n_shingles"], "left").checkpoint()
+    components = smallest_reachable(links.union(more).union(_same_id(found)))
+    return (found.join(components, "node", "left")
+            .select("doc_id", "n_shingles", F.coalesce("component", "node", "doc_id").alias("component_id")))
+
+
+def _same_id(found: DataFrame) -> DataFrame:
+    """Links (a, b) between the sets of texts that share one id."""
+    several = (found.filter("node is not null").groupBy("doc_id").agg(F.min("node").alias("a"), F.max("node").alias("most"))
+               .filter("a < most").select("doc_id", "a"))
+    return found.join(several, "doc_id").filter("node > a").select("a", F.col("node").alias("b"))
