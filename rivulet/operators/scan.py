@@ -10,8 +10,9 @@ at scale. :func:`running` instead cuts the integer order column into contiguous
    (a table with one row per key and block);
 3. it joins that carry back on (key, block) and combines it with the in-block value.
 
-The block width follows from the order column's span and the number of rows, so that a
-block holds a bounded number of rows on average however the order column is scaled. All
+The block width follows from the number of rows and from the span that holds all but a few of
+them, so that a block holds a bounded number of rows on average however the order column is
+scaled, also if single values are far off. All
 keys, null included, are cut at the same places: a key with a third of all rows is spread
 over as many tasks as it has blocks, and a small table is one block.
 Only associative aggregates are supported: ``sum``,
@@ -21,6 +22,7 @@ value so far").
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,21 +34,27 @@ _KEY = "__key"
 BLOCK_ROWS = 1 << 20
 # Without keys a block is the only unit of parallel work, so smaller ones are worth a task.
 _LEAST_ROWS = 1 << 10
+# Share of the rows at either end of the order that has no say in the width of a block.
+TAIL = 0.01
 
 
 def choose_block_width(df: DataFrame, order: str, block_rows: int = BLOCK_ROWS, spread: bool = True) -> tuple[int, int]:
     """Pick (width, origin) so that a block of the order column holds about ``block_rows`` rows or fewer.
 
-    Reads only the order column (span and row count). ``spread`` asks for a few blocks per
+    Reads only the order column (quantiles and row count). ``spread`` asks for a few blocks per
     core where there are rows enough.
     """
-    row = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(order).alias("n")).first()
+    row = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(order).alias("n"),
+                 F.percentile_approx(order, [TAIL, 1 - TAIL], 10_000).alias("most")).first()
     if row is None or row["lo"] is None:
         return 1, 0
     blocks = -(-row["n"] // block_rows)
     if spread:
         blocks = max(blocks, min(4 * df.sparkSession.sparkContext.defaultParallelism, row["n"] // _LEAST_ROWS))
     span = int(row["hi"]) - int(row["lo"]) + 1
+    if blocks > 1:  # values far off get blocks of their own, in place of stretching all others
+        low, high = map(int, row["most"])
+        span = min(span, math.ceil((high - low + 1) / (1 - 2 * TAIL)))
     return max(1, -(-span // max(blocks, 1))), int(row["lo"])
 
 

@@ -98,3 +98,13 @@ def test_a_busy_key_is_looked_up_by_several_tasks(spark):
     assert joined.count() == 2000
     dealt = rows.repartition(8, F.pmod(F.xxhash64("seq"), F.lit(32)), "k").filter("k = 'a'").select(F.spark_partition_id()).distinct()
     assert dealt.count() > 4
+
+
+@pytest.mark.parametrize("far_off", [[], [10**15], [-(10**12), 10**15]])
+def test_a_far_off_value_leaves_the_other_blocks_even(spark, far_off):
+    df = spark.range(20_000).select(F.col("id").alias("at")).union(spark.createDataFrame([(v,) for v in far_off], "at long"))
+    width, origin = choose_block_width(df, "at", block_rows=1000, spread=False)
+    sizes = [r["count"] for r in df.groupBy(block_of("at", width, origin).alias("b")).count().collect()]
+    assert max(sizes) < 1100 and len(sizes) <= 22 + len(far_off)
+    summed = running(df, "at", {"n": ("sum", F.lit(1))}, block_rows=1000)
+    assert [r["n"] for r in summed.orderBy("at").collect()] == list(range(1, 20_001 + len(far_off)))
