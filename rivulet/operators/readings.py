@@ -163,8 +163,7 @@ def site_report(df: DataFrame, gateways: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col("vc") == FAULT_CODE, 1)).alias("faults"), F.count(F.when(F.col("vc").isNull(), 1)).alias("missing"))
     delivered = per_sensor.groupBy("site", "day").agg(
         F.count_distinct("gateway_id").alias("active"), F.count_distinct("id").alias("sensors"), *[F.sum(c).alias(c) for c in ("rows", "faults", "missing")])
-    days = listed.agg(F.min("day").alias("first"), F.max("day").alias("last")).filter("first is not null")
-    grid = days.select(F.explode(F.sequence("first", "last")).alias("day"), F.lit(1).alias("one"))  # a row per calendar day
-    sites = gateways.groupBy("site").agg(F.count(F.lit(1)).alias("gateways")).withColumn("one", F.lit(1))
-    found = sites.join(grid, "one").join(delivered, ["site", "day"], "left").fillna(0, ["active", "sensors", "rows", "faults", "missing"])
+    days = F.sequence(*[listed.agg(end("day").alias("day")).scalar() for end in (F.min, F.max)])
+    sites = gateways.groupBy("site").agg(F.count(F.lit(1)).alias("gateways")).withColumn("day", F.explode(days))
+    found = sites.join(delivered, ["site", "day"], "left").fillna(0, ["active", "sensors", "rows", "faults", "missing"])
     return found.select("site", "day", "gateways", (F.col("gateways") - F.col("active")).alias("silent"), "rows", "sensors", "faults", "missing")
