@@ -28,6 +28,19 @@ REMEMBERED = 1_000_000
 WORD_END = "</w>"
 #: Characters that count as white space here but that the pattern's ``\s`` leaves out.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
+#: Letters and numbers of Unicode 17 and later. Vocabularies cut words by Unicode 16, where these are symbols.
+LATER_LETTERS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959 10EC5-10EC7
+    10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6
+    187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24
+    1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF
+    2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+#: Capitals of Unicode 16 and 17 with their small letters, which ``str.lower`` may not know yet.
+LATER_CAPITALS = {
+    0x1C89: 0x1C8A, 0xA7CB: 0x264, 0xA7CC: 0xA7CD, 0xA7CE: 0xA7CF, 0xA7D2: 0xA7D3, 0xA7D4: 0xA7D5, 0xA7DA: 0xA7DB, 0xA7DC: 0x19B,
+    **{c: c + 0x20 for c in range(0x10D50, 0x10D66)}, **{c: c + 0x1B for c in range(0x16EA0, 0x16EB9)},
+}
 
 
 def _byte_letters() -> list[str]:
@@ -37,6 +50,12 @@ def _byte_letters() -> list[str]:
     return [chr(b if b in plain else next(spare)) for b in range(256)]
 
 
+def _older(kind: str) -> str:
+    """The characters of a Unicode class without ``LATER_LETTERS``, as a set of a pattern."""
+    later = "".join("-".join(chr(int(end, 16)) for end in part.split("-")) for part in LATER_LETTERS.split())
+    return f"[{kind}--[{later}]]"
+
+
 class WordTokenizer:
     """Encode and decode texts by the vocabulary in a tokenizer's JSON file."""
 
@@ -52,7 +71,9 @@ class WordTokenizer:
         self.special = {t["content"]: t["id"] for t in data["added_tokens"]}
         self.names = {i: t for t, i in [*self.vocabulary.items(), *self.special.items()]}
         pattern = data["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        self.words = regex.compile(pattern.replace(r"^\s", r"^\p{White_Space}"))
+        for kind in (r"\p{L}", r"\p{N}"):
+            pattern = pattern.replace(kind, _older(kind))
+        self.words = regex.compile(pattern.replace(r"^\s", r"^\p{White_Space}"), regex.V1)
         self.markers = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self.known: dict[str, bytes] = {}
 
@@ -97,7 +118,8 @@ class WordTokenizer:
     def _chunk(self, chunk: str) -> bytes:
         """Packed ids of a run of characters without white space."""
         ids = array("I")
-        for word in [chunk] if chunk.isalpha() else self.words.findall(chunk):
+        small = chunk if chunk.isascii() else chunk.translate(LATER_CAPITALS)
+        for word in [small] if small.isalpha() and small.isascii() else self.words.findall(small):
             ids.extend(self.parts(word.encode()))
         if len(self.known) >= REMEMBERED:
             self.known.clear()

@@ -127,6 +127,15 @@ def test_tokens_equal_the_library(documents):
         assert row["decoded"] == library.decode(ids, skip_special_tokens=False)
 
 
+def test_every_character_is_cut_like_the_library():
+    library = Tokenizer.from_file(word_tokenizer())
+    with open(word_tokenizer(), encoding="utf-8") as file:
+        tokenizer = bpe.WordTokenizer(file.read())
+    for point in [*range(1, 0xD800), *range(0xE000, 0x20000), *range(0x2A000, 0x33500, 7), *range(0x3D000, 0x110000, 997)]:
+        text = f"a{chr(point)}b{chr(point) * 2}1"
+        assert np.frombuffer(tokenizer.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, hex(point)
+
+
 def test_list_and_heap_merge_alike():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         tokenizer = bpe.WordTokenizer(file.read())
