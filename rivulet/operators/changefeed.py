@@ -186,3 +186,14 @@ def daily_report(table: DataFrame, changes: DataFrame, time_col: str = "changed_
     # One row per calendar day with changes: a small table, so one ordered window is fine.
     upto = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     return per_day.select("day", *[(F.sum(c).over(upto) + start[c]).alias(c) for c in ("items", "done")], "rejected")
+
+
+def net_changes(before: DataFrame, after: DataFrame, key: str = "sid", columns: Sequence[str] = ("uid", "title", "completed")) -> DataFrame:
+    """The fewest changes that turn one state of a table into another: ``key, op`` and the new values.
+
+    One row per key that differs, in any order: an insert, an update or a delete (all values
+    null). Null equals null; letter case and white space count.
+    """
+    old, new = (table.select(key, F.struct(*columns).alias(name)) for table, name in ((before, "old"), (after, "new")))
+    op = F.when(F.col("old").isNull(), F.lit(INSERT)).when(F.col("new").isNull(), F.lit(DELETE)).otherwise(F.lit(UPDATE))
+    return old.join(new, key, "full").filter(~F.col("old").eqNullSafe(F.col("new"))).select(key, op.alias("op"), "new.*")

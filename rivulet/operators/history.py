@@ -73,3 +73,27 @@ def extend_history(history: DataFrame, changes: DataFrame, base_key: int | None
     closing = turns.groupBy(key).agg(F.min_by(time, seq).alias("closed"))
     old = history.join(closing, key, "left").select(key, "version", *columns, "valid_from", F.coalesce("valid_to", "closed").alias("valid_to"))
     return old.unionByName(new)
+
+
+def open_spells(table: DataFrame, changes: DataFrame, key: str = "sid", seq: str = "seq", columns: Sequence[str] = COLUMNS,
+                state: str = "completed", owner: str = "uid", time: str = "changed_at") -> DataFrame:
+    """Every stretch of time in which a row of ``table`` stood open (``state`` 0) while ``changes`` came in.
+
+    ``key, spell`` (from 1 per key), ``owner`` at its end, ``opened_at`` (null if open from the
+    start), ``closed_at`` (null while open), ``outcome`` and ``seconds``. Changes of other columns
+    do not interrupt a spell; a delete ends it, also if the key is inserted again at once.
+    """
+    turns = _turns(table, changes, F.lit(greatest_key(table, key)), key, seq, columns, time).select(key, seq, time, "begins", owner, state)
+    before_all = changes.agg(F.coalesce(F.min(seq), F.lit(0)) - 1).scalar()
+    start = table.select(key, before_all.alias(seq), F.lit(None).cast("timestamp").alias(time), F.lit(True).alias("begins"), owner, state)
+    events = start.unionByName(turns).withColumn("open", F.col("begins") & F.coalesce(F.col(state) == 0, F.lit(False))).checkpoint()
+
+    seen = running(events, seq, {"was_open": ("last", F.col("open"), F.col(seq))}, keys=[key], inclusive=False, bounds_from=changes.select(seq))
+    was_open = F.coalesce("was_open", F.lit(False))
+    within = seen.withColumns({"opens": F.col("open") & ~was_open, "closes": ~F.col("open") & was_open}).filter("open or closes")
+    numbered = running(within, seq, {"spell": ("sum", F.col("opens").cast("long"))}, keys=[key], bounds_from=changes.select(seq))
+    outcome = F.when(~F.col("begins"), "deleted").when(F.col(state) == 1, "done").otherwise("other")
+    spells = numbered.groupBy(key, "spell").agg(
+        F.max_by(owner, F.when(F.col("open"), F.col(seq))).alias(owner), F.min_by(time, seq).alias("opened_at"),
+        F.max(F.when(F.col("closes"), F.col(time))).alias("closed_at"), F.max(F.when(F.col("closes"), outcome)).alias("outcome"))
+    return spells.withColumn("seconds", (F.unix_micros("closed_at") - F.unix_micros("opened_at")) / 1_000_000)

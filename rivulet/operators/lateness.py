@@ -223,3 +223,18 @@ def window_corrections(df: DataFrame, size: int = 10, delay: int = 3, lateness:
         F.count(F.lit(1)).alias("full_rows"), _sum_or_null(F.col(vc)).alias("full_sum"))
     bounds = [as_timestamp(F.col("window_start")).alias("window_start"), as_timestamp(F.col("window_start") + size).alias("window_end")]
     return totals.filter("full_rows > published_rows").select(*bounds, "published_rows", "published_sum", "full_rows", "full_sum")
+
+
+def delays_needed(df: DataFrame, size: int = 10, ts: str = "ts", order: str = "seq") -> DataFrame:
+    """How many rows the first results of event-time windows would miss under each watermark delay.
+
+    A row needs the least ``delay`` (whole seconds) under which its window is still open when it
+    arrives. Per delay that some row needs: ``readings`` that need exactly it, ``missed`` those
+    that need more, and ``missed_share`` of all rows with a time.
+    """
+    timed = with_prior_max(df.filter(F.col(ts).isNotNull()), ts, order)
+    behind = F.col("prior_max") - (window_start_of(ts, size) + size) + 1
+    needed = timed.groupBy(F.greatest(F.coalesce(behind, F.lit(0)), F.lit(0)).cast("long").alias("delay")).agg(F.count(F.lit(1)).alias("readings")).checkpoint()
+    total = needed.agg(F.sum("readings")).scalar()
+    met = running(needed, "delay", {"met": ("sum", F.col("readings"))})
+    return met.withColumn("missed", total - F.col("met")).select("delay", "readings", "missed", (F.col("missed") / total).alias("missed_share"))

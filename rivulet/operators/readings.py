@@ -7,7 +7,7 @@ Order-dependent results (running sums, gaps) go through :mod:`rivulet.operators.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import (CONTROL_SPACE_NBSP, day_of, day_of_epoch_seconds, hour_of, hour_of_epoch_seconds,
@@ -167,3 +167,37 @@ def site_report(df: DataFrame, gateways: DataFrame) -> DataFrame:
     sites = gateways.groupBy("site").agg(F.count(F.lit(1)).alias("gateways")).withColumn("day", F.explode(days))
     found = sites.join(delivered, ["site", "day"], "left").fillna(0, ["active", "sensors", "rows", "faults", "missing"])
     return found.select("site", "day", "gateways", (F.col("gateways") - F.col("active")).alias("silent"), "rows", "sensors", "faults", "missing")
+
+
+def hourly_levels(df: DataFrame) -> DataFrame:
+    """Per sensor and UTC hour, silent hours included: ``ts`` and ``vc`` of its last usable reading before the hour's end.
+
+    Hours run from the first to the last arrival. "Last" goes by event time, then by ``seq``, so
+    late deliveries count from their own time on; both columns are null before a sensor's first
+    reading. Readings are reduced to one row per sensor and hour before anything is carried
+    forward, so a sensor's window holds no more rows than there are hours.
+    """
+    first, last = (df.agg(end(hour_of("arrival")).alias("hour")).scalar() for end in (F.min, F.max))
+    usable = clean_readings(df)[0].withColumn("hour", F.greatest(hour_of_epoch_seconds("ts"), first))
+    reported = usable.groupBy("id", "hour").agg(F.max_by(F.struct("ts", "vc"), F.struct("ts", "seq")).alias("found"))
+    hours = F.explode(F.sequence(first, last, F.expr("interval 1 hour")))
+    grid = usable.select("id").distinct().withColumn("hour", hours).join(reported, ["id", "hour"], "left")
+    known = F.last("found", ignorenulls=True).over(Window.partitionBy("id").orderBy("hour"))
+    return grid.withColumn("known", known).select("id", "hour", "known.ts", "known.vc")
+
+
+def with_valve_setting(df: DataFrame, adjustments: DataFrame) -> DataFrame:
+    """Every usable reading with the valve's ``setting`` at its time, the sum of all commands up to then.
+
+    ``commands`` counts them and ``last_command`` is the time of the latest. A valve starts at
+    0. Commands count from their event time on, however late they were delivered; re-deliveries
+    (equal sensor, time and value) count once. Those without an id, time or value are ignored.
+    """
+    given = (adjustments.select(normalise_sensor_id("id").alias("id"), "ts", "v").filter("id <> '' and ts is not null and v is not null").distinct()
+             .groupBy("id", "ts").agg(F.sum(F.col("v").cast("long")).alias("moved"), F.count(F.lit(1)).alias("given")))
+    merged = clean_readings(df)[0].select("seq", "id", "ts", "vc").unionByName(given, allowMissingColumns=True)
+    # Commands have no seq and nulls sort first, so those of the same second come before the reading.
+    known = running(merged, "ts", {"setting": ("sum", F.col("moved")), "commands": ("sum", F.col("given")),
+                                   "last_command": ("max", F.when(F.col("seq").isNull(), F.col("ts")))},
+                    keys=["id"], tiebreak=["seq"], bounds_from=df.select("ts"))
+    return known.filter("seq is not null").fillna(0, ["setting", "commands"]).select("seq", "id", "ts", "vc", "setting", "commands", "last_command")

@@ -194,3 +194,14 @@ def schedule_version_history(spark: SparkSession, folder: str) -> DataFrame:
 def criteria_ignoring_case(spark: SparkSession, folder: str) -> DataFrame:
     """Items that mention a pump in any letter case."""
     return C.select_where(_items(spark, folder), [[C.like("title", "%pump%", ignore_case=True)]])
+
+
+def net_schedule_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The change feed boiled down to at most one change per task item."""
+    items = _items(spark, folder)
+    return changefeed.net_changes(items, changefeed.apply_changes(items, _changes(spark, folder)).snapshot)
+
+
+def task_open_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stretch of time in which a task item stood open, and how it ended."""
+    return history.open_spells(_items(spark, folder), _changes(spark, folder))

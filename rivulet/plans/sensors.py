@@ -249,3 +249,18 @@ def late_window_corrections(spark: SparkSession, folder: str) -> DataFrame:
 def site_daily_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per site and day: readings delivered, silent gateways and faults, with zeros where nothing arrived."""
     return readings.site_report(read_table(spark, folder, "readings"), read_table(spark, folder, "gateways"))
+
+
+def hourly_levels_filled(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sensor's level at the end of every hour, carried over hours without a reading."""
+    return readings.hourly_levels(_readings(spark, folder))
+
+
+def readings_with_valve_setting(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable reading with the valve setting that held at its time."""
+    return readings.with_valve_setting(_readings(spark, folder), read_table(spark, folder, "adjustments"))
+
+
+def watermark_delay_choice(spark: SparkSession, folder: str) -> DataFrame:
+    """For each watermark delay, how many readings the first results of ten-second windows would miss."""
+    return lateness.delays_needed(_readings(spark, folder))

@@ -272,3 +272,38 @@ SELECT site, day, gateways, gateways - count(DISTINCT gateway_id) AS silent, cou
        count(*) FILTER (vc = -1) AS faults, count(*) FILTER (seq IS NOT NULL AND vc IS NULL) AS missing
 FROM sites CROSS JOIN days LEFT JOIN r USING (site, day) GROUP BY site, day, gateways
 """
+
+HOURLY_LEVELS_FILLED_SQL = """
+WITH k AS (
+  SELECT lower(regexp_replace(id, '^[\\x00-\\x20\\x{A0}]+|[\\x00-\\x20\\x{A0}]+$', '', 'g')) AS id, seq, ts, vc
+  FROM readings WHERE id IS NOT NULL AND ts IS NOT NULL AND vc >= 0),
+span AS (SELECT epoch(min(arrival))::BIGINT // 3600 AS a, epoch(max(arrival))::BIGINT // 3600 AS b FROM readings),
+best AS (
+  SELECT id, greatest(ts // 3600, a) AS h, max({'ts': ts, 'seq': seq, 'vc': vc}) AS r FROM k, span WHERE id <> '' GROUP BY 1, 2),
+grid AS (SELECT id, unnest(range(a, b + 1)) AS h FROM (SELECT DISTINCT id FROM k WHERE id <> ''), span),
+f AS (
+  SELECT g.id, g.h, last_value(r IGNORE NULLS) OVER (PARTITION BY g.id ORDER BY g.h) AS r FROM grid g LEFT JOIN best USING (id, h))
+SELECT id, to_timestamp(h * 3600) AS hour, r.ts AS ts, r.vc AS vc FROM f
+"""
+
+READINGS_WITH_VALVE_SETTING_SQL = """
+WITH k AS (
+  SELECT lower(regexp_replace(id, '^[\\x00-\\x20\\x{A0}]+|[\\x00-\\x20\\x{A0}]+$', '', 'g')) AS id, seq, ts, vc
+  FROM readings WHERE id IS NOT NULL AND ts IS NOT NULL AND vc >= 0),
+c AS (
+  SELECT DISTINCT lower(regexp_replace(id, '^[\\x00-\\x20\\x{A0}]+|[\\x00-\\x20\\x{A0}]+$', '', 'g')) AS id, ts, v
+  FROM adjustments WHERE id IS NOT NULL AND v IS NOT NULL),
+s AS (
+  SELECT DISTINCT id, ts, sum(v) OVER w AS setting, count(*) OVER w AS commands FROM c WINDOW w AS (PARTITION BY id ORDER BY ts))
+SELECT k.seq, k.id, k.ts, k.vc, coalesce(s.setting, 0)::BIGINT AS setting, coalesce(s.commands, 0) AS commands, s.ts AS last_command
+FROM k ASOF LEFT JOIN s ON k.id = s.id AND k.ts >= s.ts WHERE k.id <> ''
+"""
+
+WATERMARK_DELAY_CHOICE_SQL = """
+WITH m AS (
+  SELECT ts, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m FROM readings WHERE ts IS NOT NULL),
+d AS (SELECT greatest(coalesce(m - (ts - ts % 10 + 10) + 1, 0), 0) AS delay, count(*) AS readings FROM m GROUP BY 1)
+SELECT delay, readings, (sum(readings) OVER () - sum(readings) OVER (ORDER BY delay))::BIGINT AS missed,
+       missed / sum(readings) OVER () AS missed_share
+FROM d
+"""

@@ -13,7 +13,8 @@ JOBS = [
     "keyed_event_windows", "late_rate_per_gateway", "gateway_watermark_report", "arrival_window_reduce",
     "arrival_window_sum_text", "arrival_window_contents", "arrival_window_aggregate_report", "format_window_report",
     "key_by_sensor", "late_data_side_output", "clean_readings_rejects", "sensor_level_trend",
-    "late_window_corrections", "site_daily_report",
+    "late_window_corrections", "site_daily_report", "hourly_levels_filled", "readings_with_valve_setting",
+    "watermark_delay_choice",
 ]
 
 
