@@ -12,7 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.operators.lookup import spread_lookup
+from rivulet.session import scratch_path
 
 SEED = 17
 _UNIT_BITS = 53
@@ -46,7 +46,8 @@ def mix_sources(docs: DataFrame, weights: dict[str, float], other_weight: float
     scaled to sum to one over the sources that are present. ``total`` is the mean output size
     (default: the input's). Only one total for each named source reaches the driver. Columns
     stay as they are, and copies keep their ``doc_id``. Equal rows are drawn alike; empty
-    texts count like others.
+    texts count like others. The table of rates is written first, so that Spark knows its size
+    when it picks a join: as a rule the documents are shuffled once, into their new order.
     """
     if not weights and not other_weight or min([other_weight, *weights.values()]) < 0:
         raise ValueError("weights must not be negative and one must be above zero")
@@ -60,9 +61,10 @@ def mix_sources(docs: DataFrame, weights: dict[str, float], other_weight: float
     for s, w in shares.items():
         if w:
             target = F.when(named.eqNullSafe(F.lit(s)), (total if total is not None else rows) * w / scale / sums[s][1]).otherwise(target)
-    steps, drawn = _fresh(docs, "steps"), _fresh(docs, "drawn")
-    rates = sizes.select(source, F.udf(lambda mean: poisson_steps(mean), "array<double>")(target * tempered / F.col("_size")).alias(steps))
-    docs_drawn = spread_lookup(docs.withColumn(drawn, _unit(seed, doc_id, text)), rates, [source], drawn)
+    steps, drawn, of_source, written = *(_fresh(docs, name) for name in ("steps", "drawn", "of_source")), scratch_path(docs.sparkSession, "rates")
+    sizes.select(F.col(source).alias(of_source), F.udf(lambda mean: poisson_steps(mean), "array<double>")(target * tempered / F.col("_size")).alias(steps)).write.parquet(written)
+    rates = docs.sparkSession.read.parquet(written)
+    docs_drawn = docs.withColumn(drawn, _unit(seed, doc_id, text)).join(rates, F.col(source).eqNullSafe(F.col(of_source)), "left")
     copies = F.size(F.filter(steps, lambda p: p <= F.col(drawn)))
     columns = [F.col(f"`{c}`") for c in docs.columns]
     copy, place = _fresh(docs, "copy"), _fresh(docs, "place")
