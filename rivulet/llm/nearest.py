@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BITS = 64
@@ -48,8 +48,8 @@ def nearest_codes(queries: DataFrame, codes: DataFrame, k: int = 10) -> DataFram
     codes, queries = (x.filter(F.col("id").isNotNull()).select("id", "code").distinct() for x in (codes, queries))
     size = codes.count()
     count = max(4, min(16, math.ceil(BITS / max(math.log2(max(size, 2)), 4))))  # segment values about as many as codes
-    salted = codes.groupBy("code", F.pmod("id", F.lit(64)).alias("part")).agg(_smallest(F.collect_list("id"), k + 1).alias("ids"))
-    index = salted.groupBy("code").agg(_smallest(F.flatten(F.collect_list("ids")), k + 1).alias("ids")).checkpoint()
+    first_ids = codes.withColumn("place", F.row_number().over(Window.partitionBy("code").orderBy("id"))).filter(F.col("place") <= k + 1)
+    index = first_ids.groupBy("code").agg(F.collect_list("id").alias("ids")).checkpoint()
     keyed = index.select("code", "ids", F.posexplode(F.array(*[s for s, _ in _segments(F.col("code"), count)])).alias("segment", "value"))
     open_codes = queries.select(F.col("code").alias("asked")).distinct().checkpoint()
     widths = [w for _, w in _segments(F.col("asked"), count)]
@@ -57,11 +57,12 @@ def nearest_codes(queries: DataFrame, codes: DataFrame, k: int = 10) -> DataFram
     for radius in range(max(widths) + 1):
         probes = F.flatten(F.array(*[_within(i, value, width, radius) for i, (value, width) in enumerate(_segments(F.col("asked"), count))]))
         asked = open_codes.select("asked", F.explode(probes).alias("probe")).select("asked", "probe.*")
-        hits = (asked.join(keyed, ["segment", "value"]).select("asked", "code", "ids").dropDuplicates(["asked", "code"])
+        hits = (asked.join(keyed, ["segment", "value"])
                 .select("asked", F.bit_count(F.col("asked").bitwiseXOR(F.col("code"))).alias("distance"), F.explode("ids").alias("id")))
-        best = (hits if found is None else hits.unionByName(found)).groupBy("asked", F.pmod("id", F.lit(16)).alias("part")).agg(
-            _smallest(F.collect_set(F.struct("distance", "id")), k + 1).alias("top"))
-        best = best.groupBy("asked").agg(_smallest(F.flatten(F.collect_list("top")), k + 1).alias("top"))
+        # Ranks cut each task's hits before they are shuffled. A code that several segments find has one rank.
+        near = F.dense_rank().over(Window.partitionBy("asked").orderBy("distance", "id"))
+        best = (hits if found is None else hits.unionByName(found)).withColumn("near", near).filter(F.col("near") <= k + 1)
+        best = best.groupBy("asked").agg(F.sort_array(F.collect_set(F.struct("distance", "id"))).alias("top"))
         covered = count * (radius + 1) - 1 if radius < max(widths) else BITS
         # one of the k + 1 may be the query itself
         done = ((F.size("top") > k) & (F.get("top", F.lit(k))["distance"] <= covered)) | (F.size("top") >= size) | F.lit(covered >= BITS)
@@ -85,7 +86,3 @@ def _within(segment: int, value: Column, width: int, radius: int) -> Column:
     flips = [sum(1 << b for b in bits) for bits in combinations(range(width), radius)]
     masks = F.array(*[F.lit(m) for m in flips]) if flips else F.array().cast("array<int>")
     return F.transform(masks, lambda m: F.struct(F.lit(segment).alias("segment"), value.bitwiseXOR(m.cast("long")).alias("value")))
-
-
-def _smallest(values: Column, n: int) -> Column:
-    return F.slice(F.sort_array(values), 1, n)
