@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BITS = 64
+#: A query's hits are ranked in this many parts before the best of each are put together.
+PARTS = 16
 
 
 def sign_codes(vectors: DataFrame, vector_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -59,10 +61,11 @@ def nearest_codes(queries: DataFrame, codes: DataFrame, k: int = 10) -> DataFram
         asked = open_codes.select("asked", F.explode(probes).alias("probe")).select("asked", "probe.*")
         hits = (asked.join(keyed, ["segment", "value"])
                 .select("asked", F.bit_count(F.col("asked").bitwiseXOR(F.col("code"))).alias("distance"), F.explode("ids").alias("id")))
-        # Ranks cut each task's hits before they are shuffled. A code that several segments find has one rank.
-        near = F.dense_rank().over(Window.partitionBy("asked").orderBy("distance", "id"))
+        # Ranks cut each task's hits before they are shuffled; parts keep a code with many neighbours
+        # from meeting in one task. A code that several segments find has one rank.
+        near = F.dense_rank().over(Window.partitionBy("asked", F.pmod("id", F.lit(PARTS))).orderBy("distance", "id"))
         best = (hits if found is None else hits.unionByName(found)).withColumn("near", near).filter(F.col("near") <= k + 1)
-        best = best.groupBy("asked").agg(F.sort_array(F.collect_set(F.struct("distance", "id"))).alias("top"))
+        best = best.groupBy("asked").agg(F.slice(F.sort_array(F.collect_set(F.struct("distance", "id"))), 1, k + 1).alias("top"))
         covered = count * (radius + 1) - 1 if radius < max(widths) else BITS
         # one of the k + 1 may be the query itself
         done = ((F.size("top") > k) & (F.get("top", F.lit(k))["distance"] <= covered)) | (F.size("top") >= size) | F.lit(covered >= BITS)
