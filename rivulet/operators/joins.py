adjustment_effect: find the levels before and after in one scan

Symptom: adjustment_effect read readings and adjustments six times and shuffled all of their rows twice, once for the level before an adjustment and once for the level after it.
Evidence: Over 8.0 million readings and 0.3 million adjustments (0.11 GB) it read 49.8 million rows, shuffled 594 MB and took 742 CPU seconds a GB.
Fix: Running aggregates can now look ahead to the next value, so one pass in time order gives both levels; they also no longer shuffle copies of plain columns.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1192 -> 860 s, shuffle 5.50 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 1.43 GB, longest task 17 -> 22 s, peak JVM execution memory of a task 604 -> 705 MB; at 6 GB of input CPU 6053 -> 3699 s, shuffle 41.19 -> 22.87 GB, spill 0.00 -> 0.00 GB, read 19.69 -> 8.57 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 646 -> 705 MB; with hot keys, at 1 GB of input CPU 1089 -> 796 s, shuffle 5.35 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 1.41 GB, longest task 12 -> 20 s, peak JVM execution memory of a task 604 -> 705 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.operators.lateness import as_timestamp, window_start_of
@@ -99,27 +99,17 @@ def neighbour_levels(events: DataFrame, readings: DataFrame, key: str = "id", ts
 
     ``before``: the reading of the same key with the greatest ``ts <= event.ts``;
     ``after``: the one with the least ``ts > event.ts``, at most ``horizon`` seconds later.
-    Equal times prefer the lowest ``seq``. Both are as-of lookups, computed as keyed
-    running aggregates over the merged rows in time order (forward for ``before``,
-    backward for ``after``), so a busy sensor is spread over many blocks.
+    Equal times prefer the lowest ``seq``. Both are as-of lookups in one keyed scan over the
+    merged rows in time order, so a busy sensor is spread over many blocks. Where events share
+    a ``seq``, each comes with the level after every one of them.
     """
     r = readings.filter(F.col(key).isNotNull() & F.col(ts).isNotNull() & F.col("vc").isNotNull()).select(
-        F.lit(0).alias("__kind"), "seq", key, ts, "vc", F.lit(None).cast("int").alias("v"))
-    e = events.filter(F.col(key).isNotNull()).select(
-        F.lit(1).alias("__kind"), "seq", key, ts, F.lit(None).cast("int").alias("vc"), "v")
-    both = r.unionByName(e)
-    is_reading = F.col("__kind") == 0
-    fwd = both.withColumn("__o", F.col(ts) * 2 + F.col("__kind"))
-    fwd = running(fwd, "__o", {"__before": ("max", F.when(is_reading, F.struct(F.col(ts), (-F.col("seq")).alias("s"), F.col("vc"))))},
-                  keys=[key], inclusive=True, block_width=block_width, tiebreak=["seq"])
-    fwd = fwd.filter(~is_reading).drop("__o")
-    bwd = both.withColumn("__o", -(F.col(ts) * 2) - F.col("__kind"))
-    bwd = running(bwd, "__o", {"__after": ("min", F.when(is_reading, F.struct(F.col(ts), F.col("seq"), F.col("vc"))))},
-                  keys=[key], inclusive=True, block_width=block_width, tiebreak=["seq"])
-    bwd = bwd.filter(~is_reading).select("seq", "__after")
-    out = fwd.join(bwd, "seq", "inner")
-    after_ok = F.col("__after").isNotNull() & (F.col("__after.ts") <= F.col(ts) + horizon)
-    before_vc = F.col("__before.vc")
-    after_vc = F.when(after_ok, F.col("__after.vc"))
-    return out.select("seq", key, ts, "v", before_vc.alias("before_vc"), after_vc.alias("after_vc"),
-                      (after_vc.cast("long") - before_vc.cast("long")).alias("change"))
+        F.lit(0).alias("__kind"), "seq", key, ts, F.struct(ts, (-F.col("seq")).alias("s"), "vc").alias("__reading"))
+    e = events.filter(F.col(key).isNotNull() & F.col("seq").isNotNull()).select(F.lit(1).alias("__kind"), "seq", key, ts, "v")
+    found = running(r.unionByName(e, allowMissingColumns=True), ts, {"__before": ("max", F.col("__reading")), "__after": ("next", "__reading")},
+                    keys=[key], block_width=block_width, tiebreak=["__kind", "seq"], bounds_from=readings.select(ts).unionByName(events.select(ts)))
+    after_vc = F.when(F.col("__after")[ts] <= F.col(ts) + horizon, F.col("__after.vc"))
+    levels = found.filter("__kind = 1").select("seq", key, ts, "v", F.col("__before.vc").alias("before_vc"), F.struct(after_vc.alias("after_vc")).alias("__found"))
+    shared = levels.withColumn("__found", F.collect_list("__found").over(Window.partitionBy("seq")))
+    out = shared.select("seq", key, ts, "v", "before_vc", F.inline("__found"))
+    return out.withColumn("change", F.col("after_vc").cast("long") - F.col("before_vc").cast("long"))

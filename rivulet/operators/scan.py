@@ -17,7 +17,7 @@ keys, null included, are cut at the same places: a key with a third of all rows
 over as many tasks as it has blocks, and a small table is one block.
 Only associative aggregates are supported: ``sum``,
 ``max`` and ``min`` (``max`` of a struct whose first field is the order gives "the latest
-value so far").
+value so far"), and ``next``, the first value after a row.
 """
 
 from __future__ import annotations
@@ -63,10 +63,15 @@ def block_of(order: str, width: int, origin: int = 0) -> Column:
     return F.expr(f"({order} - ({origin})) div {int(width)}")
 
 
+def _following(column: str, keys: Sequence[str], *order: str) -> Column:
+    """The first value of a column in later rows that is not null."""
+    return F.expr(f"lead({column}) ignore nulls").over(Window.partitionBy(*keys).orderBy(*order))
+
+
 def running(
     df: DataFrame,
     order: str,
-    aggs: dict[str, tuple[str, Column]],
+    aggs: dict[str, tuple],
     keys: Sequence[str] = (),
     inclusive: bool = True,
     block_width: int | None = None,
@@ -82,7 +87,8 @@ def running(
     of the row with the greatest (least) non-null ordering so far, a null value included.
     Those also add ``<name>_at``, the ordering found (null when no row qualified). They
     keep fixed-width buffers, so Spark aggregates them with hash aggregation where a
-    ``max`` over a struct would fall back to sorting. ``inclusive`` decides whether a row's own value counts (``False`` gives "over
+    ``max`` over a struct would fall back to sorting. ``("next", name)`` looks ahead: it gives
+    the first value of the column ``name`` in later rows that is not null. ``inclusive`` decides whether a row's own value counts (``False`` gives "over
     earlier rows only"). Rows whose key is null are treated as their own key group.
     ``order`` must be an integer column; rows with equal ``order`` are ordered by the
     ``tiebreak`` columns, and (order, tiebreak) must be unique within a key for a
@@ -106,29 +112,33 @@ def running(
         blocked = blocked.withColumn(_KEY, F.struct(*[F.col(k) for k in keys]))
     pairs = {n: spec for n, spec in aggs.items() if spec[0] in ("last", "first")}
     plain = {n: spec for n, spec in aggs.items() if spec[0] not in ("last", "first")}
-    value_cols = {f"__v_{name}": spec[1] for name, spec in aggs.items()}
+    # Plain aggregates take their columns as they are, since a copy would be shuffled and sorted too.
+    value_cols = {f"__v_{name}": spec[1] for name, spec in pairs.items()}
     value_cols.update({f"__o_{name}": spec[2] for name, spec in pairs.items()})
     blocked = blocked.withColumns(value_cols)
 
     frame_end = Window.currentRow if inclusive else -1
     in_block = Window.partitionBy(*part).orderBy(order, *tiebreak).rowsBetween(Window.unboundedPreceding, frame_end)
-    reducers = {"sum": F.sum, "max": F.max, "min": F.min}
+    reducers = {"sum": F.sum, "max": F.max, "min": F.min,
+                "next": lambda name: F.min_by(name, F.when(F.col(name).isNotNull(), F.struct(order, *tiebreak)))}
     pick = {"last": (F.max_by, F.max), "first": (F.min_by, F.min)}
-    within_cols = {f"__w_{n}": reducers[k](F.col(f"__v_{n}")).over(in_block) for n, (k, *_) in plain.items()}
+    within_cols = {f"__w_{n}": _following(v, part, order, *tiebreak) if k == "next" else reducers[k](v).over(in_block)
+                   for n, (k, v) in plain.items()}
     for n, (k, *_) in pairs.items():
         by, extreme = pick[k]
         within_cols[f"__w_{n}"] = by(F.col(f"__v_{n}"), F.col(f"__o_{n}")).over(in_block)
         within_cols[f"__wo_{n}"] = extreme(F.col(f"__o_{n}")).over(in_block)
     within = blocked.withColumns(within_cols)
 
-    summary_aggs = [reducers[k](F.col(f"__v_{n}")).alias(f"__t_{n}") for n, (k, *_) in plain.items()]
+    summary_aggs = [reducers[k](v).alias(f"__t_{n}") for n, (k, v) in plain.items()]
     for n, (k, *_) in pairs.items():
         by, extreme = pick[k]
         summary_aggs += [by(F.col(f"__v_{n}"), F.col(f"__o_{n}")).alias(f"__t_{n}"),
                          extreme(F.col(f"__o_{n}")).alias(f"__to_{n}")]
     summary = blocked.groupBy(*part).agg(*summary_aggs)
     earlier = Window.partitionBy(*part[:-1]).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    carry_cols = [reducers[k](F.col(f"__t_{n}")).over(earlier).alias(f"__c_{n}") for n, (k, *_) in plain.items()]
+    carry_cols = [(_following(f"__t_{n}", part[:-1], _BLOCK) if k == "next" else reducers[k](F.col(f"__t_{n}")).over(earlier)).alias(f"__c_{n}")
+                  for n, (k, _) in plain.items()]
     for n, (k, *_) in pairs.items():
         by, extreme = pick[k]
         carry_cols += [by(F.col(f"__t_{n}"), F.col(f"__to_{n}")).over(earlier).alias(f"__c_{n}"),
@@ -146,6 +156,8 @@ def running(
             outputs[name] = F.greatest(w, c)
         elif kind == "min":
             outputs[name] = F.least(w, c)
+        elif kind == "next":
+            outputs[name] = F.coalesce(w, c)
         else:
             wo, co = F.col(f"__wo_{name}"), F.col(f"__co_{name}")
             better = (wo >= co) if kind == "last" else (wo < co)

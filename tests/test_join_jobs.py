@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from rivulet.operators.joins import interval_join_with_late, window_join
+from rivulet.operators.joins import interval_join_with_late, neighbour_levels, window_join
 from rivulet.plans import sensors, sensors_sql
 from tests.conftest import assert_same_rows, duck
 
@@ -52,3 +52,19 @@ def test_window_join_matches_by_window_not_distance(spark):
                          RIGHT + [("e", 11, 1), ("e", 19, 1)])
     got = sorted((r.id, r.left_ts, r.right_ts) for r in window_join(left, right).collect())
     assert got == [("a", 1, 1), ("a", 2, 1), ("b", 3, 2), ("e", 10, 11), ("e", 10, 19)]
+
+
+@pytest.mark.parametrize("block_width", [1, 7, None])
+def test_neighbour_levels_on_odd_rows(spark, block_width):
+    readings = spark.createDataFrame(
+        [(1, "a", 10, 5), (2, "a", 10, 6), (4, "a", 20, 8), (3, "a", 20, 7), (5, "a", 15, None), (6, None, 12, 1), (7, "a", None, 1), (8, "b", 900, 9)],
+        "seq long, id string, ts long, vc int")
+    events = spark.createDataFrame(
+        [(1, "a", 10, 1), (2, "a", 9, None), (3, "a", 20, 1), (4, "a", None, 1), (5, None, 10, 1), (6, "b", 300, 1), (7, "b", 299, 1), (8, "c", 10, 1),
+         (9, "a", 12, 1), (9, "b", 901, 2)], "seq long, id string, ts long, v int")
+    got = neighbour_levels(events, readings, block_width=block_width).select("seq", "id", "before_vc", "after_vc", "change").collect()
+    expected = [(1, "a", 5, 7, 2), (2, "a", None, 5, None), (3, "a", 7, None, None), (4, "a", None, None, None), (6, "b", None, 9, None),
+                (7, "b", None, None, None), (8, "c", None, None, None),
+                # Events that share a seq each come with the level after every one of them.
+                (9, "a", 5, 7, 2), (9, "a", 5, None, None), (9, "b", 9, 7, -2), (9, "b", 9, None, None)]
+    assert sorted(map(tuple, got), key=str) == sorted(expected, key=str)

@@ -55,3 +55,14 @@ def test_projection_reads_only_needed_columns(spark, data_root):
     plan = _plan(sensors.map_sensor_ids(spark, f"{data_root}/sf0.001"))
     schema = [line for line in plan.splitlines() if "ReadSchema" in line]
     assert schema == ["ReadSchema: struct<seq:bigint,id:string>"]
+
+
+@pytest.mark.parametrize("job,scans", [("adjustment_effect", 4)])
+def test_tables_are_not_read_again_for_the_same_rows(spark, data_root, job, scans):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else a plan shows reused shuffles only after it ran
+    try:
+        plan = getattr(sensors, job)(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert plan.count("FileScan parquet") == scans

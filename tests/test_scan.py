@@ -77,6 +77,17 @@ def test_last_and_first_keep_written_nulls(spark, width, block_rows):
             state[k] = ((seq_, v), first or (seq_, v))
 
 
+@pytest.mark.parametrize("width,block_rows", [(3, 1), (50, 1), (None, 40), (None, 1 << 20)])
+def test_next_is_the_first_later_value(spark, width, block_rows):
+    df = _frame(spark)
+    got = running(df, "seq", {"later": ("next", "v"), "sm": ("sum", F.col("v"))}, keys=["k"], block_width=width, block_rows=block_rows).orderBy("seq").collect()
+    later = {}
+    for r in reversed(got):
+        assert r["later"] == later.get(r["k"])
+        if r["v"] is not None:
+            later[r["k"]] = r["v"]
+
+
 def test_blocks_follow_rows_not_the_span(spark):
     for scale in (1, 1_000_000):  # the same rows in seconds and in microseconds
         df = spark.range(1000).select((F.col("id") * scale).alias("at"))
