reading_gaps: reduce readings to ten-minute cells before they are shuffled

Symptom: reading_gaps shuffled every distinct time of every sensor three times, four times as many bytes as it read.
Evidence: Over 8.0 million readings (0.10 GB) it shuffled 404 MB, read 24.0 million rows and took 438 CPU seconds a GB; the largest task held 134 MB.
Fix: No gap of more than ten minutes fits into a cell of ten minutes, so each task first keeps only the first and last time of a sensor's cell; the size of the scan's blocks is now measured on the table itself.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 886 -> 504 s, shuffle 3.63 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.47 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 4523 -> 2585 s, shuffle 24.75 -> 17.10 GB, spill 0.00 -> 0.00 GB, read 5.26 -> 2.80 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 537 -> 738 MB; with hot keys, at 1 GB of input CPU 878 -> 498 s, shuffle 3.31 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.46 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 570 -> 604 MB.

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.text import (CONTROL_SPACE_NBSP, day_of, day_of_epoch_seconds, hour_of, hour_of_epoch_seconds,
                                     strip_chars)
+from rivulet.operators.lateness import window_start_of
 from rivulet.operators.scan import running
 
 # Sensor fault code reported in place of a level.
@@ -94,16 +95,17 @@ def fault_report(df: DataFrame) -> DataFrame:
 def reading_gaps(df: DataFrame, min_gap_seconds: int = 600, block_width: int | None = None) -> DataFrame:
     """Stretches longer than ``min_gap_seconds`` between consecutive distinct ts of an id.
 
-    The previous distinct time of a sensor is the running maximum over its earlier times,
-    which :func:`running` computes per (id, time block) without a hot sensor landing in
-    one task.
+    Times are first cut into cells too short to hold such a gap. Of each sensor's cell only the
+    first and last time matter, so a sensor that reports often is reduced before the shuffle. A gap
+    then lies between a cell's first time and the running maximum over the sensor's earlier cells.
     """
-    times = df.filter(F.col("id").isNotNull() & F.col("ts").isNotNull()).select("id", "ts").distinct()
-    prev = running(times, "ts", {"gap_start": ("max", F.col("ts"))}, keys=["id"], inclusive=False,
-                   block_width=block_width)
-    gaps = prev.filter(F.col("gap_start").isNotNull() & (F.col("ts") - F.col("gap_start") > min_gap_seconds))
-    return gaps.select("id", "gap_start", F.col("ts").alias("gap_end"),
-                       (F.col("ts") - F.col("gap_start")).alias("seconds"))
+    timed = df.filter(F.col("id").isNotNull() & F.col("ts").isNotNull())
+    cells = timed.groupBy("id", window_start_of("ts", max(min_gap_seconds, 0) + 1).alias("cell")).agg(
+        F.max("ts").alias("last"), F.min("ts").alias("gap_end"))
+    prev = running(cells.drop("cell"), "gap_end", {"gap_start": ("max", F.col("last"))}, keys=["id"], inclusive=False,
+                   block_width=block_width, bounds_from=df.select(F.col("ts").alias("gap_end")))
+    seconds = F.col("gap_end") - F.col("gap_start")
+    return prev.filter(seconds > min_gap_seconds).select("id", "gap_start", "gap_end", seconds.alias("seconds"))
 
 
 def keyed_running_sum(df: DataFrame, block_width: int | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import pytest
 
+from rivulet.operators.readings import reading_gaps
 from rivulet.plans import sensors, sensors_sql
 from tests.conftest import assert_same_rows, duck
 
@@ -25,3 +26,15 @@ def test_job_matches_sql(spark, data_root, folder_name, job):
     got = getattr(sensors, job)(spark, folder)
     expected = duck(folder, getattr(sensors_sql, job.upper() + "_SQL"))
     assert_same_rows(got, expected, got.columns)
+
+
+@pytest.mark.parametrize("gap", [-5, 0, 1, 10, 600])
+def test_gaps_lie_between_distinct_times(spark, gap):
+    times = [-1300, -700, -699, -98, -1, 0, 0, 1, 9, 10, 20, 31, 599, 600, 1200, 1201, 1802, 5000, None]
+    df = spark.createDataFrame([(k, t) for k in ("a", "b", None) for t in times if k != "b" or t != 600] * 2, "id string, ts long")
+    expected = []
+    for k in ("a", "b"):
+        distinct = sorted({t for t in times if t is not None and (k != "b" or t != 600)})
+        expected += [(k, x, y, y - x) for x, y in zip(distinct, distinct[1:]) if y - x > gap]
+    for width in (None, 50):
+        assert sorted(map(tuple, reading_gaps(df, gap, block_width=width).collect())) == expected
