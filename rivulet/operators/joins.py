interval_join_with_late_sides: judge late rows once for both sides

Symptom: interval_join_with_late_sides read, shuffled and sorted the merged stream once for the readings and once more for the adjustments.
Evidence: Over 8.0 million readings and 0.3 million adjustments (0.11 GB) it read 33.2 million rows, wrote 703 MB to shuffles and took 346 CPU seconds a GB; the largest task held 252 MB.
Fix: Both sides now take the same, fewer columns of the merged stream, so Spark shuffles it once and reuses that for the other side. Each side still sorts it for itself.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 698 -> 674 s, shuffle 6.71 -> 4.09 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 2.22 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 470 -> 403 MB; at 6 GB of input CPU 4072 -> 3443 s, shuffle 39.66 -> 24.02 GB, spill 1.39 -> 1.36 GB, read 18.91 -> 13.34 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 906 -> 940 MB; with hot keys, at 1 GB of input CPU 748 -> 574 s, shuffle 6.68 -> 4.02 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 2.21 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 470 -> 403 MB.

@@ -70,27 +70,21 @@ def interval_join_with_late(left: DataFrame, right: DataFrame, lower: int = -2,
     neither matched nor kept, and goes to its side's late output. Rows with a null time are
     dropped; null keys never match but still move the watermarks.
     """
-    def side(df: DataFrame, s: int) -> DataFrame:
+    def side(df: DataFrame, s: int, value: str, time: str) -> DataFrame:
         return df.filter(F.col(ts).isNotNull()).select(
-            F.lit(s).alias("__side"), "seq", key, ts,
-            (F.col("vc") if s == 0 else F.lit(None).cast("int")).alias("vc"),
-            (F.col("v") if s == 1 else F.lit(None).cast("int")).alias("v"),
-            (F.unix_micros(F.col(arrival)) * 2 + s).alias("__order"))
-
-    both = side(left, 0).unionByName(side(right, 1))
-    is_left = F.col("__side") == 0
-    scanned = running(both, "__order", {
-        "__lmax": ("max", F.when(is_left, F.col(ts))),
-        "__rmax": ("max", F.when(~is_left, F.col(ts))),
-    }, inclusive=False, block_width=block_width, tiebreak=["seq"])
+            "seq", key, F.col(ts).alias(time), F.col(value).alias("__value"), (F.unix_micros(F.col(arrival)) * 2 + s).alias("__order"))
+
+    both = side(left, 0, "vc", "__left_ts").unionByName(side(right, 1, "v", "__right_ts"), allowMissingColumns=True)
+    scanned = running(both, "__order", {"__lmax": ("max", F.col("__left_ts")), "__rmax": ("max", F.col("__right_ts"))},
+                      inclusive=False, block_width=block_width, tiebreak=["seq"])
     joint = F.least(F.col("__lmax") - delay, F.col("__rmax") - delay)
     late = F.col("__lmax").isNotNull() & F.col("__rmax").isNotNull() & (F.col(ts) < joint)
-    flagged = scanned.withColumn("__late", late)
-    keep = flagged.filter(~F.col("__late"))
-    pairs = interval_pairs(keep.filter(is_left), keep.filter(~is_left), lower, upper, key, ts)
-    late_left = flagged.filter(F.col("__late") & is_left).select("seq", key, ts, "vc")
-    late_right = flagged.filter(F.col("__late") & ~is_left).select("seq", key, ts, "v")
-    return IntervalJoin(pairs, late_left, late_right)
+    # Both sides take the same columns of the scan, so that its rows are read and shuffled once for the two.
+    flagged = scanned.withColumn(ts, F.coalesce("__left_ts", "__right_ts")).withColumn("__late", late)
+    lefts = flagged.filter(F.col("__left_ts").isNotNull()).select("seq", key, ts, F.col("__value").alias("vc"), "__late")
+    rights = flagged.filter(F.col("__right_ts").isNotNull()).select("seq", key, ts, F.col("__value").alias("v"), "__late")
+    pairs = interval_pairs(lefts.filter(~F.col("__late")), rights.filter(~F.col("__late")), lower, upper, key, ts)
+    return IntervalJoin(pairs, lefts.filter("__late").drop("__late"), rights.filter("__late").drop("__late"))
 
 
 def neighbour_levels(events: DataFrame, readings: DataFrame, key: str = "id", ts: str = "ts",

@@ -68,3 +68,11 @@ def test_neighbour_levels_on_odd_rows(spark, block_width):
                 # Events that share a seq each come with the level after every one of them.
                 (9, "a", 5, 7, 2), (9, "a", 5, None, None), (9, "b", 9, 7, -2), (9, "b", 9, None, None)]
     assert sorted(map(tuple, got), key=str) == sorted(expected, key=str)
+
+
+def test_interval_join_keeps_null_keys_and_repeated_rows(spark):
+    left, right = _sides(spark, [("a", 1), ("a", 9), (None, 20), ("a", 3), ("a", None)], RIGHT + [(None, 20, 1)])
+    res = interval_join_with_late(left.union(left), right, -2, 2, 3)
+    assert sorted((r.left_seq, r.right_seq) for r in res.pairs.collect()) == [(0, 0), (0, 0), (1, 1), (1, 1)]
+    assert sorted((r.seq, r.ts) for r in res.late_left.collect()) == [(3, 3), (3, 3)]
+    assert [c for c, _ in res.late_left.dtypes + res.late_right.dtypes] == ["seq", "id", "ts", "vc", "seq", "id", "ts", "v"]

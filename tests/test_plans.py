@@ -57,7 +57,7 @@ def test_projection_reads_only_needed_columns(spark, data_root):
     assert schema == ["ReadSchema: struct<seq:bigint,id:string>"]
 
 
-@pytest.mark.parametrize("job,scans", [("adjustment_effect", 4), ("reading_gaps", 1)])
+@pytest.mark.parametrize("job,scans", [("adjustment_effect", 4), ("reading_gaps", 1), ("interval_join_with_late_sides", 4)])
 def test_tables_are_not_read_again_for_the_same_rows(spark, data_root, job, scans):
     adaptive = spark.conf.get("spark.sql.adaptive.enabled")
     spark.conf.set("spark.sql.adaptive.enabled", "false")  # else a plan shows reused shuffles only after it ran
