reading_gaps: shuffle each sensor id once in keyed scans

Symptom: Keyed running aggregates, which reading_gaps rests on, shuffled and sorted every key twice: as its own column and inside the struct that rows are dealt by.
Evidence: Over 8.0 million readings (0.10 GB) reading_gaps wrote 215 MB to shuffles and read 297 MB; the largest task held 84 MB.
Fix: The key columns travel inside the struct only and are taken out of it at the end, in their old place.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 886 -> 504 s, shuffle 3.63 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.47 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 4523 -> 2585 s, shuffle 24.75 -> 17.10 GB, spill 0.00 -> 0.00 GB, read 5.26 -> 2.80 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 537 -> 738 MB; with hot keys, at 1 GB of input CPU 878 -> 498 s, shuffle 3.31 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.46 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 570 -> 604 MB.

@@ -90,6 +90,7 @@ def running(
     ``max`` over a struct would fall back to sorting. ``("next", name)`` looks ahead: it gives
     the first value of the column ``name`` in later rows that is not null. ``inclusive`` decides whether a row's own value counts (``False`` gives "over
     earlier rows only"). Rows whose key is null are treated as their own key group.
+    A ``sum``, ``max``, ``min`` or ``next`` cannot be taken of a key column.
     ``order`` must be an integer column; rows with equal ``order`` are ordered by the
     ``tiebreak`` columns, and (order, tiebreak) must be unique within a key for a
     deterministic result. Equal order values always share a block. ``block_width`` fixes the
@@ -115,7 +116,8 @@ def running(
     # Plain aggregates take their columns as they are, since a copy would be shuffled and sorted too.
     value_cols = {f"__v_{name}": spec[1] for name, spec in pairs.items()}
     value_cols.update({f"__o_{name}": spec[2] for name, spec in pairs.items()})
-    blocked = blocked.withColumns(value_cols)
+    # The key columns travel inside the struct only.
+    blocked = blocked.withColumns(value_cols).drop(*keys)
 
     frame_end = Window.currentRow if inclusive else -1
     in_block = Window.partitionBy(*part).orderBy(order, *tiebreak).rowsBetween(Window.unboundedPreceding, frame_end)
@@ -146,7 +148,7 @@ def running(
     carry = summary.select(*part, *carry_cols)
     joined = within.join(carry, part, "left")
 
-    outputs = {}
+    outputs = {k: F.col(_KEY)[k] for k in keys}
     for name, (kind, *_) in aggs.items():
         w, c = F.col(f"__w_{name}"), F.col(f"__c_{name}")
         if kind == "sum":
@@ -164,5 +166,4 @@ def running(
             use_within = wo.isNotNull() & (co.isNull() | better)
             outputs[name] = F.when(use_within, w).otherwise(c)
             outputs[f"{name}_at"] = F.when(use_within, wo).otherwise(co)
-    drop = [_BLOCK, _KEY] + [f"__{p}_{n}" for n in aggs for p in ("v", "w", "c", "o", "wo", "co")]
-    return joined.withColumns(outputs).drop(*drop)
+    return joined.withColumns(outputs).select(*dict.fromkeys([*df.columns, *outputs]))

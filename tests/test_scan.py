@@ -1,6 +1,7 @@
 """The blocked running aggregate must equal a plain ordered window, for any block width."""
 
 import random
+import re
 
 import pandas as pd
 import pytest
@@ -88,6 +89,15 @@ def test_next_is_the_first_later_value(spark, width, block_rows):
             later[r["k"]] = r["v"]
 
 
+def test_keys_are_shuffled_once_and_keep_their_place(spark):
+    df = _frame(spark).select("k", "seq", "v")
+    got = running(df, "seq", {"sm": ("sum", F.col("v"))}, keys=["k"], block_width=50)
+    assert got.columns == ["k", "seq", "v", "sm"]
+    assert got.groupBy("k").count().exceptAll(df.groupBy("k").count()).isEmpty()
+    shuffled = [line for line in got._jdf.queryExecution().optimizedPlan().toString().splitlines() if " AS __key" in line]
+    assert shuffled and not any(re.search(r"\bk#", re.sub(r"struct\(k, k#\d+\)", "", line)) for line in shuffled)
+
+
 def test_blocks_follow_rows_not_the_span(spark):
     for scale in (1, 1_000_000):  # the same rows in seconds and in microseconds
         df = spark.range(1000).select((F.col("id") * scale).alias("at"))
